@@ -41,3 +41,8 @@ def day_name(weekday: Column, names: list[str] = DAY_NAMES) -> Column:
 def year_month_text(d: Column) -> Column:
     """'yyyy-MM' of a date."""
     return F.date_format(d, "yyyy-MM")
+
+
+def epoch_micros(ts: Column) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a ``timestamp_ntz``, independent of the session time zone."""
+    return F.timestamp_diff("MICROSECOND", F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"), ts)

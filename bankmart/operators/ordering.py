@@ -48,5 +48,5 @@ def rank_global(df: DataFrame, col: str, ascending: bool = True, out: str = "ran
     counts = df.groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
     order = F.col(col).asc_nulls_last() if ascending else F.col(col).desc_nulls_last()
     ranked = prefix_sum(counts, [order], "_n", "_before", inclusive=False)
-    ranked = ranked.select(col, (F.col("_before") + 1).alias(out))
-    return df.join(ranked, df[col].eqNullSafe(ranked[col]), "inner").drop(ranked[col])
+    ranked = ranked.select(F.col(col).alias("_rank_value"), (F.col("_before") + 1).alias(out))
+    return df.join(ranked, F.col(col).eqNullSafe(F.col("_rank_value")), "inner").drop("_rank_value")
