@@ -61,7 +61,7 @@ def upsert(target: DataFrame | None, source: DataFrame, keys: Sequence[str], key
     if target is None:
         return assign_keys(source, keys, key_col).select(*columns)
     target = target.select(*columns)
-    kept = target.join(source.select(*keys), keys, "left_anti")
+    kept = target.join(source.select(*keys), keys, "left_anti").select(*columns)
     matched = source.join(target.select(*keys, key_col), keys, "left")
     fresh = matched.where(F.col(key_col).isNull()).drop(key_col)
     existing = matched.where(F.col(key_col).isNotNull()).select(*columns)
@@ -75,4 +75,4 @@ def insert_missing(target: DataFrame | None, source: DataFrame, keys: Sequence[s
     if target is None:
         return source
     target = target.select(*source.columns)
-    return target.unionByName(source.join(target.select(*keys), list(keys), "left_anti"))
+    return target.unionByName(source.join(target.select(*keys), list(keys), "left_anti").select(*source.columns))

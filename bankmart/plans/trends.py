@@ -69,3 +69,14 @@ def yearly_trend_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def weekly_trend_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return weekly_trend(Sources(spark, source_dir).txn_feed)
+
+
+def report_csv_export_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Export the monthly growth report as a CSV folder and return it read back as text."""
+    from bankmart.sources.csv import export_csv, read_exported_csv
+    from bankmart.sources.store import workspace
+
+    report = monthly_trend(Sources(spark, source_dir).txn_feed)
+    text = report.select(*[F.col(c).cast("string").alias(c) for c in report.columns])
+    path = export_csv(spark, text, workspace(spark, "exports"), "monthly_trend")
+    return read_exported_csv(spark, path, report.columns)
