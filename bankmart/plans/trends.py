@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from bankmart.functions.calendar import iso_week, iso_year, month_name
 from bankmart.functions.money import as_money, growth_pct
+from bankmart.plans import entities as E
 from bankmart.plans.entities import successful
 from bankmart.sources.catalog import Sources
 
@@ -80,3 +81,43 @@ def report_csv_export_job(spark: SparkSession, source_dir: str) -> DataFrame:
     text = report.select(*[F.col(c).cast("string").alias(c) for c in report.columns])
     path = export_csv(spark, text, workspace(spark, "exports"), "monthly_trend")
     return read_exported_csv(spark, path, report.columns)
+
+
+def report_totals_reconciliation(feed: DataFrame, holders: DataFrame, service_channels: DataFrame) -> DataFrame:
+    """Totals of the trend, segment and channel reports next to the successful transactions they cover.
+
+    The current versions are computed once and checkpointed, so every report
+    below starts from the same materialized input instead of re-deduplicating.
+    """
+    from datetime import date
+
+    from bankmart.plans import reports
+
+    cols = ["customer_id", "channel_id", "transaction_date", "amount", "status", "landed_at"]
+    current = E.current_transactions(feed, cols).checkpoint()
+    ok = current.where(E.is_success())
+
+    def total(df: DataFrame, name: str, count_col: str = "txn_count", value_col: str = "total_value", rows: bool = False) -> DataFrame:
+        n = F.count(F.lit(1)) if rows else F.sum(count_col)
+        return df.agg(n.cast("long").alias("txn_count"), as_money(F.sum(value_col)).alias("total_value")).select(F.lit(name).alias("report_name"), "*")
+
+    d = F.col("transaction_date")
+    parts = [
+        total(ok, "successful", value_col="amount", rows=True),
+        total(ok.where(d.between(date(2023, 1, 1), date(2025, 12, 31))), "dated", value_col="amount", rows=True),
+        total(daily_trend(current), "daily"),
+        total(monthly_trend(current), "monthly"),
+        total(weekly_trend(current), "weekly"),
+        total(yearly_trend(current), "yearly"),
+        total(reports.segment_summary(current, holders), "segment"),
+        total(reports.channel_usage(current, service_channels), "channel"),
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def report_totals_reconciliation_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = Sources(spark, source_dir)
+    return report_totals_reconciliation(s.txn_feed, s.account_holders, s.service_channels)
