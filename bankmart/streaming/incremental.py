@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
-from bankmart.functions.calendar import date_key
-from bankmart.functions.money import as_money
+from bankmart.functions.calendar import date_key, epoch_micros
+from bankmart.functions.money import as_money, unscaled
 from bankmart.operators.versions import latest_per_key
 from bankmart.plans import entities as E
 from bankmart.plans import feed as feed_plan
@@ -87,37 +87,58 @@ def read_fact(spark: SparkSession, log_root: str) -> DataFrame:
 
 
 # change feed of transaction versions ---------------------------------------------
+#
+# State is kept per hash bucket of transaction_id, not per id: one Python call
+# handles every id of a bucket with vectorized pandas merges, and each bucket's
+# current versions are stored as parallel arrays in one state row.  Raise
+# ``buckets`` with the number of transactions to keep state rows small.
 
-CHANGE_SCHEMA = "transaction_id bigint, sign int, landed_at timestamp_ntz, customer_id bigint, transaction_date date, status string, amount decimal(15,2)"
-_STATE_SCHEMA = "landed_at timestamp_ntz, customer_id bigint, transaction_date date, status string, amount decimal(15,2)"
-_VALUES = ["landed_at", "customer_id", "transaction_date", "status", "amount"]
+CHANGE_SCHEMA = "transaction_id bigint, sign int, customer_id bigint, day int, ok boolean, cents bigint"
+_STATE_SCHEMA = "ids array<bigint>, landed array<bigint>, customers array<bigint>, days array<int>, oks array<boolean>, cents array<bigint>"
+_STATE_FIELDS = [("ids", "transaction_id"), ("landed", "landed"), ("customers", "customer_id"), ("days", "day"), ("oks", "ok"), ("cents", "cents")]
 
 
 def _version_changes_fn():
-    values = list(_VALUES)
+    fields = list(_STATE_FIELDS)
 
     def version_changes(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(batches), ignore_index=True)
-        newest = rows.loc[rows["landed_at"].idxmax()]
-        old = state.get if state.exists else None
-        if old is not None and newest["landed_at"] <= pd.Timestamp(old[0]):
-            return
-        out = []
-        if old is not None:
-            out.append({"transaction_id": key[0], "sign": -1, **dict(zip(values, old))})
-        out.append({"transaction_id": key[0], "sign": 1, **{c: newest[c] for c in values}})
-        state.update(tuple(None if pd.isna(newest[c]) else newest[c] for c in values))
-        frame = pd.DataFrame(out, columns=["transaction_id", "sign", *values])
-        frame["customer_id"] = frame["customer_id"].astype("Int64")
-        yield frame
+        new = pd.concat(list(batches), ignore_index=True)
+        new = new.sort_values(["transaction_id", "landed"], kind="stable").drop_duplicates("transaction_id", keep="last")
+        if state.exists:
+            old = pd.DataFrame({col: list(state.get[i]) for i, (_, col) in enumerate(fields)})
+        else:
+            old = pd.DataFrame({col: pd.Series(dtype="object") for _, col in fields})
+        old = old.astype({"transaction_id": "int64", "landed": "int64", "customer_id": "Int64", "day": "Int64", "ok": "boolean", "cents": "Int64"})
+        merged = new.merge(old, on="transaction_id", how="left", suffixes=("", "_old"))
+        newer = merged[merged["landed_old"].isna() | (merged["landed"] > merged["landed_old"])]
+        before = newer[newer["landed_old"].notna()]
+        cols = ["customer_id", "day", "ok", "cents"]
+        retract = pd.DataFrame({"transaction_id": before["transaction_id"], "sign": -1, **{c: before[f"{c}_old"] for c in cols}})
+        insert = pd.DataFrame({"transaction_id": newer["transaction_id"], "sign": 1, **{c: newer[c] for c in cols}})
+        kept = old[~old["transaction_id"].isin(newer["transaction_id"])]
+        current = pd.concat([kept, newer[["transaction_id", "landed", *cols]]], ignore_index=True)
+        state.update(tuple(
+            [None if pd.isna(v) else v for v in current[col].tolist()] for _, col in fields
+        ))
+        out = pd.concat([retract, insert], ignore_index=True)
+        if len(out):
+            yield out.astype({"transaction_id": "int64", "sign": "int32", "customer_id": "Int64", "day": "Int32", "ok": "boolean", "cents": "Int64"})
 
     return version_changes
 
 
-def transaction_changes(landing: DataFrame) -> DataFrame:
+def transaction_changes(landing: DataFrame, buckets: int = 64) -> DataFrame:
     """Retraction/insertion pairs whenever a transaction gets a later version (stateful)."""
-    rows = landing.select("transaction_id", *_VALUES)
-    return rows.groupBy("transaction_id").applyInPandasWithState(
+    rows = landing.select(
+        "transaction_id",
+        epoch_micros(F.col("landed_at")).alias("landed"),
+        "customer_id",
+        F.datediff(F.col("transaction_date"), F.lit("1970-01-01").cast("date")).alias("day"),
+        E.is_success().alias("ok"),
+        unscaled(F.col("amount")).cast("long").alias("cents"),
+        F.pmod(F.xxhash64("transaction_id"), F.lit(buckets)).alias("_bucket"),
+    )
+    return rows.groupBy("_bucket").applyInPandasWithState(
         _version_changes_fn(), CHANGE_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
 
@@ -127,12 +148,13 @@ CUSTOMER_DAY_DELTA_SCHEMA = "full_date date, customer_id bigint, d_count bigint,
 
 
 def _signed_success(changes: DataFrame, keys: list[str]) -> DataFrame:
-    ok = changes.where(E.is_success() & F.col("transaction_date").isNotNull())
+    ok = changes.where(F.col("ok") & F.col("day").isNotNull())
     s = F.col("sign")
-    return ok.groupBy(F.col("transaction_date").alias("full_date"), *keys).agg(
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.col("day"))
+    return ok.groupBy(day.alias("full_date"), *keys).agg(
         F.sum(s).cast("long").alias("d_count"),
-        F.sum(F.when(F.col("amount").isNotNull(), s)).cast("long").alias("d_valued"),
-        as_money(F.sum(F.col("amount") * s)).alias("d_value"),
+        F.sum(F.when(F.col("cents").isNotNull(), s)).cast("long").alias("d_valued"),
+        as_money(F.sum(F.col("cents") * s).cast("decimal(38,0)") * F.lit(Decimal("0.01"))).alias("d_value"),
     )
 
 
@@ -185,21 +207,28 @@ _RAW_SCHEMA = ", ".join(f"{c} string" for c in RAW_COLUMNS) + ", _file string, _
 
 def _first_seen_fn():
     def first_seen(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            return
-        rows = pd.concat(list(batches), ignore_index=True).sort_values(["_file", "_row"], kind="stable")
-        state.update((True,))
-        yield rows.head(1)
+        rows = pd.concat(list(batches), ignore_index=True).drop(columns=["_bucket"])
+        seen = set(state.get[0]) if state.exists else set()
+        rows = rows.sort_values(["_file", "_row"], kind="stable").drop_duplicates("TransactionID", keep="first")
+        fresh = rows[~rows["TransactionID"].isin(seen)]
+        state.update((sorted(seen.union(fresh["TransactionID"].tolist())),))
+        if len(fresh):
+            yield fresh
 
     return first_seen
 
 
-def clean_feed_stream(spark: SparkSession, raw_landing: DataFrame, log_root: str, checkpoint: str) -> None:
+def clean_feed_stream(spark: SparkSession, raw_landing: DataFrame, log_root: str, checkpoint: str, buckets: int = 64) -> None:
     """Append the cleaned first row of every new TransactionID to the clean log."""
     log = ChangeLog(spark, log_root)
-    positioned = raw_landing.select(*RAW_COLUMNS, F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
-    firsts = positioned.where(F.col("TransactionID").isNotNull()).groupBy("TransactionID").applyInPandasWithState(
-        _first_seen_fn(), _RAW_SCHEMA, "seen boolean", "append", GroupStateTimeout.NoTimeout
+    positioned = raw_landing.select(
+        *RAW_COLUMNS,
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.row_index").alias("_row"),
+        F.pmod(F.xxhash64("TransactionID"), F.lit(buckets)).alias("_bucket"),
+    )
+    firsts = positioned.where(F.col("TransactionID").isNotNull()).groupBy("_bucket").applyInPandasWithState(
+        _first_seen_fn(), _RAW_SCHEMA, "seen array<string>", "append", GroupStateTimeout.NoTimeout
     )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
