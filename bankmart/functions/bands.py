@@ -1,7 +1,7 @@
 """Banding rules for customer and churn attributes.
 
 The first matching rule gives the label.  No rule tests for NULL, so a NULL
-input falls through to the last band, as the loads always did.
+input falls through to the last band.
 """
 
 from __future__ import annotations
