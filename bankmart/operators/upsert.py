@@ -21,18 +21,18 @@ class LoadCheckError(ValueError):
 
 
 def check_unique_keys(df: DataFrame, keys: Sequence[str], what: str) -> None:
-    """Raise if a key is NULL or repeated in ``df`` (an action; run before writing)."""
+    """Raise if a key is NULL or repeated in ``df`` (one Spark job; run before writing)."""
     keys = list(keys)
-    null_cond = None
+    any_null = None
     for k in keys:
         c = F.col(k).isNull()
-        null_cond = c if null_cond is None else (null_cond | c)
-    bad_nulls = df.where(null_cond).limit(1).count()
-    if bad_nulls:
+        any_null = c if any_null is None else (any_null | c)
+    per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    stats = per_key.agg(F.max("_n").alias("most"), F.max(any_null.cast("int")).alias("nulls")).first()
+    if stats is not None and stats["nulls"]:
         raise LoadCheckError(f"{what}: NULL key in {keys}")
-    repeated = df.groupBy(*keys).count().where("count > 1").limit(1).collect()
-    if repeated:
-        raise LoadCheckError(f"{what}: repeated key {repeated[0].asDict()}")
+    if stats is not None and stats["most"] is not None and stats["most"] > 1:
+        raise LoadCheckError(f"{what}: repeated key in {keys}")
 
 
 def assign_keys(rows: DataFrame, natural_keys: Sequence[str], key_col: str, start: DataFrame | int = 0) -> DataFrame:
