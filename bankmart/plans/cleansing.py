@@ -18,7 +18,7 @@ from bankmart.functions.money import exact_mean, percent
 from bankmart.operators.versions import first_by_columns
 from bankmart.plans import entities as E
 from bankmart.sources.catalog import Sources
-from bankmart.sources.store import TableStore, workspace
+from bankmart.sources.store import TableStore, source_tag, workspace
 
 AS_OF = date(2026, 1, 1)
 
@@ -164,26 +164,26 @@ def product_mix_summary(deposit_accounts: DataFrame) -> DataFrame:
     )
 
 
-def _refresh(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
-    store = TableStore(spark, workspace(spark, "clean"))
+def _refresh(spark: SparkSession, name: str, df: DataFrame, source_dir: str) -> DataFrame:
+    store = TableStore(spark, workspace(spark, f"clean/{source_tag(source_dir)}"))
     store.write({name: df})
     return store.read(name)
 
 
 def customer_profile_etl_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Full refresh of customer_profile from the customer extract; returns the written table."""
-    return _refresh(spark, "customer_profile", customer_profile(Sources(spark, source_dir).account_holders))
+    return _refresh(spark, "customer_profile", customer_profile(Sources(spark, source_dir).account_holders), source_dir)
 
 
 def churn_clean_etl_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Land the churn extract in churn_staging, then fully refresh churn_clean from it."""
-    store = TableStore(spark, workspace(spark, "clean"))
+    store = TableStore(spark, workspace(spark, f"clean/{source_tag(source_dir)}"))
     store.write({"churn_staging": churn_staging(Sources(spark, source_dir).churn_records)})
-    return _refresh(spark, "churn_clean", churn_clean(store.read("churn_staging")))
+    return _refresh(spark, "churn_clean", churn_clean(store.read("churn_staging")), source_dir)
 
 
 def channel_catalog_etl_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _refresh(spark, "channel_catalog", channel_catalog(Sources(spark, source_dir).service_channels))
+    return _refresh(spark, "channel_catalog", channel_catalog(Sources(spark, source_dir).service_channels), source_dir)
 
 
 def customer_band_matrix_job(spark: SparkSession, source_dir: str) -> DataFrame:

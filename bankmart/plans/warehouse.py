@@ -19,7 +19,7 @@ from bankmart.functions.calendar import date_key, day_name, iso_week, iso_weekda
 from bankmart.operators.upsert import LoadCheckError, check_unique_keys, insert_missing, upsert
 from bankmart.plans import entities as E
 from bankmart.sources.catalog import Sources
-from bankmart.sources.store import TableStore, workspace
+from bankmart.sources.store import TableStore, source_tag, workspace
 
 CALENDAR_START = date(2023, 1, 1)
 CALENDAR_END = date(2025, 12, 31)
@@ -186,13 +186,14 @@ def star_counts(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def star_store(spark: SparkSession) -> TableStore:
-    return TableStore(spark, workspace(spark, "star"))
+def star_store(spark: SparkSession, source_dir: str) -> TableStore:
+    """The star schema loaded from ``source_dir`` (one warehouse per source set)."""
+    return TableStore(spark, workspace(spark, f"star/{source_tag(source_dir)}"))
 
 
 def star_schema_load_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the day's sources into the star schema; returns the row count of each table."""
-    tables = load_star(spark, StarSources.read(spark, source_dir), star_store(spark))
+    tables = load_star(spark, StarSources.read(spark, source_dir), star_store(spark, source_dir))
     return star_counts(tables)
 
 
@@ -202,7 +203,7 @@ def calendar_dimension_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _dim_job(loader, source: str, name: str):
     def job(spark: SparkSession, source_dir: str) -> DataFrame:
-        store = TableStore(spark, workspace(spark, "dims"))
+        store = TableStore(spark, workspace(spark, f"dims/{source_tag(source_dir)}"))
         out = loader(store.read(name), Sources(spark, source_dir).table(source))
         store.write({name: out})
         return store.read(name)
@@ -220,4 +221,4 @@ load_dim_channels_job = _dim_job(load_dim_channels, "service_channels", "dim_cha
 
 def load_fact_transactions_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load dimensions and the fact for the sources and return the fact."""
-    return load_star(spark, StarSources.read(spark, source_dir), star_store(spark))["fact_transactions"]
+    return load_star(spark, StarSources.read(spark, source_dir), star_store(spark, source_dir))["fact_transactions"]

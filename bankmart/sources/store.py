@@ -109,6 +109,13 @@ class TableStore:
         return self.spark.read.parquet(path) if path else None
 
 
+def source_tag(source_dir: str) -> str:
+    """A short stable name for a source folder, so each source set keeps its own warehouse."""
+    import hashlib
+
+    return hashlib.sha1(source_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
+
+
 def workspace(spark: SparkSession, name: str) -> str:
     """A folder for this library's tables: ``bankmart.warehouse.dir`` if set,
     else the cluster's shared checkpoint folder (``spark.checkpoint.dir``)."""

@@ -37,7 +37,7 @@ def duck_rows(source_dir: str, sql: str) -> list[tuple]:
 
 def _norm(v):
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6)
+        return None if math.isnan(v) else float(f"{v:.9g}")
     if isinstance(v, Decimal):
         return v.normalize() if v == v.to_integral_value() else v
     if isinstance(v, list):
