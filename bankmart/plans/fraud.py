@@ -128,3 +128,43 @@ def amount_outlier_transactions_job(spark: SparkSession, source_dir: str) -> Dat
 
 def rolling_24h_velocity_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return rolling_24h_velocity(Sources(spark, source_dir).txn_feed)
+
+
+def customer_risk_profile(feed: DataFrame, holders: DataFrame, flags: DataFrame) -> DataFrame:
+    """One row per customer with at least one fraud signal, for case triage.
+
+    Signals over current transactions: failed transactions above the repeated-failure
+    limit, velocity-alert days, rolling 24-hour breaches, amount outliers on the
+    customer's transactions, and confirmed fraud labels.  The current versions are
+    computed once and checkpointed, and every signal starts from them.
+    """
+    cols = ["customer_id", "account_id", "status", "amount", "transaction_date", "transaction_at", "landed_at"]
+    current = E.current_transactions(feed, cols).checkpoint()
+    cust = E.customers(holders).select("customer_id", "full_name")
+    failed = current.where((F.col("status") == E.FAILED) & F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("failed_count")
+    )
+    velocity = velocity_alerts(current, holders).groupBy("customer_id").agg(F.count(F.lit(1)).alias("velocity_days"))
+    rolling = rolling_24h_velocity(current).groupBy("customer_id").agg(F.count(F.lit(1)).alias("rolling_breaches"))
+    outliers = amount_outlier_transactions(current).join(current.select("transaction_id", "customer_id"), "transaction_id")
+    outliers = outliers.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(F.count(F.lit(1)).alias("outlier_count"))
+    frauds = current.join(E.fraud_labels(flags).where("is_fraud").select("transaction_id"), "transaction_id")
+    frauds = frauds.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(F.count(F.lit(1)).alias("fraud_count"))
+    j = cust
+    for part in (failed, velocity, rolling, outliers, frauds):
+        j = j.join(part, "customer_id", "left")
+    counts = ["failed_count", "velocity_days", "rolling_breaches", "outlier_count", "fraud_count"]
+    j = j.select("customer_id", "full_name", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in counts])
+    signals = (
+        (F.col("failed_count") > 5).cast("int")
+        + (F.col("velocity_days") > 0).cast("int")
+        + (F.col("rolling_breaches") > 0).cast("int")
+        + (F.col("outlier_count") > 0).cast("int")
+        + (F.col("fraud_count") > 0).cast("int")
+    )
+    return j.withColumn("signal_count", signals).where(F.col("signal_count") > 0)
+
+
+def customer_risk_profile_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = Sources(spark, source_dir)
+    return customer_risk_profile(s.txn_feed, s.account_holders, s.fraud_flags)
