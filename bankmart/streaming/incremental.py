@@ -3,12 +3,12 @@
 * ``refresh_fact``: each micro-batch's latest versions go to a change log; the
   fact is the latest version per id over all committed batches, so late rows
   and corrections win by ``landed_at`` whatever batch they arrive in.
-* ``transaction_changes``: a state store keyed by transaction_id remembers the
+* ``transaction_changes``: a map state keyed by transaction_id remembers the
   current version and emits a retraction of the old version and the new one
   whenever a later version lands.  Any additive total (per day, per
   customer-day) is then the signed sum of the changes, so a correction can
   lower a day that was already reported.
-* ``clean_feed_stream``: a state store remembers the TransactionIDs already
+* ``clean_feed_stream``: a map state remembers the TransactionIDs already
   seen, so the first row ever seen per id is kept across batches and restarts.
 """
 
@@ -20,8 +20,8 @@ from decimal import Decimal
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import StructType
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, StructField, StructType
 
 from bankmart.functions.calendar import date_key, epoch_micros
 from bankmart.functions.money import as_money, unscaled
@@ -88,47 +88,79 @@ def read_fact(spark: SparkSession, log_root: str) -> DataFrame:
 
 # change feed of transaction versions ---------------------------------------------
 #
-# State is kept per hash bucket of transaction_id, not per id: one Python call
-# handles every id of a bucket with vectorized pandas merges, and each bucket's
-# current versions are stored as parallel arrays in one state row.  Raise
-# ``buckets`` with the number of transactions to keep state rows small.
+# Rows are grouped by a hash bucket of transaction_id, so one Python call handles
+# every id of a bucket in a micro-batch, while the current version of each id lives
+# in a RocksDB-backed map state keyed by the id.  A batch therefore reads and
+# writes state only for the ids it carries, however large the history grows.
 
 CHANGE_SCHEMA = "transaction_id bigint, sign int, customer_id bigint, day int, ok boolean, cents bigint"
-_STATE_SCHEMA = "ids array<bigint>, landed array<bigint>, customers array<bigint>, days array<int>, oks array<boolean>, cents array<bigint>"
-_STATE_FIELDS = [("ids", "transaction_id"), ("landed", "landed"), ("customers", "customer_id"), ("days", "day"), ("oks", "ok"), ("cents", "cents")]
-
-
-def _version_changes_fn():
-    fields = list(_STATE_FIELDS)
-
-    def version_changes(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        new = pd.concat(list(batches), ignore_index=True)
-        new = new.sort_values(["transaction_id", "landed"], kind="stable").drop_duplicates("transaction_id", keep="last")
-        if state.exists:
-            old = pd.DataFrame({col: list(state.get[i]) for i, (_, col) in enumerate(fields)})
-        else:
-            old = pd.DataFrame({col: pd.Series(dtype="object") for _, col in fields})
-        old = old.astype({"transaction_id": "int64", "landed": "int64", "customer_id": "Int64", "day": "Int64", "ok": "boolean", "cents": "Int64"})
-        merged = new.merge(old, on="transaction_id", how="left", suffixes=("", "_old"))
-        newer = merged[merged["landed_old"].isna() | (merged["landed"] > merged["landed_old"])]
-        before = newer[newer["landed_old"].notna()]
-        cols = ["customer_id", "day", "ok", "cents"]
-        retract = pd.DataFrame({"transaction_id": before["transaction_id"], "sign": -1, **{c: before[f"{c}_old"] for c in cols}})
-        insert = pd.DataFrame({"transaction_id": newer["transaction_id"], "sign": 1, **{c: newer[c] for c in cols}})
-        kept = old[~old["transaction_id"].isin(newer["transaction_id"])]
-        current = pd.concat([kept, newer[["transaction_id", "landed", *cols]]], ignore_index=True)
-        state.update(tuple(
-            [None if pd.isna(v) else v for v in current[col].tolist()] for _, col in fields
-        ))
-        out = pd.concat([retract, insert], ignore_index=True)
-        if len(out):
-            yield out.astype({"transaction_id": "int64", "sign": "int32", "customer_id": "Int64", "day": "Int32", "ok": "boolean", "cents": "Int64"})
-
-    return version_changes
-
-
-def transaction_changes(landing: DataFrame, buckets: int = 64) -> DataFrame:
-    """Retraction/insertion pairs whenever a transaction gets a later version (stateful)."""
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_ID_KEY = StructType([StructField("transaction_id", LongType())])
+_VERSION = StructType(
+    [
+        StructField("landed", LongType()),
+        StructField("customer_id", LongType()),
+        StructField("day", IntegerType()),
+        StructField("ok", BooleanType()),
+        StructField("cents", LongType()),
+    ]
+)
+
+
+def version_changes_processor() -> StatefulProcessor:
+    """A processor that emits (-1, old) and (+1, new) whenever an id gets a later version.
+
+    Built inside a function so that it ships to the Python workers by value.
+    """
+
+    def value(v, kind):
+        if v is None or (not isinstance(v, (bool, str)) and pd.isna(v)):
+            return None
+        return kind(v)
+
+    class VersionChanges(StatefulProcessor):
+        def init(self, handle: StatefulProcessorHandle) -> None:
+            self.current = handle.getMapState("current", _ID_KEY, _VERSION)
+
+        def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+            batch = pd.concat(list(rows), ignore_index=True)
+            batch = batch.sort_values(["transaction_id", "landed"], kind="stable").drop_duplicates("transaction_id", keep="last")
+            out = []
+            cols = ["transaction_id", "landed", "customer_id", "day", "ok", "cents"]
+            for tid, landed, customer, day, ok, cents in batch[cols].itertuples(index=False, name=None):
+                new = (int(landed), value(customer, int), value(day, int), value(ok, bool), value(cents, int))
+                old = self.current.getValue((int(tid),))
+                if old is not None and new[0] <= old[0]:
+                    continue
+                if old is not None:
+                    out.append((int(tid), -1, *old[1:]))
+                out.append((int(tid), 1, *new[1:]))
+                self.current.updateValue((int(tid),), new)
+            if out:
+                frame = pd.DataFrame.from_records(out, columns=["transaction_id", "sign", "customer_id", "day", "ok", "cents"])
+                yield frame.astype({"customer_id": "Int64", "day": "Int32", "ok": "boolean", "cents": "Int64"})
+
+        def close(self) -> None:
+            pass
+
+    return VersionChanges()
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Map state needs the RocksDB state store; choose it unless the session names another."""
+    if not spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) or "HDFSBacked" in spark.conf.get(
+        "spark.sql.streaming.stateStore.providerClass"
+    ):
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+
+
+def transaction_changes(landing: DataFrame, buckets: int = 256) -> DataFrame:
+    """Retraction/insertion pairs whenever a transaction gets a later version (stateful).
+
+    ``buckets`` fixes how ids are grouped into Python calls; it is part of the
+    checkpointed state, so keep it for the life of a checkpoint.
+    """
+    use_rocksdb_state(landing.sparkSession)
     rows = landing.select(
         "transaction_id",
         epoch_micros(F.col("landed_at")).alias("landed"),
@@ -136,11 +168,9 @@ def transaction_changes(landing: DataFrame, buckets: int = 64) -> DataFrame:
         F.datediff(F.col("transaction_date"), F.lit("1970-01-01").cast("date")).alias("day"),
         E.is_success().alias("ok"),
         unscaled(F.col("amount")).cast("long").alias("cents"),
-        F.pmod(F.xxhash64("transaction_id"), F.lit(buckets)).alias("_bucket"),
-    )
-    return rows.groupBy("_bucket").applyInPandasWithState(
-        _version_changes_fn(), CHANGE_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+        F.pmod(F.xxhash64("transaction_id"), F.lit(buckets)).alias("state_bucket"),
     )
+    return rows.groupBy("state_bucket").transformWithStateInPandas(version_changes_processor(), CHANGE_SCHEMA, "append", "None")
 
 
 DAILY_DELTA_SCHEMA = "full_date date, d_count bigint, d_valued bigint, d_value decimal(38,2)"
@@ -202,37 +232,55 @@ def read_velocity_alerts(
 # feed cleaning ---------------------------------------------------------------
 
 RAW_COLUMNS = list(feed_plan.FEED_RENAMES)
-_RAW_SCHEMA = ", ".join(f"{c} string" for c in RAW_COLUMNS) + ", _file string, _row bigint"
+_RAW_SCHEMA = ", ".join(f"{c} string" for c in RAW_COLUMNS) + ", pos_file string, pos_row bigint"
+
+
+_SEEN_KEY = StructType([StructField("TransactionID", StringType())])
+_SEEN = StructType([StructField("seen", BooleanType())])
+
+
+def first_seen_processor() -> StatefulProcessor:
+    """A processor that passes on the earliest row of each TransactionID not seen in an
+    earlier batch (built inside a function so that it ships to the workers by value)."""
+
+    class FirstSeen(StatefulProcessor):
+        def init(self, handle: StatefulProcessorHandle) -> None:
+            self.seen = handle.getMapState("seen", _SEEN_KEY, _SEEN)
 
+        def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+            batch = pd.concat(list(rows), ignore_index=True).drop(columns=["state_bucket"], errors="ignore")
+            batch = batch.sort_values(["pos_file", "pos_row"], kind="stable").drop_duplicates("TransactionID", keep="first")
+            fresh = []
+            for i, tid in enumerate(batch["TransactionID"].tolist()):
+                if not self.seen.containsKey((tid,)):
+                    self.seen.updateValue((tid,), (True,))
+                    fresh.append(i)
+            if fresh:
+                yield batch.iloc[fresh]
 
-def _first_seen_fn():
-    def first_seen(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(batches), ignore_index=True).drop(columns=["_bucket"])
-        seen = set(state.get[0]) if state.exists else set()
-        rows = rows.sort_values(["_file", "_row"], kind="stable").drop_duplicates("TransactionID", keep="first")
-        fresh = rows[~rows["TransactionID"].isin(seen)]
-        state.update((sorted(seen.union(fresh["TransactionID"].tolist())),))
-        if len(fresh):
-            yield fresh
+        def close(self) -> None:
+            pass
 
-    return first_seen
+    return FirstSeen()
 
 
-def clean_feed_stream(spark: SparkSession, raw_landing: DataFrame, log_root: str, checkpoint: str, buckets: int = 64) -> None:
+def clean_feed_stream(spark: SparkSession, raw_landing: DataFrame, log_root: str, checkpoint: str, buckets: int = 256) -> None:
     """Append the cleaned first row of every new TransactionID to the clean log."""
+    use_rocksdb_state(spark)
     log = ChangeLog(spark, log_root)
     positioned = raw_landing.select(
         *RAW_COLUMNS,
-        F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.row_index").alias("_row"),
-        F.pmod(F.xxhash64("TransactionID"), F.lit(buckets)).alias("_bucket"),
+        F.col("_metadata.file_path").alias("pos_file"),
+        F.col("_metadata.row_index").alias("pos_row"),
+        F.pmod(F.xxhash64("TransactionID"), F.lit(buckets)).alias("state_bucket"),
     )
-    firsts = positioned.where(F.col("TransactionID").isNotNull()).groupBy("_bucket").applyInPandasWithState(
-        _first_seen_fn(), _RAW_SCHEMA, "seen array<string>", "append", GroupStateTimeout.NoTimeout
+    # column names reaching a stateful processor must not start with an underscore
+    firsts = positioned.where(F.col("TransactionID").isNotNull()).groupBy("state_bucket").transformWithStateInPandas(
+        first_seen_processor(), _RAW_SCHEMA, "append", "None"
     )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        log.append(batch_id, feed_plan.coerce_feed(batch).drop("_file", "_row"))
+        log.append(batch_id, feed_plan.coerce_feed(batch).drop("pos_file", "pos_row"))
 
     _run(firsts.writeStream.foreachBatch(apply), checkpoint)
 
