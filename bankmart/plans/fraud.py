@@ -51,7 +51,12 @@ def fraud_type_breakdown(feed: DataFrame, flags: DataFrame) -> DataFrame:
 
 
 def fraud_rule_backtest(feed: DataFrame, holders: DataFrame, flags: DataFrame) -> DataFrame:
-    """How many labelled frauds the repeated-failure and velocity rules would have caught."""
+    """How many labelled frauds the repeated-failure and velocity rules would have caught.
+
+    The current versions are computed once and checkpointed; both rules and the
+    fraud list start from them instead of deduplicating the feed three times.
+    """
+    feed = E.current_transactions(feed, ["customer_id", "transaction_date", "amount", "status", "landed_at"]).checkpoint()
     fraud = E.current_transactions(feed, ["customer_id", "transaction_date"]).join(
         E.fraud_labels(flags).where(F.col("is_fraud")).select("transaction_id"), "transaction_id"
     )

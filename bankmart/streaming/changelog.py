@@ -10,7 +10,9 @@ a batch.
 
 from __future__ import annotations
 
+import json
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,16 +39,41 @@ class ChangeLog:
         write_text(self.spark, self._marker(batch_id), path)
         return True
 
-    def paths(self) -> list[str]:
+    def _committed(self) -> list[tuple[int, str]]:
         fs, folder = _jvm_fs(self.spark, f"{self.root}/_commits")
         if not fs.exists(folder):
             return []
         names = sorted(s.getPath().getName() for s in fs.listStatus(folder))
-        names = [n for n in names if n.isdigit()]
-        return [read_text(self.spark, f"{self.root}/_commits/{n}") for n in names]
+        return [(int(n), read_text(self.spark, f"{self.root}/_commits/{n}")) for n in names if n.isdigit()]
+
+    def _snapshot(self) -> dict:
+        text = read_text(self.spark, f"{self.root}/_snapshot.json")
+        return json.loads(text) if text else {"upto": -1, "path": None}
+
+    def paths(self) -> list[str]:
+        """Committed batch folders not yet folded into the snapshot."""
+        upto = self._snapshot()["upto"]
+        return [p for b, p in self._committed() if b > upto]
 
     def read(self, schema) -> DataFrame:
-        paths = self.paths()
+        """The snapshot (if any) plus every committed batch after it."""
+        snap = self._snapshot()["path"]
+        paths = ([snap] if snap else []) + self.paths()
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
+
+    def compact(self, schema, reduce: Callable[[DataFrame], DataFrame]) -> None:
+        """Fold the snapshot and the committed batches into a new snapshot.
+
+        ``reduce`` must be the same reduction readers apply (latest version per key,
+        or a sum per group), so reading after compaction gives the same answer while
+        touching one snapshot instead of every batch.  Old folders are left in place.
+        """
+        committed = self._committed()
+        if not committed:
+            return
+        upto = committed[-1][0]
+        path = f"{self.root}/snapshots/{upto:020d}/{uuid.uuid4().hex}"
+        reduce(self.read(schema)).write.mode("errorifexists").parquet(path)
+        write_text(self.spark, f"{self.root}/_snapshot.json", json.dumps({"upto": upto, "path": path}))

@@ -79,11 +79,24 @@ def refresh_fact(spark: SparkSession, landing: DataFrame, flags: DataFrame, log_
     _run(landing.writeStream.foreachBatch(apply), checkpoint)
 
 
+FACT_LOG_SCHEMA = (
+    "transaction_id bigint, date_key int, amount decimal(15,2), balance_after decimal(15,2), transaction_type string, "
+    "status string, is_fraud boolean, fraud_type string, landed_at timestamp_ntz"
+)
+
+
+def _latest_fact(changes: DataFrame) -> DataFrame:
+    return latest_per_key(changes, "transaction_id", "landed_at").select(*FACT_COLUMNS)
+
+
 def read_fact(spark: SparkSession, log_root: str) -> DataFrame:
     """The fact as of the last committed batch: the latest version per transaction_id."""
-    schema = "transaction_id bigint, date_key int, amount decimal(15,2), balance_after decimal(15,2), transaction_type string, status string, is_fraud boolean, fraud_type string, landed_at timestamp_ntz"
-    changes = ChangeLog(spark, log_root).read(schema)
-    return latest_per_key(changes, "transaction_id", "landed_at").select(*FACT_COLUMNS[:-1])
+    return _latest_fact(ChangeLog(spark, log_root).read(FACT_LOG_SCHEMA)).select(*FACT_COLUMNS[:-1])
+
+
+def compact_fact(spark: SparkSession, log_root: str) -> None:
+    """Fold the fact's change log into one snapshot so reads stop growing with the batches."""
+    ChangeLog(spark, log_root).compact(FACT_LOG_SCHEMA, _latest_fact)
 
 
 # change feed of transaction versions ---------------------------------------------
@@ -198,6 +211,23 @@ def stream_daily_totals(spark: SparkSession, landing: DataFrame, log_root: str,
     _run(transaction_changes(landing).writeStream.foreachBatch(apply), checkpoint)
 
 
+def _sum_deltas(keys: list[str]):
+    def reduce(d: DataFrame) -> DataFrame:
+        return d.groupBy(*keys).agg(
+            F.sum("d_count").alias("d_count"), F.sum("d_valued").alias("d_valued"), as_money(F.sum("d_value")).alias("d_value")
+        )
+
+    return reduce
+
+
+def compact_daily_totals(spark: SparkSession, log_root: str) -> None:
+    ChangeLog(spark, log_root).compact(DAILY_DELTA_SCHEMA, _sum_deltas(["full_date"]))
+
+
+def compact_customer_days(spark: SparkSession, log_root: str) -> None:
+    ChangeLog(spark, log_root).compact(CUSTOMER_DAY_DELTA_SCHEMA, _sum_deltas(["full_date", "customer_id"]))
+
+
 def read_daily_totals(spark: SparkSession, log_root: str) -> DataFrame:
     d = ChangeLog(spark, log_root).read(DAILY_DELTA_SCHEMA)
     g = d.groupBy("full_date").agg(F.sum("d_count").alias("txn_count"), F.sum("d_valued").alias("_valued"), F.sum("d_value").alias("_value"))
