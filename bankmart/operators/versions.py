@@ -58,3 +58,8 @@ def first_by_position(df: DataFrame, keys: Sequence[str], position: Sequence[str
 def distinct_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key where rows that share a key are copies."""
     return df.dropDuplicates(list(keys))
+
+
+def conform(df: DataFrame, schema) -> DataFrame:
+    """Narrow ``df`` to the columns of ``schema`` (a StructType), cast to their types."""
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])

@@ -349,9 +349,7 @@ def balance_consistency_check(feed: DataFrame) -> DataFrame:
     txn = txn.where(
         F.col("balance_before").isNotNull() & F.col("amount").isNotNull() & F.col("transaction_type").isNotNull() & F.col("balance_after").isNotNull()
     )
-    expected = F.when(E.is_outflow(F.col("transaction_type")), F.col("balance_before") - F.col("amount")).otherwise(
-        F.col("balance_before") + F.col("amount")
-    )
+    expected = E.balance_after(F.col("balance_before"), F.col("amount"), F.col("transaction_type"))
     txn = txn.withColumn("expected_balance_after", expected.cast("decimal(16,2)"))
     txn = txn.where(F.col("balance_after") != F.col("expected_balance_after"))
     return txn.select(

@@ -55,6 +55,11 @@ def is_inflow(kind: Column) -> Column:
     return kind.isNotNull() & ~kind.isin(*OUTFLOW_TYPES)
 
 
+def balance_after(before: Column, amount: Column, kind: Column) -> Column:
+    """The closing balance one transaction implies: outflows subtract, other types add."""
+    return F.when(is_outflow(kind), before - amount).otherwise(before + amount)
+
+
 def customers(holders: DataFrame) -> DataFrame:
     """One row per non-NULL customer_id."""
     return first_by_columns(holders.where(F.col("customer_id").isNotNull()), ["customer_id"])

@@ -101,6 +101,12 @@ class TableStore:
         self.publish(paths)
         return paths
 
+    def ensure(self, schemas: dict) -> None:
+        """Create empty tables for the names that do not exist yet (existing ones are untouched)."""
+        missing = {n: self.spark.createDataFrame([], sch) for n, sch in schemas.items() if self.location(n) is None}
+        if missing:
+            self.write(missing)
+
     def location(self, name: str) -> str | None:
         return self._pointer().get(name)
 

@@ -1,7 +1,5 @@
 """The customer risk profile agrees with the individual signal reports it combines."""
 
-from pyspark.sql import functions as F
-
 from bankmart.plans import fraud, reports
 from bankmart.sources.catalog import Sources
 
