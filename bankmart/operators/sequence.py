@@ -91,3 +91,22 @@ def trailing_window(
         both = both.withColumn(name, agg.over(frame))
     result = both.where("_own").drop("_t", "_bucket", "_own")
     return result.where(out_filter) if out_filter is not None else result
+
+
+def previous_value(df: DataFrame, key: str, order: Sequence[str], value: str, bucket: Column, out: str) -> DataFrame:
+    """``lag(value)`` per ``key`` in ``order`` (a unique order within the key), computed
+    inside (key, bucket) partitions.
+
+    The first row of a bucket takes the last value of the nearest earlier bucket of
+    the same key, carried through a table with one row per (key, bucket).
+    ``bucket`` must not decrease along ``order``.
+    """
+    b = df.withColumn("_bucket", bucket)
+    last = b.groupBy(key, "_bucket").agg(F.max(F.struct(*[F.col(c) for c in order], F.col(value).alias("_v"))).alias("_last"))
+    across = Window.partitionBy(key).orderBy("_bucket")
+    carry = last.select(key, "_bucket", F.lag(F.col("_last._v")).over(across).alias("_carry"))
+    inside = Window.partitionBy(key, "_bucket").orderBy(*order)
+    rows = b.join(carry, [key, "_bucket"])
+    prev = F.lag(value).over(inside)
+    first = F.row_number().over(inside) == 1
+    return rows.withColumn(out, F.when(first, F.col("_carry")).otherwise(prev)).drop("_bucket", "_carry")

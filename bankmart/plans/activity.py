@@ -454,3 +454,25 @@ def account_owner_attach_job(spark, source_dir):
 
 def balance_consistency_check_job(spark, source_dir):
     return balance_consistency_check(Sources(spark, source_dir).txn_feed)
+
+
+def account_balance_breaks(feed: DataFrame) -> DataFrame:
+    """Ledger continuity: successful transactions whose opening balance differs from the
+    closing balance of the account's previous successful transaction (ordered by time, then id)."""
+    from bankmart.operators.sequence import previous_value
+
+    txn = E.successful(feed, ["account_id", "transaction_at", "balance_before", "balance_after"])
+    txn = txn.where(F.col("transaction_at").isNotNull()).select("transaction_id", "account_id", "transaction_at", "balance_before", "balance_after")
+    lagged = previous_value(
+        txn, "account_id", ["transaction_at", "transaction_id"], "balance_after", F.date_trunc("hour", "transaction_at"), "expected_balance_before"
+    )
+    breaks = lagged.where(F.col("expected_balance_before").isNotNull() & F.col("balance_before").isNotNull())
+    breaks = breaks.where(F.col("balance_before") != F.col("expected_balance_before"))
+    return breaks.select(
+        "account_id", "transaction_id", "transaction_at", "expected_balance_before", "balance_before",
+        (F.col("balance_before") - F.col("expected_balance_before")).cast("decimal(16,2)").alias("gap"),
+    )
+
+
+def account_balance_breaks_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return account_balance_breaks(Sources(spark, source_dir).txn_feed)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from bankmart.operators.graph import connected_components
 from bankmart.operators.ordering import rank_global, row_number_global
-from bankmart.operators.sequence import running_total, sessionize, trailing_window
+from bankmart.operators.sequence import previous_value, running_total, sessionize, trailing_window
 from bankmart.operators.sketches import heavy_hitters
 from bankmart.operators.upsert import LoadCheckError, check_unique_keys, insert_missing, upsert
 from bankmart.operators.versions import first_by_columns, first_by_position, latest_per_key
@@ -55,6 +55,13 @@ def test_running_total_matches_window(spark):
     assert sorted((r.id, r.run) for r in got.collect()) == sorted((r.id, r.run) for r in want.collect())
 
 
+def test_previous_value_matches_lag(spark):
+    df = spark.createDataFrame(events(seed=11), "id long, key long, ts timestamp_ntz, v decimal(15,2)")
+    got = previous_value(df, "key", ["ts", "id"], "v", F.date_trunc("hour", "ts"), "prev")
+    want = df.withColumn("prev", F.lag("v").over(Window.partitionBy("key").orderBy("ts", "id")))
+    assert sorted((r.id, r.prev) for r in got.collect()) == sorted((r.id, r.prev) for r in want.collect())
+
+
 def test_sessionize_matches_brute_force(spark):
     rows = events(seed=5)
     df = spark.createDataFrame(rows, "id long, key long, ts timestamp_ntz, v decimal(15,2)")
