@@ -37,13 +37,14 @@ def heavy_hitters(df: DataFrame, column: str, support: float, error: float) -> D
 
     Every item at or above ``support * N`` is returned and none below
     ``(support - error) * N``; ``approx_count`` is within ``error * N / 2`` of the
-    true count.  Memory per task is ``O(1 / error)`` counters.
+    true count.  Memory per task is ``O(1 / error)`` counters.  Needs the
+    session's checkpoint folder.
     """
     k = int(2 / error) + 1
-    summaries = df.select(column).mapInPandas(_misra_gries(column, k), "item long, count long")
-    total = summaries.where(F.col("item").isNull()).agg(F.sum("count").alias("n"))
+    # one pass over the input: the partition summaries are materialized, then merged
+    summaries = df.select(column).mapInPandas(_misra_gries(column, k), "item long, count long").checkpoint()
+    n = summaries.where(F.col("item").isNull()).agg(F.sum("count")).first()[0] or 0
     merged = summaries.where(F.col("item").isNotNull()).groupBy("item").agg(F.sum("count").alias("low"))
-    slack = F.col("n") / F.lit(k + 1)
-    estimate = F.col("low") + slack / 2
-    picked = merged.crossJoin(F.broadcast(total)).where(estimate >= F.lit(support - error / 2) * F.col("n"))
+    estimate = F.col("low") + F.lit(n / (k + 1) / 2)
+    picked = merged.where(estimate >= F.lit((support - error / 2) * n))
     return picked.select(F.col("item").alias(column), estimate.cast("double").alias("approx_count"))

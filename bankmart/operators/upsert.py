@@ -35,17 +35,14 @@ def check_unique_keys(df: DataFrame, keys: Sequence[str], what: str) -> None:
         raise LoadCheckError(f"{what}: repeated key in {keys}")
 
 
-def assign_keys(rows: DataFrame, natural_keys: Sequence[str], key_col: str, start: DataFrame | int = 0) -> DataFrame:
+def assign_keys(rows: DataFrame, natural_keys: Sequence[str], key_col: str, start: int = 0) -> DataFrame:
     """Give each row a new surrogate key ``start + 1, start + 2, ...`` in natural-key order.
 
-    ``start`` is an int or a one-row DataFrame holding the largest key in use.
-    The numbering equals ``start + row_number() over (order by natural_keys)``.
+    ``start`` is the largest key in use.  The numbering equals
+    ``start + row_number() over (order by natural_keys)``.
     """
     numbered = row_number_global(rows, [F.col(k).asc_nulls_last() for k in natural_keys], "_rn")
-    if isinstance(start, int):
-        return numbered.withColumn(key_col, (F.col("_rn") + F.lit(start)).cast("long")).drop("_rn")
-    base = start.select(F.coalesce(F.col(start.columns[0]), F.lit(0)).cast("long").alias("_start"))
-    return numbered.crossJoin(F.broadcast(base)).withColumn(key_col, F.col("_rn") + F.col("_start")).drop("_rn", "_start")
+    return numbered.withColumn(key_col, (F.col("_rn") + F.lit(int(start))).cast("long")).drop("_rn")
 
 
 def upsert(target: DataFrame | None, source: DataFrame, keys: Sequence[str], key_col: str) -> DataFrame:
@@ -65,7 +62,7 @@ def upsert(target: DataFrame | None, source: DataFrame, keys: Sequence[str], key
     matched = source.join(target.select(*keys, key_col), keys, "left")
     fresh = matched.where(F.col(key_col).isNull()).drop(key_col)
     existing = matched.where(F.col(key_col).isNotNull()).select(*columns)
-    max_key = target.agg(F.max(key_col).alias("_max"))
+    max_key = target.agg(F.max(key_col)).first()[0] or 0
     inserted = assign_keys(fresh, keys, key_col, max_key).select(*columns)
     return kept.unionByName(existing).unionByName(inserted)
 

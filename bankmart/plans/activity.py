@@ -228,18 +228,23 @@ def customer_monthly_snapshot(feed: DataFrame) -> DataFrame:
 
 
 def rfm_segments(feed: DataFrame, as_of: date = AS_OF) -> DataFrame:
-    """Recency, frequency and monetary scores 1-5 from exact global ranks."""
+    """Recency, frequency and monetary scores 1-5 from exact global ranks.
+
+    The per-customer metrics are checkpointed; the three ranks and the customer
+    count all read that one materialized table.
+    """
     txn = E.successful(feed, ["customer_id", "amount"], dated=True).where(F.col("customer_id").isNotNull())
     per = txn.groupBy("customer_id").agg(
         F.datediff(F.lit(as_of), F.max("transaction_date")).cast("int").alias("recency_days"),
         F.count(F.lit(1)).alias("frequency"),
         as_money(F.coalesce(F.sum("amount"), zero_money())).alias("monetary"),
     )
-    n = per.agg(F.count(F.lit(1)).alias("_n"))
+    per = per.checkpoint()
+    n = per.count()
     ranked = rank_global(per, "recency_days", ascending=True, out="_rr")
     ranked = rank_global(ranked, "frequency", ascending=False, out="_fr")
     ranked = rank_global(ranked, "monetary", ascending=False, out="_mr")
-    ranked = ranked.crossJoin(F.broadcast(n))
+    ranked = ranked.withColumn("_n", F.lit(max(n, 1)).cast("long"))
 
     def score(r):
         # 5 - floor(5 * (rank - 1) / n), with an exact integer division

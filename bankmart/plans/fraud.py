@@ -62,15 +62,12 @@ def fraud_rule_backtest(feed: DataFrame, holders: DataFrame, flags: DataFrame) -
     )
     fails = repeated_failures(feed, holders).select("customer_id")
     velo = velocity_alerts(feed, holders).select(F.col("full_date").alias("transaction_date"), "customer_id")
-    total = fraud.agg(F.count(F.lit(1)).alias("fraud_total"))
-    caught_f = fraud.join(fails, "customer_id", "left_semi").agg(F.count(F.lit(1)).alias("fraud_caught"))
-    caught_v = fraud.join(velo, ["transaction_date", "customer_id"], "left_semi").agg(F.count(F.lit(1)).alias("fraud_caught"))
-    rows = (
-        fails.agg(F.count(F.lit(1)).alias("alert_count")).crossJoin(caught_f).select(F.lit("repeated_failures").alias("rule_name"), "*")
-    ).unionByName(
-        velo.agg(F.count(F.lit(1)).alias("alert_count")).crossJoin(caught_v).select(F.lit("velocity_alerts").alias("rule_name"), "*")
-    )
-    out = rows.crossJoin(total)
+    fraud_total = fraud.count()
+    rows = [
+        ("repeated_failures", fails.count(), fraud_total, fraud.join(fails, "customer_id", "left_semi").count()),
+        ("velocity_alerts", velo.count(), fraud_total, fraud.join(velo, ["transaction_date", "customer_id"], "left_semi").count()),
+    ]
+    out = feed.sparkSession.createDataFrame(rows, "rule_name string, alert_count bigint, fraud_total bigint, fraud_caught bigint")
     return out.select(
         "rule_name", "alert_count", "fraud_total", "fraud_caught", percent(F.col("fraud_caught"), F.col("fraud_total")).alias("recall_pct")
     )

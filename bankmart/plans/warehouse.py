@@ -34,7 +34,9 @@ def build_calendar(spark: SparkSession, start: date, end: date, holidays: DataFr
     """One row per day from ``start`` to ``end`` inclusive with ISO weeks and Indonesian names."""
     days = spark.range(1).select(F.explode(F.sequence(F.lit(start), F.lit(end))).alias("full_date"))
     if holidays is not None:
-        hol = holidays.select(F.col("holiday_date").alias("full_date")).distinct().withColumn("_hol", F.lit(True))
+        # at most one row per day of the span, so the broadcast side is bounded by the calendar itself
+        hol = holidays.select(F.col("holiday_date").alias("full_date")).where(F.col("full_date").between(start, end))
+        hol = hol.distinct().withColumn("_hol", F.lit(True))
         days = days.join(F.broadcast(hol), "full_date", "left")
     else:
         days = days.withColumn("_hol", F.lit(None).cast("boolean"))

@@ -35,3 +35,15 @@ def test_scans_are_pruned_and_filtered(spark, sf_dir):
 def test_running_balance_window_is_partitioned_by_bucket(spark, sf_dir):
     p = plan(activity.account_running_balance_job(spark, sf_dir))
     assert "_bucket" in p
+
+
+def test_no_job_plans_a_cartesian_product_or_row_udf(spark, sf_dir):
+    from test_oracles import JOBS
+
+    bad = {}
+    for name, job in JOBS.items():
+        p = plan(job(spark, sf_dir))
+        found = [op for op in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython") if op in p]
+        if found:
+            bad[name] = found
+    assert not bad
