@@ -39,9 +39,10 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
     e = e.checkpoint()
     for _ in range(max_rounds):
         nxt = _small_star(_large_star(e)).checkpoint()
-        changed = nxt.exceptAll(e).limit(1).count() + e.exceptAll(nxt).limit(1).count()
+        # both edge sets are distinct, so equal sizes and one inclusion mean equality
+        same = nxt.count() == e.count() and nxt.exceptAll(e).limit(1).count() == 0
         e = nxt
-        if changed == 0:
+        if same:
             break
     else:
         raise RuntimeError("connected components did not converge")
