@@ -41,7 +41,8 @@ def train_and_score(
     data = rows.withColumn(label, F.col(label).cast("double"))
     for c in categorical:
         data = data.withColumn(c, F.coalesce(F.col(c).cast("string"), F.lit("<null>")))
-    data = data.withColumn("_holdout", holdout)
+    # materialize the features once: each indexer, the trees and the scoring read them again
+    data = data.withColumn("_holdout", holdout).checkpoint()
     model = _pipeline(categorical, numeric, label).fit(data.where(~F.col("_holdout")))
     if model_path:
         model.write().save(model_path)
