@@ -52,19 +52,29 @@ def upsert(target: DataFrame | None, source: DataFrame, keys: Sequence[str], key
     ``key_col``; new rows get fresh keys; target rows absent from the source
     stay.  ``source`` must not hold ``key_col`` and must have unique keys.
     Result columns: ``key_col`` followed by the source columns.
+
+    One full outer join on the keys decides all three cases, so each side is
+    shuffled once.
     """
     keys = list(keys)
     columns = [key_col, *source.columns]
     if target is None:
         return assign_keys(source, keys, key_col).select(*columns)
-    target = target.select(*columns)
-    kept = target.join(source.select(*keys), keys, "left_anti").select(*columns)
-    matched = source.join(target.select(*keys, key_col), keys, "left")
-    fresh = matched.where(F.col(key_col).isNull()).drop(key_col)
-    existing = matched.where(F.col(key_col).isNotNull()).select(*columns)
+    values = [c for c in source.columns if c not in keys]
+    old = target.select(*keys, F.col(key_col).alias("_old_key"), *[F.col(c).alias(f"_old_{c}") for c in values], F.lit(True).alias("_in_target"))
+    new = source.withColumn("_in_source", F.lit(True))
+    joined = old.join(new, keys, "full_outer")
+    in_source = F.col("_in_source").isNotNull()
+    in_target = F.col("_in_target").isNotNull()
+    settled = joined.where(in_target).select(
+        F.col("_old_key").alias(key_col),
+        *[F.col(k) for k in keys],
+        *[F.when(in_source, F.col(c)).otherwise(F.col(f"_old_{c}")).alias(c) for c in values],
+    )
+    fresh = joined.where(in_source & ~in_target).select(*source.columns)
     max_key = target.agg(F.max(key_col)).first()[0] or 0
     inserted = assign_keys(fresh, keys, key_col, max_key).select(*columns)
-    return kept.unionByName(existing).unionByName(inserted)
+    return settled.select(*columns).unionByName(inserted)
 
 
 def insert_missing(target: DataFrame | None, source: DataFrame, keys: Sequence[str]) -> DataFrame:

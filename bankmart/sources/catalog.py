@@ -18,22 +18,37 @@ SOURCE_TABLES = (
 )
 
 
+CATALOG_PREFIX = "catalog:"
+
+
 class Sources:
-    """Lazy access to the source tables under one folder (``<base>/<name>.parquet``)."""
+    """Lazy access to the source tables.
+
+    ``base`` is a folder holding ``<name>.parquet`` datasets, or ``catalog:<database>``
+    for tables registered in the session catalog.  Catalog tables keep their
+    bucketing: a feed saved with ``bucketBy(n, "transaction_id")`` lets the
+    current-version aggregation run without a shuffle.
+    """
 
     def __init__(self, spark: SparkSession, base: str):
         self.spark = spark
         self.base = base.rstrip("/")
 
+    @property
+    def in_catalog(self) -> bool:
+        return self.base.startswith(CATALOG_PREFIX)
+
     def path(self, name: str) -> str:
         return f"{self.base}/{name}.parquet"
 
     def table(self, name: str) -> DataFrame:
+        if self.in_catalog:
+            return self.spark.table(f"{self.base[len(CATALOG_PREFIX):]}.{name}")
         return self.spark.read.parquet(self.path(name))
 
     def with_position(self, name: str) -> DataFrame:
         """The table with its row position in the file: ``_file`` and ``_row``."""
-        df = self.spark.read.parquet(self.path(name))
+        df = self.table(name)
         return df.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
 
     def __getattr__(self, name: str) -> DataFrame:

@@ -27,6 +27,7 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.driver.memory", "4g")
+        .config("spark.sql.warehouse.dir", os.path.join(scratch, "catalog"))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -47,3 +47,16 @@ def test_no_job_plans_a_cartesian_product_or_row_udf(spark, sf_dir):
         if found:
             bad[name] = found
     assert not bad
+
+
+def test_bucketed_feed_needs_no_shuffle_for_current_versions(spark, tiny_dir):
+    from bankmart.plans import entities as E
+    from bankmart.sources.catalog import Sources
+
+    spark.sql("CREATE DATABASE IF NOT EXISTS bucketed_sources")
+    feed = Sources(spark, tiny_dir).txn_feed
+    feed.write.mode("overwrite").bucketBy(8, "transaction_id").sortBy("transaction_id").saveAsTable("bucketed_sources.txn_feed")
+    p = plan(E.current_transactions(Sources(spark, "catalog:bucketed_sources").txn_feed, ["status"]))
+    assert "Exchange" not in p
+    flat = plan(E.current_transactions(feed, ["status"]))
+    assert "Exchange hashpartitioning(transaction_id" in flat
