@@ -32,12 +32,39 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     finally:
         out.close()
     if fs.exists(target):
-        # rename does not replace on every file system; keep the old pointer as history
+        # rename does not replace on every file system; keep the old file as history
         fs.rename(target, jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.old"))
     if not fs.rename(tmp, target):
         raise OSError(f"could not publish {path}")
 
 
+def create_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a small file only if it does not exist yet; False when it already does.
+
+    The text is written to a temporary sibling first and renamed into place, so the
+    file is never seen half-written.  One writer per folder is assumed.
+    """
+    fs, target = _jvm_fs(spark, path)
+    if fs.exists(target):
+        return False
+    tmp = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
+    out = fs.create(tmp, False)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+    if fs.exists(target):
+        return False
+    return bool(fs.rename(tmp, target))
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    fs, path = _jvm_fs(spark, folder)
+    if not fs.exists(path):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(path))
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     fs, target = _jvm_fs(spark, path)
     if not fs.exists(target):
@@ -65,17 +92,32 @@ def new_version_id() -> str:
 
 
 class TableStore:
-    """Named tables under ``root``; ``publish`` switches a set of them at once."""
+    """Named tables under ``root``; ``publish`` switches a set of them at once.
+
+    Each publish creates the next numbered pointer file (``_pointers/<n>.json``,
+    never overwritten); readers follow the highest number.  Creating a file that
+    must not exist is atomic on every Hadoop file system, so a crash leaves
+    either the old set of tables or the new one visible, never neither.
+    """
 
-    POINTER = "_CURRENT.json"
+    POINTERS = "_pointers"
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
+    def _latest(self) -> tuple[int, dict]:
+        names = list_names(self.spark, f"{self.root}/{self.POINTERS}")
+        numbers = sorted((int(n[:-5]) for n in names if n.endswith(".json") and n[:-5].isdigit()), reverse=True)
+        for n in numbers:
+            try:
+                return n, json.loads(read_text(self.spark, f"{self.root}/{self.POINTERS}/{n:012d}.json") or "")
+            except ValueError:
+                continue  # an unreadable pointer is skipped in favour of the one before it
+        return (numbers[0] if numbers else 0), {}
+
     def _pointer(self) -> dict:
-        text = read_text(self.spark, f"{self.root}/{self.POINTER}")
-        return json.loads(text) if text else {}
+        return self._latest()[1]
 
     def stage(self, tables: dict[str, DataFrame], version: str | None = None, partition_by: dict[str, list[str]] | None = None) -> dict[str, str]:
         """Write each table to a new version folder; readers do not see them yet."""
@@ -92,9 +134,11 @@ class TableStore:
 
     def publish(self, paths: dict[str, str]) -> None:
         """Make the staged folders current in one pointer switch."""
-        current = self._pointer()
-        current.update(paths)
-        write_text(self.spark, f"{self.root}/{self.POINTER}", json.dumps(current, sort_keys=True))
+        while True:
+            n, current = self._latest()
+            current = {**current, **paths}
+            if create_text(self.spark, f"{self.root}/{self.POINTERS}/{n + 1:012d}.json", json.dumps(current, sort_keys=True)):
+                return
 
     def write(self, tables: dict[str, DataFrame], partition_by: dict[str, list[str]] | None = None) -> dict[str, str]:
         paths = self.stage(tables, partition_by=partition_by)

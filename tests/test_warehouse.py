@@ -52,5 +52,5 @@ def test_failed_check_writes_nothing(spark, tiny_dir):
     src.txn_feed = src.txn_feed.unionByName(bad)
     with pytest.raises(LoadCheckError):
         warehouse.load_star(spark, src, store)
-    assert not os.path.exists(os.path.join(root, TableStore.POINTER))
+    assert not os.path.exists(os.path.join(root, TableStore.POINTERS))
     assert all(store.read(t) is None for t in warehouse.STAR_TABLES)
