@@ -1,9 +1,9 @@
 """A versioned table store on any Hadoop file system.
 
-Each write goes to a new folder; a small pointer file names the version that
-readers see, and is replaced with a rename, so a reader sees all of a
+Each write goes to a new folder; numbered pointer files name the versions that
+readers see, and a publish adds the next pointer, so a reader sees all of a
 multi-table load or none of it.  Nothing is ever deleted: superseded versions
-stay until an operator expires them.
+and pointers stay until an operator expires them.
 """
 
 from __future__ import annotations
