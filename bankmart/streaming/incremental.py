@@ -28,6 +28,7 @@ from bankmart.functions.money import as_money, unscaled
 from bankmart.operators.versions import latest_per_key
 from bankmart.plans import entities as E
 from bankmart.plans import feed as feed_plan
+from bankmart.sources.store import create_text, read_text
 from bankmart.streaming.changelog import ChangeLog
 
 FEED_COLUMNS = [
@@ -36,6 +37,22 @@ FEED_COLUMNS = [
 ]
 
 
+def state_buckets(spark: SparkSession, checkpoint: str) -> int:
+    """The number of hash buckets grouping ids for a stateful stream.
+
+    Chosen on the first run as four times the shuffle partitions (at least 64), so
+    the stateful stage can use every core, and recorded beside the checkpoint:
+    state is keyed by bucket, so a restart must keep the same number.
+    """
+    record = f"{checkpoint.rstrip('/')}.buckets"
+    text = read_text(spark, record)
+    if not text:
+        chosen = max(64, 4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
+        create_text(spark, record, str(chosen))
+        text = read_text(spark, record)
+    return int(text.strip())
+
+
 def landing_stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
     """New Parquet files under ``path`` as a stream, oldest first."""
     reader = spark.readStream.schema(schema)
@@ -167,11 +184,11 @@ def use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
 
 
-def transaction_changes(landing: DataFrame, buckets: int = 256) -> DataFrame:
+def transaction_changes(landing: DataFrame, buckets: int) -> DataFrame:
     """Retraction/insertion pairs whenever a transaction gets a later version (stateful).
 
     ``buckets`` fixes how ids are grouped into Python calls; it is part of the
-    checkpointed state, so keep it for the life of a checkpoint.
+    checkpointed state (see ``state_buckets``).
     """
     use_rocksdb_state(landing.sparkSession)
     rows = landing.select(
@@ -208,7 +225,7 @@ def stream_daily_totals(spark: SparkSession, landing: DataFrame, log_root: str,
     def apply(batch: DataFrame, batch_id: int) -> None:
         log.append(batch_id, _signed_success(batch, []))
 
-    _run(transaction_changes(landing).writeStream.foreachBatch(apply), checkpoint)
+    _run(transaction_changes(landing, state_buckets(spark, checkpoint)).writeStream.foreachBatch(apply), checkpoint)
 
 
 def _sum_deltas(keys: list[str]):
@@ -243,7 +260,7 @@ def stream_customer_days(spark: SparkSession, landing: DataFrame, log_root: str,
     def apply(batch: DataFrame, batch_id: int) -> None:
         log.append(batch_id, _signed_success(batch.where(F.col("customer_id").isNotNull()), ["customer_id"]))
 
-    _run(transaction_changes(landing).writeStream.foreachBatch(apply), checkpoint)
+    _run(transaction_changes(landing, state_buckets(spark, checkpoint)).writeStream.foreachBatch(apply), checkpoint)
 
 
 def read_velocity_alerts(
@@ -294,9 +311,10 @@ def first_seen_processor() -> StatefulProcessor:
     return FirstSeen()
 
 
-def clean_feed_stream(spark: SparkSession, raw_landing: DataFrame, log_root: str, checkpoint: str, buckets: int = 256) -> None:
+def clean_feed_stream(spark: SparkSession, raw_landing: DataFrame, log_root: str, checkpoint: str) -> None:
     """Append the cleaned first row of every new TransactionID to the clean log."""
     use_rocksdb_state(spark)
+    buckets = state_buckets(spark, checkpoint)
     log = ChangeLog(spark, log_root)
     positioned = raw_landing.select(
         *RAW_COLUMNS,
