@@ -61,12 +61,16 @@ CODED_COLUMNS = {
 
 
 def duplicate_keys(df: DataFrame, table: str, key: str) -> DataFrame:
-    """Non-NULL keys found in two or more rows, with the number of distinct whole rows."""
+    """Non-NULL keys found in two or more rows, with the number of distinct whole rows.
+
+    Repeated keys are found with a cheap count first; only their rows go through
+    the distinct-row count, so unique keys (nearly all of them) never do.
+    """
+    rows = df.where(F.col(key).isNotNull())
+    repeated = rows.groupBy(key).agg(F.count(F.lit(1)).alias("row_count")).where(F.col("row_count") > 1)
     whole = F.struct(*[F.col(c) for c in df.columns])
-    g = df.where(F.col(key).isNotNull()).groupBy(key).agg(
-        F.count(F.lit(1)).alias("row_count"), F.countDistinct(whole).alias("version_count")
-    )
-    return g.where(F.col("row_count") > 1).select(
+    versions = rows.join(repeated.select(key), key, "left_semi").groupBy(key).agg(F.countDistinct(whole).alias("version_count"))
+    return repeated.join(versions, key).select(
         F.lit(table).alias("table_name"), F.col(key).cast("string").alias("key_value"), "row_count", "version_count"
     )
 
