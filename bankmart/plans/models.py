@@ -28,10 +28,11 @@ def holdout_fold(id_col: Column, folds: int = 5, fold: int = 0) -> Column:
 
 
 def _pipeline(categorical: list[str], numeric: list[str], label: str) -> Pipeline:
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in categorical]
+    # one indexer for all categorical columns: a single pass over the features
+    indexer = StringIndexer(inputCols=categorical, outputCols=[f"{c}_ix" for c in categorical], handleInvalid="keep")
     assembler = VectorAssembler(inputCols=[f"{c}_ix" for c in categorical] + numeric, outputCol="features", handleInvalid="keep")
-    gbt = GBTClassifier(labelCol=label, featuresCol="features", maxIter=25, maxDepth=4, seed=7, maxBins=64)
-    return Pipeline(stages=[*indexers, assembler, gbt])
+    gbt = GBTClassifier(labelCol=label, featuresCol="features", maxIter=15, stepSize=0.2, maxDepth=4, seed=7, maxBins=64)
+    return Pipeline(stages=[indexer, assembler, gbt])
 
 
 def train_and_score(
