@@ -1,4 +1,4 @@
-"""Classifiers are judged on held-out rows: area under the ROC curve on sf0.1."""
+"""Classifiers are evaluated on held-out rows: area under the ROC curve on sf0.1."""
 
 import os
 import tempfile
