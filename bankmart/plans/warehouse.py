@@ -171,6 +171,10 @@ def load_star(spark: SparkSession, src: StarSources, store: TableStore, at: date
         "dim_channels": load_dim_channels(prev["dim_channels"], src.service_channels, at),
     }
     check_unique_keys(dims["dim_date"], ["full_date"], "dim_date")
+    # every check runs before the first folder is written
+    dated = E.current_transactions(src.txn_feed, ["transaction_date"]).select(date_key(F.col("transaction_date")).alias("date_key"))
+    if orphan_dates(dated, dims["dim_date"]).limit(1).count():
+        raise LoadCheckError("fact_transactions: transaction date outside the calendar")
     staged = store.stage(dims)
     written = {t: spark.read.parquet(p) for t, p in staged.items()}
     fact = load_fact(prev["fact_transactions"], src.txn_feed, src.fraud_flags, written, at)

@@ -54,3 +54,4 @@ def test_failed_check_writes_nothing(spark, tiny_dir):
         warehouse.load_star(spark, src, store)
     assert not os.path.exists(os.path.join(root, TableStore.POINTERS))
     assert all(store.read(t) is None for t in warehouse.STAR_TABLES)
+    assert os.listdir(root) == []
