@@ -31,12 +31,6 @@ from bankmart.plans import feed as feed_plan
 from bankmart.sources.store import create_text, read_text
 from bankmart.streaming.changelog import ChangeLog
 
-FEED_COLUMNS = [
-    "transaction_id", "transaction_code", "account_id", "customer_id", "branch_id", "channel_id", "transaction_date",
-    "transaction_at", "transaction_type", "amount", "balance_before", "balance_after", "status", "reference_no", "landed_at",
-]
-
-
 def state_buckets(spark: SparkSession, checkpoint: str) -> int:
     """The number of hash buckets grouping ids for a stateful stream.
 
