@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bankmart.sources.store import checkpointed
+
 
 def _normalize(edges: DataFrame) -> DataFrame:
     e = edges.where(F.col("u") != F.col("v"))
@@ -36,9 +38,9 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
     needs the session's checkpoint folder (``spark.checkpoint.dir``).
     """
     e = _normalize(edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).where(F.col("u").isNotNull() & F.col("v").isNotNull()))
-    e = e.checkpoint()
+    e = checkpointed(e)
     for _ in range(max_rounds):
-        nxt = _small_star(_large_star(e)).checkpoint()
+        nxt = checkpointed(_small_star(_large_star(e)))
         # both edge sets are distinct, so equal sizes and one inclusion mean equality
         same = nxt.count() == e.count() and nxt.exceptAll(e).limit(1).count() == 0
         e = nxt

@@ -13,6 +13,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bankmart.sources.store import checkpointed
+
 
 def _misra_gries(column: str, k: int):
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -42,7 +44,7 @@ def heavy_hitters(df: DataFrame, column: str, support: float, error: float) -> D
     """
     k = int(2 / error) + 1
     # one pass over the input: the partition summaries are materialized, then merged
-    summaries = df.select(column).mapInPandas(_misra_gries(column, k), "item long, count long").checkpoint()
+    summaries = checkpointed(df.select(column).mapInPandas(_misra_gries(column, k), "item long, count long"))
     n = summaries.where(F.col("item").isNull()).agg(F.sum("count")).first()[0] or 0
     merged = summaries.where(F.col("item").isNotNull()).groupBy("item").agg(F.sum("count").alias("low"))
     estimate = F.col("low") + F.lit(n / (k + 1) / 2)

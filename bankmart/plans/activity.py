@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from bankmart.sources.store import checkpointed
 from bankmart.functions.calendar import iso_weekday, year_month_text
 from bankmart.functions.money import as_money, exact_ratio, percent, zero_money
 from bankmart.operators.ordering import rank_global
@@ -238,7 +239,7 @@ def rfm_segments(feed: DataFrame, as_of: date = AS_OF) -> DataFrame:
         F.count(F.lit(1)).alias("frequency"),
         as_money(F.coalesce(F.sum("amount"), zero_money())).alias("monetary"),
     )
-    per = per.checkpoint()
+    per = checkpointed(per)
     n = per.count()
     ranked = rank_global(per, "recency_days", ascending=True, out="_rr")
     ranked = rank_global(ranked, "frequency", ascending=False, out="_fr")

@@ -7,6 +7,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bankmart.sources.store import checkpointed
 from bankmart.functions.money import as_money, exact_mean, percent, zero_money
 from bankmart.operators.sequence import trailing_window
 from bankmart.plans import entities as E
@@ -56,7 +57,7 @@ def fraud_rule_backtest(feed: DataFrame, holders: DataFrame, flags: DataFrame) -
     The current versions are computed once and checkpointed; both rules and the
     fraud list start from them instead of deduplicating the feed three times.
     """
-    feed = E.current_transactions(feed, ["customer_id", "transaction_date", "amount", "status", "landed_at"]).checkpoint()
+    feed = checkpointed(E.current_transactions(feed, ["customer_id", "transaction_date", "amount", "status", "landed_at"]))
     fraud = E.current_transactions(feed, ["customer_id", "transaction_date"]).join(
         E.fraud_labels(flags).where(F.col("is_fraud")).select("transaction_id"), "transaction_id"
     )
@@ -141,7 +142,7 @@ def customer_risk_profile(feed: DataFrame, holders: DataFrame, flags: DataFrame)
     computed once and checkpointed, and every signal starts from them.
     """
     cols = ["customer_id", "account_id", "status", "amount", "transaction_date", "transaction_at", "landed_at"]
-    current = E.current_transactions(feed, cols).checkpoint()
+    current = checkpointed(E.current_transactions(feed, cols))
     cust = E.customers(holders).select("customer_id", "full_name")
     failed = current.where((F.col("status") == E.FAILED) & F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("failed_count")

@@ -19,7 +19,7 @@ from bankmart.functions.calendar import iso_weekday
 from bankmart.plans import entities as E
 from bankmart.plans.cleansing import churn_clean, churn_staging
 from bankmart.sources.catalog import Sources
-from bankmart.sources.store import new_version_id, workspace
+from bankmart.sources.store import checkpointed, new_version_id, workspace
 
 
 def holdout_fold(id_col: Column, folds: int = 5, fold: int = 0) -> Column:
@@ -43,7 +43,7 @@ def train_and_score(
     for c in categorical:
         data = data.withColumn(c, F.coalesce(F.col(c).cast("string"), F.lit("<null>")))
     # materialize the features once: each indexer, the trees and the scoring read them again
-    data = data.withColumn("_holdout", holdout).checkpoint()
+    data = checkpointed(data.withColumn("_holdout", holdout))
     model = _pipeline(categorical, numeric, label).fit(data.where(~F.col("_holdout")))
     if model_path:
         model.write().save(model_path)

@@ -15,6 +15,7 @@ from bankmart.functions.money import as_money, growth_pct
 from bankmart.plans import entities as E
 from bankmart.plans.entities import successful
 from bankmart.sources.catalog import Sources
+from bankmart.sources.store import checkpointed
 
 
 def _dated_success(feed: DataFrame) -> DataFrame:
@@ -94,7 +95,7 @@ def report_totals_reconciliation(feed: DataFrame, holders: DataFrame, service_ch
     from bankmart.plans import reports
 
     cols = ["customer_id", "channel_id", "transaction_date", "amount", "status", "landed_at"]
-    current = E.current_transactions(feed, cols).checkpoint()
+    current = checkpointed(E.current_transactions(feed, cols))
     ok = current.where(E.is_success())
 
     def total(df: DataFrame, name: str, count_col: str = "txn_count", value_col: str = "total_value", rows: bool = False) -> DataFrame:

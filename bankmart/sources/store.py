@@ -175,3 +175,18 @@ def workspace(spark: SparkSession, name: str) -> str:
     if not root:
         raise RuntimeError("set bankmart.warehouse.dir or spark.checkpoint.dir to a shared folder")
     return f"{root.rstrip('/')}/bankmart/{name}"
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df.checkpoint()`` into the session's shared checkpoint folder.
+
+    When the session names none but ``bankmart.warehouse.dir`` is set, a folder
+    inside that shared warehouse is used; a machine-local folder never is.
+    """
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        root = spark.conf.get("bankmart.warehouse.dir", None)
+        if not root:
+            raise RuntimeError("set spark.checkpoint.dir (or bankmart.warehouse.dir) to a shared folder")
+        spark.sparkContext.setCheckpointDir(f"{root.rstrip('/')}/_checkpoints")
+    return df.checkpoint()
