@@ -19,7 +19,7 @@ from bankmart.functions.calendar import date_key, day_name, iso_week, iso_weekda
 from bankmart.operators.upsert import LoadCheckError, check_unique_keys, insert_missing, upsert
 from bankmart.plans import entities as E
 from bankmart.sources.catalog import Sources
-from bankmart.sources.store import TableStore, source_tag, workspace
+from bankmart.sources.store import TableStore, checkpointed, source_tag, workspace
 
 CALENDAR_START = date(2023, 1, 1)
 CALENDAR_END = date(2025, 12, 31)
@@ -105,10 +105,23 @@ def _without_stamp(df: DataFrame | None, column: str = "updated_at") -> DataFram
     return df.drop(column) if df is not None else None
 
 
-def fact_rows(feed: DataFrame, flags: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
-    """Current transactions with labels attached and natural ids resolved to surrogate keys."""
-    cols = ["account_id", "customer_id", "branch_id", "channel_id", "transaction_date", "amount", "balance_after", "transaction_type", "status"]
-    txn = E.attach_fraud_labels(E.current_transactions(feed, cols), flags)
+FACT_SOURCE_COLUMNS = [
+    "account_id", "customer_id", "branch_id", "channel_id", "transaction_date", "amount", "balance_after", "transaction_type", "status",
+]
+
+
+def current_for_fact(feed: DataFrame) -> DataFrame:
+    """The current versions with the columns the fact needs, materialized once.
+
+    Checks and the fact itself read this table, so the feed is deduplicated a
+    single time per load.
+    """
+    return checkpointed(E.current_transactions(feed, FACT_SOURCE_COLUMNS))
+
+
+def fact_rows(current: DataFrame, flags: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """Current transactions (one row per id) with labels attached and natural ids resolved to surrogate keys."""
+    txn = E.attach_fraud_labels(current, flags)
     for dim, nat, key in (
         ("dim_accounts", "account_id", "account_key"),
         ("dim_customers", "customer_id", "customer_key"),
@@ -128,12 +141,24 @@ def orphan_dates(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
     return fact.where(F.col("date_key").isNotNull()).join(dim_date.select("date_key"), "date_key", "left_anti")
 
 
-def load_fact(target: DataFrame | None, feed: DataFrame, flags: DataFrame, dims: dict[str, DataFrame], at: datetime | None = None) -> DataFrame:
-    """Upsert the current transactions into the fact on transaction_id (checks run first)."""
-    rows = fact_rows(feed, flags, dims)
-    check_unique_keys(rows, ["transaction_id"], "fact_transactions")
-    if orphan_dates(rows, dims["dim_date"]).limit(1).count():
+def check_fact_dates(current: DataFrame, dim_date: DataFrame) -> None:
+    dated = current.select(date_key(F.col("transaction_date")).alias("date_key"))
+    if orphan_dates(dated, dim_date).limit(1).count():
         raise LoadCheckError("fact_transactions: transaction date outside the calendar")
+
+
+def load_fact(
+    target: DataFrame | None, feed: DataFrame, flags: DataFrame, dims: dict[str, DataFrame], at: datetime | None = None,
+    current: DataFrame | None = None,
+) -> DataFrame:
+    """Upsert the current transactions into the fact on transaction_id (the date check runs first).
+
+    Ids are unique by construction: the current versions hold one row per id,
+    and labels and dimensions are joined at one row per key.
+    """
+    current = current if current is not None else current_for_fact(feed)
+    check_fact_dates(current, dims["dim_date"])
+    rows = fact_rows(current, flags, dims)
     return upsert(_without_stamp(target, "created_at"), rows, ["transaction_id"], "transaction_key").withColumn("created_at", stamp(at))
 
 
@@ -172,12 +197,11 @@ def load_star(spark: SparkSession, src: StarSources, store: TableStore, at: date
     }
     check_unique_keys(dims["dim_date"], ["full_date"], "dim_date")
     # every check runs before the first folder is written
-    dated = E.current_transactions(src.txn_feed, ["transaction_date"]).select(date_key(F.col("transaction_date")).alias("date_key"))
-    if orphan_dates(dated, dims["dim_date"]).limit(1).count():
-        raise LoadCheckError("fact_transactions: transaction date outside the calendar")
+    current = current_for_fact(src.txn_feed)
+    check_fact_dates(current, dims["dim_date"])
     staged = store.stage(dims)
     written = {t: spark.read.parquet(p) for t, p in staged.items()}
-    fact = load_fact(prev["fact_transactions"], src.txn_feed, src.fraud_flags, written, at)
+    fact = load_fact(prev["fact_transactions"], src.txn_feed, src.fraud_flags, written, at, current=current)
     staged.update(store.stage({"fact_transactions": fact}, partition_by=None))
     store.publish(staged)
     return {t: store.read(t) for t in STAR_TABLES}
