@@ -65,6 +65,8 @@ def load_dim_date(target: DataFrame | None, calendar: DataFrame) -> DataFrame:
 
 
 def _dim(target, rows, key, key_col, at):
+    # materialized once: the key check and the upsert read the same deduplicated rows
+    rows = checkpointed(rows)
     check_unique_keys(rows, [key], key_col.replace("_key", ""))
     return upsert(target, rows, [key], key_col).withColumn("updated_at", stamp(at))
 
