@@ -364,100 +364,122 @@ def balance_consistency_check(feed: DataFrame) -> DataFrame:
 
 
 def customer_360_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run ``customer_360`` on the source tables under ``source_dir``."""
     s = Sources(spark, source_dir)
     return customer_360(s.account_holders, s.deposit_accounts, s.txn_feed, s.fraud_flags)
 
 
 def account_activity_summary_job(spark, source_dir):
+    """Run ``account_activity_summary`` on the source tables under ``source_dir``."""
     return account_activity_summary(Sources(spark, source_dir).txn_feed)
 
 
 def account_running_balance_job(spark, source_dir):
+    """Run ``account_running_balance`` on the source tables under ``source_dir``."""
     return account_running_balance(Sources(spark, source_dir).txn_feed)
 
 
 def dormant_account_detection_job(spark, source_dir):
+    """Run ``dormant_account_detection`` on the source tables under ``source_dir``."""
     s = Sources(spark, source_dir)
     return dormant_account_detection(s.deposit_accounts, s.txn_feed)
 
 
 def branch_monthly_ranking_job(spark, source_dir):
+    """Run ``branch_monthly_ranking`` on the source tables under ``source_dir``."""
     s = Sources(spark, source_dir)
     return branch_monthly_ranking(s.txn_feed, s.branch_offices)
 
 
 def net_flow_by_segment_job(spark, source_dir):
+    """Run ``net_flow_by_segment`` on the source tables under ``source_dir``."""
     s = Sources(spark, source_dir)
     return net_flow_by_segment(s.txn_feed, s.account_holders)
 
 
 def hourly_activity_profile_job(spark, source_dir):
+    """Run ``hourly_activity_profile`` on the source tables under ``source_dir``."""
     return hourly_activity_profile(Sources(spark, source_dir).txn_feed)
 
 
 def holiday_workday_volume_job(spark, source_dir):
+    """Run ``holiday_workday_volume`` on the source tables under ``source_dir``."""
     s = Sources(spark, source_dir)
     return holiday_workday_volume(spark, s.txn_feed, s.public_holidays)
 
 
 def currency_split_job(spark, source_dir):
+    """Run ``currency_split`` on the source tables under ``source_dir``."""
     s = Sources(spark, source_dir)
     return currency_split(s.txn_feed, s.deposit_accounts)
 
 
 def failure_rate_by_channel_job(spark, source_dir):
+    """Run ``failure_rate_by_channel`` on the source tables under ``source_dir``."""
     s = Sources(spark, source_dir)
     return failure_rate_by_channel(s.txn_feed, s.service_channels)
 
 
 def cohort_activity_retention_job(spark, source_dir):
+    """Run ``cohort_activity_retention`` on the source tables under ``source_dir``."""
     s = Sources(spark, source_dir)
     return cohort_activity_retention(s.account_holders, s.txn_feed)
 
 
 def customer_monthly_snapshot_job(spark, source_dir):
+    """Run ``customer_monthly_snapshot`` on the source tables under ``source_dir``."""
     return customer_monthly_snapshot(Sources(spark, source_dir).txn_feed)
 
 
 def rfm_segments_job(spark, source_dir):
+    """Run ``rfm_segments`` on the source tables under ``source_dir``."""
     return rfm_segments(Sources(spark, source_dir).txn_feed)
 
 
 def top_accounts_per_branch_month_job(spark, source_dir):
+    """Run ``top_accounts_per_branch_month`` on the source tables under ``source_dir``."""
     return top_accounts_per_branch_month(Sources(spark, source_dir).txn_feed)
 
 
 def type_mix_monthly_job(spark, source_dir):
+    """Run ``type_mix_monthly`` on the source tables under ``source_dir``."""
     return type_mix_monthly(Sources(spark, source_dir).txn_feed)
 
 
 def digital_adoption_job(spark, source_dir):
+    """Run ``digital_adoption`` on the source tables under ``source_dir``."""
     s = Sources(spark, source_dir)
     return digital_adoption(s.txn_feed, s.service_channels)
 
 
 def account_month_end_balance_job(spark, source_dir):
+    """Run ``account_month_end_balance`` on the source tables under ``source_dir``."""
     return account_month_end_balance(Sources(spark, source_dir).txn_feed)
 
 
 def late_arrival_report_job(spark, source_dir):
+    """Run ``late_arrival_report`` on the source tables under ``source_dir``."""
     return late_arrival_report(Sources(spark, source_dir).txn_feed)
 
 
 def pending_resolution_time_job(spark, source_dir):
+    """Run ``pending_resolution_time`` on the source tables under ``source_dir``."""
     return pending_resolution_time(Sources(spark, source_dir).txn_feed)
 
 
 def latest_transaction_versions_job(spark, source_dir):
+    """Run ``latest_transaction_versions`` on the source tables under ``source_dir``."""
     return latest_transaction_versions(Sources(spark, source_dir).txn_feed)
 
 
 def account_owner_attach_job(spark, source_dir):
+    """Run ``account_owner_attach`` on the source tables under ``source_dir``."""
     s = Sources(spark, source_dir)
     return account_owner_attach(s.txn_feed, s.deposit_accounts)
 
 
 def balance_consistency_check_job(spark, source_dir):
+    """Run ``balance_consistency_check`` on the source tables under ``source_dir``."""
     return balance_consistency_check(Sources(spark, source_dir).txn_feed)
 
 
@@ -480,4 +502,5 @@ def account_balance_breaks(feed: DataFrame) -> DataFrame:
 
 
 def account_balance_breaks_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run ``account_balance_breaks`` on the source tables under ``source_dir``."""
     return account_balance_breaks(Sources(spark, source_dir).txn_feed)

@@ -33,12 +33,15 @@ def approx_heavy_accounts(feed: DataFrame, support: float = 0.01, error: float =
 
 
 def approx_distinct_customers_daily_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run ``approx_distinct_customers_daily`` on the source tables under ``source_dir``."""
     return approx_distinct_customers_daily(Sources(spark, source_dir).txn_feed)
 
 
 def approx_amount_quantiles_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run ``approx_amount_quantiles`` on the source tables under ``source_dir``."""
     return approx_amount_quantiles(Sources(spark, source_dir).txn_feed)
 
 
 def approx_heavy_accounts_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run ``approx_heavy_accounts`` on the source tables under ``source_dir``."""
     return approx_heavy_accounts(Sources(spark, source_dir).txn_feed)

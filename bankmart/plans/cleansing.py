@@ -183,20 +183,25 @@ def churn_clean_etl_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def channel_catalog_etl_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run ``channel_catalog_etl`` on the source tables under ``source_dir``."""
     return _refresh(spark, "channel_catalog", channel_catalog(Sources(spark, source_dir).service_channels), source_dir)
 
 
 def customer_band_matrix_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run ``customer_band_matrix`` on the source tables under ``source_dir``."""
     return customer_band_matrix(Sources(spark, source_dir).account_holders)
 
 
 def churn_rate_by_segment_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run ``churn_rate_by_segment`` on the source tables under ``source_dir``."""
     return churn_rate_by_segment(Sources(spark, source_dir).churn_records)
 
 
 def duplicate_customer_candidates_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run ``duplicate_customer_candidates`` on the source tables under ``source_dir``."""
     return duplicate_customer_candidates(Sources(spark, source_dir).account_holders)
 
 
 def product_mix_summary_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run ``product_mix_summary`` on the source tables under ``source_dir``."""
     return product_mix_summary(Sources(spark, source_dir).deposit_accounts)

@@ -106,30 +106,36 @@ def rolling_24h_velocity(feed: DataFrame, max_count: int = 15, max_value: Decima
 
 
 def fraud_label_attach_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run ``fraud_label_attach`` on the source tables under ``source_dir``."""
     s = Sources(spark, source_dir)
     return fraud_label_attach(s.txn_feed, s.fraud_flags)
 
 
 def fraud_rate_by_channel_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run ``fraud_rate_by_channel`` on the source tables under ``source_dir``."""
     s = Sources(spark, source_dir)
     return fraud_rate_by_channel(s.txn_feed, s.fraud_flags, s.service_channels)
 
 
 def fraud_type_breakdown_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run ``fraud_type_breakdown`` on the source tables under ``source_dir``."""
     s = Sources(spark, source_dir)
     return fraud_type_breakdown(s.txn_feed, s.fraud_flags)
 
 
 def fraud_rule_backtest_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run ``fraud_rule_backtest`` on the source tables under ``source_dir``."""
     s = Sources(spark, source_dir)
     return fraud_rule_backtest(s.txn_feed, s.account_holders, s.fraud_flags)
 
 
 def amount_outlier_transactions_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run ``amount_outlier_transactions`` on the source tables under ``source_dir``."""
     return amount_outlier_transactions(Sources(spark, source_dir).txn_feed)
 
 
 def rolling_24h_velocity_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run ``rolling_24h_velocity`` on the source tables under ``source_dir``."""
     return rolling_24h_velocity(Sources(spark, source_dir).txn_feed)
 
 
@@ -169,5 +175,6 @@ def customer_risk_profile(feed: DataFrame, holders: DataFrame, flags: DataFrame)
 
 
 def customer_risk_profile_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run ``customer_risk_profile`` on the source tables under ``source_dir``."""
     s = Sources(spark, source_dir)
     return customer_risk_profile(s.txn_feed, s.account_holders, s.fraud_flags)

@@ -100,11 +100,13 @@ def churn_classifier(churn_records: DataFrame, model_path: str | None = None) ->
 
 
 def fraud_classifier_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run ``fraud_classifier`` on the source tables under ``source_dir``."""
     s = Sources(spark, source_dir)
     path = f"{workspace(spark, 'models')}/fraud_classifier/v={new_version_id()}"
     return fraud_classifier(s.txn_feed, s.fraud_flags, s.deposit_accounts, s.service_channels, path)
 
 
 def churn_classifier_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run ``churn_classifier`` on the source tables under ``source_dir``."""
     path = f"{workspace(spark, 'models')}/churn_classifier/v={new_version_id()}"
     return churn_classifier(Sources(spark, source_dir).churn_records, path)

@@ -231,33 +231,41 @@ def account_lifecycle_violations(deposit_accounts: DataFrame, feed: DataFrame) -
 
 
 def duplicate_key_check_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run ``duplicate_key_check`` on the source tables under ``source_dir``."""
     return duplicate_key_check(Sources(spark, source_dir))
 
 
 def orphan_key_check_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run ``orphan_key_check`` on the source tables under ``source_dir``."""
     return orphan_key_check(Sources(spark, source_dir))
 
 
 def type_violation_scan_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run ``type_violation_scan`` on the source tables under ``source_dir``."""
     return type_violation_scan(Sources(spark, source_dir))
 
 
 def business_code_check_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run ``business_code_check`` on the source tables under ``source_dir``."""
     return business_code_check(Sources(spark, source_dir))
 
 
 def data_quality_scorecard_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run ``data_quality_scorecard`` on the source tables under ``source_dir``."""
     return data_quality_scorecard(Sources(spark, source_dir))
 
 
 def categorical_value_audit_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run ``categorical_value_audit`` on the source tables under ``source_dir``."""
     return categorical_value_audit(Sources(spark, source_dir))
 
 
 def customer_attribute_conflicts_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run ``customer_attribute_conflicts`` on the source tables under ``source_dir``."""
     return customer_attribute_conflicts(Sources(spark, source_dir).account_holders)
 
 
 def account_lifecycle_violations_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run ``account_lifecycle_violations`` on the source tables under ``source_dir``."""
     s = Sources(spark, source_dir)
     return account_lifecycle_violations(s.deposit_accounts, s.txn_feed)

@@ -128,40 +128,48 @@ def velocity_alerts(
 
 
 def top_customers_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run ``top_customers`` on the source tables under ``source_dir``."""
     s = Sources(spark, source_dir)
     return top_customers(s.txn_feed, s.account_holders)
 
 
 def segment_summary_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run ``segment_summary`` on the source tables under ``source_dir``."""
     s = Sources(spark, source_dir)
     return segment_summary(s.txn_feed, s.account_holders)
 
 
 def top_branch_per_region_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run ``top_branch_per_region`` on the source tables under ``source_dir``."""
     s = Sources(spark, source_dir)
     return top_branch_per_region(s.txn_feed, s.branch_offices)
 
 
 def channel_usage_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run ``channel_usage`` on the source tables under ``source_dir``."""
     s = Sources(spark, source_dir)
     return channel_usage(s.txn_feed, s.service_channels)
 
 
 def digital_share_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run ``digital_share`` on the source tables under ``source_dir``."""
     s = Sources(spark, source_dir)
     return digital_share(s.txn_feed, s.service_channels)
 
 
 def product_performance_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run ``product_performance`` on the source tables under ``source_dir``."""
     s = Sources(spark, source_dir)
     return product_performance(s.txn_feed, s.deposit_accounts)
 
 
 def repeated_failures_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run ``repeated_failures`` on the source tables under ``source_dir``."""
     s = Sources(spark, source_dir)
     return repeated_failures(s.txn_feed, s.account_holders)
 
 
 def velocity_alerts_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run ``velocity_alerts`` on the source tables under ``source_dir``."""
     s = Sources(spark, source_dir)
     return velocity_alerts(s.txn_feed, s.account_holders)

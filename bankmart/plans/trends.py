@@ -58,18 +58,22 @@ def weekly_trend(feed: DataFrame) -> DataFrame:
 
 
 def daily_trend_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run ``daily_trend`` on the source tables under ``source_dir``."""
     return daily_trend(Sources(spark, source_dir).txn_feed)
 
 
 def monthly_trend_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run ``monthly_trend`` on the source tables under ``source_dir``."""
     return monthly_trend(Sources(spark, source_dir).txn_feed)
 
 
 def yearly_trend_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run ``yearly_trend`` on the source tables under ``source_dir``."""
     return yearly_trend(Sources(spark, source_dir).txn_feed)
 
 
 def weekly_trend_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run ``weekly_trend`` on the source tables under ``source_dir``."""
     return weekly_trend(Sources(spark, source_dir).txn_feed)
 
 
@@ -120,5 +124,6 @@ def report_totals_reconciliation(feed: DataFrame, holders: DataFrame, service_ch
 
 
 def report_totals_reconciliation_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run ``report_totals_reconciliation`` on the source tables under ``source_dir``."""
     s = Sources(spark, source_dir)
     return report_totals_reconciliation(s.txn_feed, s.account_holders, s.service_channels)

@@ -230,10 +230,12 @@ def star_schema_load_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def calendar_dimension_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run ``calendar_dimension`` on the source tables under ``source_dir``."""
     return build_calendar(spark, CALENDAR_START, CALENDAR_END, Sources(spark, source_dir).public_holidays)
 
 
 def _dim_job(loader, source: str, name: str):
+    """Run ``_dim`` on the source tables under ``source_dir``."""
     def job(spark: SparkSession, source_dir: str) -> DataFrame:
         store = TableStore(spark, workspace(spark, f"dims/{source_tag(source_dir)}"))
         out = loader(store.read(name), Sources(spark, source_dir).table(source))
