@@ -126,9 +126,9 @@ class WordCache:
     never depend on the cache.
     """
 
-    def __init__(self, width: int, slots: int = 1 << 20):
+    def __init__(self, width: int, slots: int = 1 << 20, kind: type = np.float32):
         self._keys = np.zeros(slots, np.uint64)
-        self._values = np.zeros((slots, width), np.float32)
+        self._values = np.zeros((slots, width), kind)
         self._mask = np.uint64(slots - 1)
 
     def rows(self, hashes: np.ndarray, compute: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
@@ -143,5 +143,48 @@ class WordCache:
             slot = slot[missing[first]]
             self._keys[slot] = hashes[missing[first]]
             self._values[slot] = new
-            # two new words may share a slot: the key written last owns it, and so must the values
         return found
+
+
+class HashTable:
+    """A fixed map from 64-bit keys to small integers that looks up whole arrays.
+
+    Every key sits in one of its two slots (cuckoo hashing), so a lookup is two
+    gathers; a key that is not in the table gives -1.
+    """
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray):
+        self._bits = max(4, int(4 * len(keys)).bit_length())
+        size = 1 << self._bits
+        self._keys, self._values = np.zeros((2, size), np.uint64), np.full((2, size), -1, np.int32)
+        left_keys, left_values, side = keys.astype(np.uint64), values.astype(np.int32), 0
+        for _ in range(200):
+            if not len(left_keys):
+                return
+            slot = self._slots(left_keys, side)
+            out_keys, out_values = self._keys[side][slot], self._values[side][slot]
+            self._keys[side][slot], self._values[side][slot] = left_keys, left_values
+            lost = self._keys[side][slot] != left_keys
+            _, once = np.unique(slot, return_index=True)
+            pushed = once[out_values[once] >= 0]
+            left_keys = np.concatenate((left_keys[lost], out_keys[pushed]))
+            left_values = np.concatenate((left_values[lost], out_values[pushed]))
+            side = 1 - side
+        raise ValueError("the keys are not distinct")
+
+    def _slots(self, keys: np.ndarray, side: int) -> np.ndarray:
+        spread = keys * np.uint64((0xFF51AFD7ED558CCD, 0xC4CEB9FE1A85EC53)[side])
+        return (spread >> np.uint64(64 - self._bits)).astype(np.int64)
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        one, two = self._slots(keys, 0), self._slots(keys, 1)
+        second = np.where(self._keys[1][two] == keys, self._values[1][two], -1)
+        return np.where((self._keys[0][one] == keys) & (self._values[0][one] >= 0), self._values[0][one], second)
+
+
+def spans(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.Array:
+    """The bytes of many spans as an Arrow string array; spans must not cut a character."""
+    length = end - start
+    offsets = np.concatenate(([0], np.cumsum(length)))
+    at = np.repeat(start - offsets[:-1], length) + np.arange(offsets[-1])
+    return pa.LargeStringArray.from_buffers(len(start), pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(np.ascontiguousarray(data[at]))).cast(pa.string())
