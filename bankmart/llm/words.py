@@ -188,3 +188,41 @@ def spans(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.Array:
     offsets = np.concatenate(([0], np.cumsum(length)))
     at = np.repeat(start - offsets[:-1], length) + np.arange(offsets[-1])
     return pa.LargeStringArray.from_buffers(len(start), pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(np.ascontiguousarray(data[at]))).cast(pa.string())
+
+
+def ranges(begin: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """The positions ``begin, begin + 1, ...`` of many ranges, one range after another."""
+    before = np.cumsum(length) - length
+    return np.repeat(begin - before, length) + np.arange(length.sum())
+
+
+class IdCache:
+    """Remembers the token ids of each text piece by its hash, in tables of bounded size."""
+
+    def __init__(self, slots: int = 1 << 20, most_ids: int = 1 << 24):
+        self._keys, self._begin, self._length = (np.zeros(slots, k) for k in (np.uint64, np.int64, np.int64))
+        self._mask, self._most = np.uint64(slots - 1), most_ids
+        self._pool, self._used = np.zeros(1 << 16, np.uint32), 0
+
+    def ids(self, hashes: np.ndarray, encode: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids, piece after piece, and how many each piece has.
+
+        ``encode`` gets positions in ``hashes`` and returns the same for them.
+        """
+        if self._used > self._most:
+            self._keys[:], self._used = 0, 0
+        slot = (hashes & self._mask).astype(np.int64)
+        begin, length = self._begin[slot], self._length[slot]
+        missing = np.flatnonzero((self._keys[slot] != hashes) | (hashes == 0))
+        if missing.size:
+            _, first, inverse = np.unique(hashes[missing], return_index=True, return_inverse=True)
+            flat, lengths = encode(missing[first])
+            while self._used + len(flat) > len(self._pool):
+                self._pool = np.concatenate((self._pool, np.zeros_like(self._pool)))
+            self._pool[self._used : self._used + len(flat)] = flat
+            begins = self._used + np.cumsum(lengths) - lengths
+            self._used += len(flat)
+            begin[missing], length[missing] = begins[inverse], lengths[inverse]
+            at = slot[missing[first]]
+            self._keys[at], self._begin[at], self._length[at] = hashes[missing[first]], begins, lengths
+        return self._pool[ranges(begin, length)], length
