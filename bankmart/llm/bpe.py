@@ -11,6 +11,7 @@ import base64
 import hashlib
 import heapq
 import os
+import uuid
 from collections.abc import Iterator
 from functools import partial
 
@@ -19,7 +20,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
-from bankmart.llm.words import HashTable, IdCache, by_width, padded, ranges, span_hashes, text_blocks
+from bankmart.llm.words import HashTable, IdCache, by_width, padded, ranges, span_hashes, text_blocks, worker_state
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Longer pieces are merged with a queue, as a matrix row takes time in the square of its length.
@@ -140,11 +141,11 @@ class BytePairs:
         return self.flat[ranges(self.begin[ids], self.length[ids])]
 
 
-def encode_batches(batches: Iterator[pa.RecordBatch], pairs: Broadcast, pattern: str) -> Iterator[tuple[pa.Array, BytePairs, np.ndarray, np.ndarray]]:
+def encode_batches(batches: Iterator[pa.RecordBatch], pairs: Broadcast, run: str, pattern: str) -> Iterator[tuple[pa.Array, BytePairs, np.ndarray, np.ndarray]]:
     """For each block of texts: their document ids, the vocabulary, all token ids, and where each text's ids end."""
     import regex
 
-    split, cache, model = regex.compile(pattern), IdCache(), pairs.value
+    split, cache, model = regex.compile(pattern), worker_state(run, IdCache), pairs.value
     for batch in batches:
         for block in text_blocks(batch.column(1)):
             texts = [bytes(block.data[a:b]).decode() for a, b in zip(block.offsets, block.offsets[1:])]
@@ -159,14 +160,14 @@ def encode_batches(batches: Iterator[pa.RecordBatch], pairs: Broadcast, pattern:
             yield batch.column(0).slice(block.first, block.rows), model, ids, last
 
 
-def _encode(batches: Iterator[pa.RecordBatch], pairs: Broadcast, pattern: str) -> Iterator[pa.RecordBatch]:
-    for doc_ids, _, ids, last in encode_batches(batches, pairs, pattern):
+def _encode(batches: Iterator[pa.RecordBatch], pairs: Broadcast, run: str, pattern: str) -> Iterator[pa.RecordBatch]:
+    for doc_ids, _, ids, last in encode_batches(batches, pairs, run, pattern):
         yield pa.RecordBatch.from_arrays([doc_ids, pa.ListArray.from_arrays(last.astype(np.int32), ids.astype(np.int32))], ["doc_id", "ids"])
 
 
-def _digests(batches: Iterator[pa.RecordBatch], pairs: Broadcast, pattern: str) -> Iterator[pa.RecordBatch]:
+def _digests(batches: Iterator[pa.RecordBatch], pairs: Broadcast, run: str, pattern: str) -> Iterator[pa.RecordBatch]:
     sha = lambda x: hashlib.sha256(x.tobytes()).hexdigest()
-    for doc_ids, model, ids, last in encode_batches(batches, pairs, pattern):
+    for doc_ids, model, ids, last in encode_batches(batches, pairs, run, pattern):
         rows = [ids[a:b] for a, b in zip(last, last[1:])]
         yield pa.RecordBatch.from_arrays(
             [doc_ids, pa.array(np.diff(last)), pa.array(map(sha, rows), pa.string()), pa.array([sha(model.decode(r)) for r in rows], pa.string())],
@@ -178,7 +179,7 @@ def encode(docs: DataFrame, rank_file: str, pattern: str = PATTERN) -> DataFrame
     """``doc_id, ids``: token ids of every text of ``docs`` (``doc_id, text``); none for a NULL or empty text."""
     pairs = docs.sparkSession.sparkContext.broadcast(BytePairs.load(rank_file))
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(partial(_encode, pairs=pairs, pattern=pattern), f"doc_id {id_type}, ids array<int>")
+    return docs.select("doc_id", "text").mapInArrow(partial(_encode, pairs=pairs, run=uuid.uuid4().hex, pattern=pattern), f"doc_id {id_type}, ids array<int>")
 
 
 def _decode(batches: Iterator[pa.RecordBatch], pairs: Broadcast) -> Iterator[pa.RecordBatch]:
@@ -199,7 +200,7 @@ def encode_digests(docs: DataFrame, rank_file: str, pattern: str = PATTERN) -> D
     pairs = docs.sparkSession.sparkContext.broadcast(BytePairs.load(rank_file))
     id_type = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {id_type}, n_tokens long, ids_sha256 string, decoded_sha256 string"
-    return docs.select("doc_id", "text").mapInArrow(partial(_digests, pairs=pairs, pattern=pattern), schema)
+    return docs.select("doc_id", "text").mapInArrow(partial(_digests, pairs=pairs, run=uuid.uuid4().hex, pattern=pattern), schema)
 
 
 def encode_digests_job(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -8,6 +8,7 @@ on a bounded sample of labelled documents.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from functools import partial
 
@@ -17,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bankmart.llm.words import WordCache, by_width, padded, span_hashes, text_blocks
+from bankmart.llm.words import WordCache, by_width, padded, span_hashes, text_blocks, worker_state
 
 #: Labelled documents of each language that the network is trained on, and words taken from all of them.
 SAMPLE_DOCUMENTS = 400
@@ -142,9 +143,9 @@ def _letters(data: np.ndarray) -> np.ndarray:
     return ((data | 32) >= 97) & ((data | 32) <= 122) | (data >= 128)
 
 
-def _identify(batches: Iterator[pa.RecordBatch], model: Broadcast) -> Iterator[pa.RecordBatch]:
+def _identify(batches: Iterator[pa.RecordBatch], model: Broadcast, run: str) -> Iterator[pa.RecordBatch]:
     network, languages = model.value
-    cache = WordCache(len(languages) + 1, 1 << 18)
+    cache = worker_state(run, lambda: WordCache(len(languages) + 1, 1 << 20))
     for batch in batches:
         for block in text_blocks(batch.column(1)):
             start, end, first = block.words()
@@ -214,7 +215,7 @@ def identify_languages(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     """
     model = docs.sparkSession.sparkContext.broadcast(train(labelled))
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(partial(_identify, model=model), f"doc_id {id_type}, lang_pred string, score double")
+    return docs.select("doc_id", "text").mapInArrow(partial(_identify, model=model, run=uuid.uuid4().hex), f"doc_id {id_type}, lang_pred string, score double")
 
 
 def identify_languages_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 import os
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -20,7 +21,7 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bankmart.llm.words import HashTable, WordCache, by_width, mix, padded, span_hashes, spans, text_blocks
+from bankmart.llm.words import HashTable, WordCache, by_width, mix, padded, span_hashes, spans, text_blocks, worker_state
 from bankmart.sources.store import checkpointed
 
 #: Words that are frequent enough to be among this many are looked up in each task; the others are joined.
@@ -147,14 +148,14 @@ def _expect(batches: Iterator[pa.RecordBatch], lattice: Broadcast) -> Iterator[p
     yield pa.RecordBatch.from_arrays([pa.array(piece), pa.array(total[piece])], ["piece", "expected"])
 
 
-def _score_texts(batches: Iterator[pa.RecordBatch], lattice: Broadcast, frequent: Broadcast) -> Iterator[pa.RecordBatch]:
+def _score_texts(batches: Iterator[pa.RecordBatch], lattice: Broadcast, frequent: Broadcast, run: str) -> Iterator[pa.RecordBatch]:
     """For each text one row with its sums, and one row for each of its words that is not a frequent one.
 
     ``row`` ties them together; ``hash`` is the word, or for the sums a value
     that spreads them over the partitions of the join.
     """
     keys, counts = frequent.value
-    cache, row = WordCache(1, 1 << 19, np.float64), TaskContext.get().partitionId() << 33
+    cache, row = worker_state(run, lambda: WordCache(1, 1 << 21, np.float64)), TaskContext.get().partitionId() << 33
     for batch in batches:
         for block in text_blocks(batch.column(1)):
             start, end, first = block.words()
@@ -227,7 +228,7 @@ def likelihood(docs: DataFrame, training: DataFrame, model_file: str) -> DataFra
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     scored = docs.select("doc_id", "text").mapInArrow(
-        partial(_score_texts, lattice=context.broadcast(lattice), frequent=frequent),
+        partial(_score_texts, lattice=context.broadcast(lattice), frequent=frequent, run=uuid.uuid4().hex),
         f"doc_id {id_type}, row long, hash long, tf long, words long, known long, logs double, likely double",
     )
     n = F.coalesce("n", F.lit(0))

@@ -8,6 +8,7 @@ longest pieces are dealt out first, each to the cheapest sequence that has room.
 from __future__ import annotations
 
 import os
+import uuid
 import zlib
 from collections.abc import Iterator
 from functools import partial
@@ -17,7 +18,7 @@ import pyarrow as pa
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
-from bankmart.llm.words import IdCache, span_hashes, spans, text_blocks
+from bankmart.llm.words import IdCache, span_hashes, spans, text_blocks, worker_state
 
 CAPACITY = 2048
 #: Sequences filled together. Their tokens are all that a task holds at a time.
@@ -70,11 +71,11 @@ def _tail(tokens: int, capacity: int) -> np.ndarray:
     return np.array([capacity] * (tokens // capacity) + [1 << k for k in range(rest.bit_length() - 1, -1, -1) if rest >> k & 1])
 
 
-def _pack(batches: Iterator[pa.RecordBatch], tokenizer: Broadcast, capacity: int, sequences: int) -> Iterator[pa.RecordBatch]:
+def _pack(batches: Iterator[pa.RecordBatch], tokenizer: Broadcast, run: str, capacity: int, sequences: int) -> Iterator[pa.RecordBatch]:
     from tokenizers import Tokenizer
 
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    model, cache = Tokenizer.from_str(tokenizer.value), IdCache()
+    model, cache = worker_state(run, lambda: (Tokenizer.from_str(tokenizer.value), IdCache()))
     model.encode_special_tokens = True
     next_sequence = TaskContext.get().partitionId() << 33
     # documents that wait: id, token ids, and how many of those went into earlier sequences
@@ -142,7 +143,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACIT
         tokenizer = spark.sparkContext.broadcast(f.read())
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
-        partial(_pack, tokenizer=tokenizer, capacity=capacity, sequences=sequences),
+        partial(_pack, tokenizer=tokenizer, run=uuid.uuid4().hex, capacity=capacity, sequences=sequences),
         f"doc_id {id_type}, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long",
     )
 

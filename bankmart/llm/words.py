@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,8 @@ _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _EXACT = np.random.default_rng(20240501).integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
 _FOLDED = _EXACT.copy()
 _FOLDED[65:91] = _EXACT[97:123]
+State = TypeVar("State")
+_worker_state: dict[str, object] = {}
 _powers = {_BASE: np.ones(1, np.uint64), _INVERSE: np.ones(1, np.uint64)}
 
 
@@ -37,6 +40,17 @@ def _power(base: int, n: int) -> np.ndarray:
     return _powers[base][:n]
 
 
+def worker_state(key: str, make: Callable[[], State]) -> State:
+    """What ``make`` returns, kept for later tasks of the same Python worker until another key is asked for.
+
+    It may only hold what any task could compute again.
+    """
+    if key not in _worker_state:
+        _worker_state.clear()
+        _worker_state[key] = make()
+    return _worker_state[key]
+
+
 def mix(h: np.ndarray) -> np.ndarray:
     """Spread 64-bit values over all their bits (a bijection)."""
     h = h ^ (h >> np.uint64(32))
@@ -199,8 +213,8 @@ def ranges(begin: np.ndarray, length: np.ndarray) -> np.ndarray:
 class IdCache:
     """Remembers the token ids of each text piece by its hash, in tables of bounded size."""
 
-    def __init__(self, slots: int = 1 << 20, most_ids: int = 1 << 24):
-        self._keys, self._begin, self._length = (np.zeros(slots, k) for k in (np.uint64, np.int64, np.int64))
+    def __init__(self, slots: int = 1 << 21, most_ids: int = 1 << 24):
+        self._keys, self._begin, self._length = (np.zeros(slots, k) for k in (np.uint64, np.int32, np.int32))
         self._mask, self._most = np.uint64(slots - 1), most_ids
         self._pool, self._used = np.zeros(1 << 16, np.uint32), 0
 
@@ -212,7 +226,7 @@ class IdCache:
         if self._used > self._most:
             self._keys[:], self._used = 0, 0
         slot = (hashes & self._mask).astype(np.int64)
-        begin, length = self._begin[slot], self._length[slot]
+        begin, length = self._begin[slot].astype(np.int64), self._length[slot].astype(np.int64)
         missing = np.flatnonzero((self._keys[slot] != hashes) | (hashes == 0))
         if missing.size:
             _, first, inverse = np.unique(hashes[missing], return_index=True, return_inverse=True)
