@@ -126,10 +126,11 @@ def _telling_words(found: DataFrame, docs: DataFrame) -> DataFrame:
     return measured.where(disclosure >= GENERALISE).select("rank", "value", "word", (disclosure >= REMOVE).alias("removed"))
 
 
-def find_personal_data(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``spans``: sorted ``start, rank, end`` of all entities and telling words.
+def find_personal_data(docs: DataFrame, spans_column: str = "spans") -> DataFrame:
+    """``docs`` with ``spans_column``: sorted ``start, rank, end`` of all entities and telling words.
 
-    ``docs`` needs ``doc_id`` and ``text``; all its columns and rows are returned.
+    ``docs`` needs ``doc_id`` and ``text``; all its rows and columns are returned, but
+    for an earlier one of the same name as ``spans_column``.
     A NULL or empty text has no spans.  Telling words are marked in the documents
     that hold the entity they give away.  Needs ``spark.checkpoint.dir``.
     """
@@ -152,9 +153,10 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
         return F.when(F.length(column) > 0, F.transform(matches(F.col("text"), alone), lambda s: ranked(s, F.lit(KINDS.index(kind))))).otherwise(none)
 
     parts += [telling_spans("general", "generalised"), telling_spans("remove", "removed")]
-    spans = more.select(F.col("doc_id").alias("_id"), F.col("text").alias("_text"), F.array_sort(F.concat(*parts)).alias("spans"))
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.xxhash64("_text"))
-    return docs.join(spans, same, "left").select(*docs.columns, F.coalesce("spans", none).alias("spans"))
+    spans = more.select(F.col("doc_id").alias("_found_id"), F.xxhash64("text").alias("_found_text"), F.array_sort(F.concat(*parts)).alias("_found"))
+    docs = docs.drop(spans_column)
+    same = F.col("doc_id").eqNullSafe(F.col("_found_id")) & (F.xxhash64("text") == F.col("_found_text"))
+    return docs.join(spans, same, "left").select(*docs.columns, F.coalesce("_found", none).alias(spans_column))
 
 
 def mask_personal_data(docs: DataFrame) -> DataFrame:
@@ -169,8 +171,8 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
 
     start = F.struct(F.lit(0).cast("bigint").alias("at"), F.lit("").alias("text"))
     rest = lambda done: F.concat(done["text"], F.substring(F.col("text"), (done["at"] + 1).cast("int"), F.lit(2**31 - 1)))
-    masked = F.when(F.size("spans") > 0, F.aggregate("spans", start, write, rest)).otherwise(F.col("text"))
-    return find_personal_data(docs).withColumn("text", masked).select(*docs.columns)
+    masked = F.when(F.size("_masked") > 0, F.aggregate("_masked", start, write, rest)).otherwise(F.col("text"))
+    return find_personal_data(docs, "_masked").withColumn("text", masked).select(*docs.columns)
 
 
 def personal_data_job(spark: SparkSession, source_dir: str) -> DataFrame:
