@@ -112,19 +112,21 @@ def fit_strings(toxic: list[bytes], clean: list[bytes], landmarks: int = LANDMAR
     for _ in range(5):
         marks = np.concatenate((bad[rng.permutation(len(bad))[: landmarks // 2]], good[hard]))
         codes, values = subsequences(marks)
-        dense = np.zeros((len(marks), 64**3), np.float32)
-        np.add.at(dense, (np.arange(len(marks))[:, None], codes), values)
+        # columns only for the subsequences that a landmark has; column 0 stands for all others
+        own = np.unique(codes[values > 0])
+        column = np.zeros(64**3, np.int64)
+        column[own] = np.arange(1, len(own) + 1)
+        by_column = np.zeros((len(own) + 1, len(marks)), np.float32)
+        np.add.at(by_column, (column[codes], np.arange(len(marks))[:, None]), values)
+        by_column[0] = 0
 
         def kernel(rows: np.ndarray) -> np.ndarray:
-            out = np.empty((len(rows), len(marks)))
-            by_code = np.ascontiguousarray(dense.T)
+            out = np.zeros((len(rows), len(marks)), np.float32)
             for at in np.array_split(np.arange(len(rows)), -(-len(rows) // 256)):
                 c, v = subsequences(rows[at])
-                used = v > 0
-                total = np.zeros((len(at), len(marks)), np.float32)
-                for column in np.flatnonzero(used.any(axis=0)):
-                    total += by_code[c[:, column]] * v[:, column, None]
-                out[at] = total
+                c = column[c]
+                for k in np.flatnonzero(((v > 0) & (c > 0)).any(axis=0)):
+                    out[at] += by_column[c[:, k]] * v[:, k, None]
             return out
 
         values, vectors = np.linalg.eigh(kernel(marks) + 1e-3 * np.eye(len(marks)))
@@ -134,7 +136,8 @@ def fit_strings(toxic: list[bytes], clean: list[bytes], landmarks: int = LANDMAR
         x = np.append(kernel(rows) @ root, np.ones((len(rows), 1)), axis=1)
         importance = np.where(label > 0, max(1.0, len(chosen) / len(bad) / 10), 1.0)
         w = _separate(x, label, importance)
-        weights = (dense.T @ (root @ w[:-1])).astype(np.float32)
+        weights = np.zeros(64**3, np.float32)
+        weights[own] = by_column[1:] @ (root @ w[:-1])
         machine = Machine(weights, 1.0, 0.0)
         scores = np.concatenate([machine.values(part) for part in np.array_split(good, -(-len(good) // 4096))])
         worst = np.argsort(-scores)[:1000]
