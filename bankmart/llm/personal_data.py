@@ -114,10 +114,10 @@ def _telling_words(found: DataFrame, docs: DataFrame) -> DataFrame:
     )
     together = shared.groupBy("rank", "value", "word").agg(F.count(F.lit(1)).alias("contexts"), F.sum("copies").alias("together"))
     candidates = checkpointed(together.where(F.col("contexts") >= LEAST_CONTEXTS).join(support.select("rank", "value", "word"), ["rank", "value", "word"]))
-    if not candidates.limit(1).count():
-        return candidates.select("rank", "value", "word", F.lit(False).alias("removed"))
+    # rarer words cannot be candidates
     counts = docs.select(F.explode(words(F.col("text"))).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    total = counts.agg(F.sum("n")).first()[0]
+    counts = checkpointed(counts.where(F.col("n") >= LEAST_CONTEXTS))
+    total = docs.agg(F.sum(F.regexp_count("text", F.lit(f"{NOT_SPACE}+")))).first()[0] or 1
     entities = windows.groupBy("rank", "value").agg(F.sum("copies").alias("entity_n"))
     measured = candidates.join(counts, "word").join(entities, ["rank", "value"])
     information = F.log2(F.lit(total) / F.col("entity_n"))
@@ -153,10 +153,12 @@ def find_personal_data(docs: DataFrame, spans_column: str = "spans") -> DataFram
         return F.when(F.length(column) > 0, F.transform(matches(F.col("text"), alone), lambda s: ranked(s, F.lit(KINDS.index(kind))))).otherwise(none)
 
     parts += [telling_spans("general", "generalised"), telling_spans("remove", "removed")]
-    spans = more.select(F.col("doc_id").alias("_found_id"), F.xxhash64("text").alias("_found_text"), F.array_sort(F.concat(*parts)).alias("_found"))
+    spans = more.select(F.col("doc_id").alias("_found_id"), F.xxhash64("text").alias("_found_digest"), F.array_sort(F.concat(*parts)).alias("_found"))
     docs = docs.drop(spans_column)
-    same = F.col("doc_id").eqNullSafe(F.col("_found_id")) & (F.xxhash64("text") == F.col("_found_text"))
-    return docs.join(spans, same, "left").select(*docs.columns, F.coalesce("_found", none).alias(spans_column))
+    same = F.col("doc_id").eqNullSafe(F.col("_found_id")) & (F.col("_own_digest") == F.col("_found_digest"))
+    # the digest lets a caller that needs no text join without it
+    joined = docs.withColumn("_own_digest", F.xxhash64("text")).join(spans, same, "left")
+    return joined.select(*docs.columns, F.coalesce("_found", none).alias(spans_column))
 
 
 def mask_personal_data(docs: DataFrame) -> DataFrame:
