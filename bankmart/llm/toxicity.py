@@ -221,7 +221,7 @@ def train(docs: DataFrame, labels: DataFrame, documents: int = SAMPLE_DOCUMENTS)
     """
     known = labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull())
     chosen = known.select("doc_id", (F.col("toxic") == 1).alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(documents)
-    sample = docs.select("doc_id", "text").join(chosen, "doc_id")
+    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     seen = sample.select("text", "toxic").mapInArrow(_contexts, "string binary, before long, toxic boolean").distinct()
     strings = checkpointed(seen.groupBy("string").agg(F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("clean")))
     types, toxic, clean = strings.agg(F.count(F.lit(1)), F.sum("toxic"), F.sum("clean")).first()
