@@ -43,12 +43,15 @@ _STAND_INS = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "
 
 
 def _classes() -> np.ndarray:
-    """64 classes of bytes: letters without case, and the others spread over the rest; 0 fills up rows."""
+    """64 classes of bytes: letters without case, and the others spread over the rest.
+
+    0 takes part in no subsequence: it fills up rows, and stands for the white space in a spelled-out word.
+    """
     out = 27 + np.arange(256) % 37
     out[97:123] = out[65:91] = np.arange(1, 27)
     for sign, letter in _STAND_INS.items():
         out[ord(sign)] = ord(letter) - 96
-    out[0] = 0
+    out[[0, 32, *range(9, 14)]] = 0
     return out
 
 
