@@ -13,10 +13,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bankmart.sources.store import checkpointed
+
 
 def _range_split(df: DataFrame, order: Sequence[Column]) -> DataFrame:
-    parts = max(1, df.sparkSession.sparkContext.defaultParallelism)
-    return df.repartitionByRange(parts, *order).withColumn("_pid", F.spark_partition_id())
+    """The rows in range partitions with their partition's number, materialized.
+
+    Spark samples range bounds anew for every exchange; the numbers inside the
+    partitions and the offsets between them must come from the same split.
+    """
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return checkpointed(df.repartitionByRange(parts, *order).withColumn("_pid", F.spark_partition_id()))
 
 
 def prefix_sum(df: DataFrame, order: Sequence[Column], value: str, out: str, inclusive: bool = True) -> DataFrame:

@@ -69,28 +69,27 @@ def sessionize(df: DataFrame, key: str, ts: str, gap_seconds: int, bucket: Colum
     )
 
 
-def trailing_window(
-    df: DataFrame, key: str, ts: str, width_seconds: int, aggregates: dict[str, Column], out_filter: Column | None = None
-) -> DataFrame:
-    """For each row, aggregates over the same key's rows with ``ts`` in
+def trailing_window(df: DataFrame, key: str, ts: str, width_seconds: int, sums: dict[str, Column]) -> DataFrame:
+    """For each row, sums over the same key's rows with ``ts`` in
     ``(row.ts - width, row.ts]`` (ties at the same instant included).
 
-    Each row is also copied into the following width-sized bucket as context, so
-    every (key, bucket) partition holds at most two buckets of rows whatever the
-    size of the key.  ``aggregates`` maps output names to aggregate expressions
-    usable over a window frame.
+    ``sums`` maps output names to the values to add up, which must not be NULL.  Each
+    row adds its values at its time and takes them back a width later, so that one
+    running sum gives every window and the work grows in step with the rows.  Each row
+    is also copied into the following width-sized bucket as context, so a (key, bucket)
+    partition holds at most two buckets of rows whatever the size of the key.
     """
     micros = width_seconds * 1_000_000
-    t = epoch_micros(F.col(ts))
-    base = df.withColumn("_t", t).withColumn("_bucket", F.floor(F.col("_t") / F.lit(micros)))
+    base = df.withColumns({"_t": epoch_micros(F.col(ts)), **{f"_add_{name}": value for name, value in sums.items()}})
+    base = base.withColumn("_bucket", F.floor(F.col("_t") / F.lit(micros)))
     own = base.withColumn("_own", F.lit(True))
-    ctx = base.withColumn("_bucket", F.col("_bucket") + 1).withColumn("_own", F.lit(False))
-    both = own.unionByName(ctx)
-    frame = Window.partitionBy(key, "_bucket").orderBy("_t").rangeBetween(-(micros - 1), 0)
-    for name, agg in aggregates.items():
-        both = both.withColumn(name, agg.over(frame))
-    result = both.where("_own").drop("_t", "_bucket", "_own")
-    return result.where(out_filter) if out_filter is not None else result
+    ends = {"_t": F.col("_t") + micros, "_own": F.lit(False), **{f"_add_{name}": -F.col(f"_add_{name}") for name in sums}}
+    before = base.withColumn("_bucket", F.col("_bucket") + 1).withColumn("_own", F.lit(False))
+    # what a bucket's own rows take back comes after its end
+    events = own.unionByName(before).unionByName(before.withColumns(ends))
+    frame = Window.partitionBy(key, "_bucket").orderBy("_t").rangeBetween(Window.unboundedPreceding, 0)
+    events = events.withColumns({name: F.sum(f"_add_{name}").over(frame) for name in sums})
+    return events.where("_own").drop("_t", "_bucket", "_own", *[f"_add_{name}" for name in sums])
 
 
 def previous_value(df: DataFrame, key: str, order: Sequence[str], value: str, bucket: Column, out: str) -> DataFrame:

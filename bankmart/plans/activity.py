@@ -183,12 +183,15 @@ def failure_rate_by_channel(feed: DataFrame, service_channels: DataFrame) -> Dat
     """Share of failed transactions per quarter and channel (all statuses counted)."""
     d = F.col("transaction_date")
     txn = E.current_transactions(feed, ["channel_id", "status", "transaction_date"]).where(d.isNotNull() & F.col("channel_id").isNotNull())
+    counts = ["txn_count", "failed_count", "pending_count"]
     per = txn.groupBy(F.year(d).alias("year"), F.quarter(d).alias("quarter"), "channel_id").agg(
         F.count(F.lit(1)).alias("txn_count"),
         F.count(F.when(F.col("status") == E.FAILED, 1)).alias("failed_count"),
         F.count(F.when(F.col("status") == E.PENDING, 1)).alias("pending_count"),
     )
+    # several channels may share a name
     j = per.join(E.channels(service_channels).select("channel_id", "channel_name"), "channel_id")
+    j = j.groupBy("year", "quarter", "channel_name").agg(*[F.sum(c).alias(c) for c in counts])
     return j.select(
         "year", "quarter", "channel_name", "txn_count", "failed_count", "pending_count",
         percent(F.col("failed_count"), F.col("txn_count")).alias("failed_pct"),

@@ -3,7 +3,7 @@ WITH cur AS (
   SELECT * FROM txn_feed QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY landed_at DESC) = 1
 ), ch AS (SELECT DISTINCT * FROM service_channels WHERE channel_id IS NOT NULL)
 SELECT CAST(year(t.transaction_date) AS INTEGER) AS year, CAST(quarter(t.transaction_date) AS INTEGER) AS quarter,
-       c.channel_name, c.is_digital, count(*) AS txn_count, CAST(sum(t.amount) AS DECIMAL(38,2)) AS total_value
+       c.channel_name, bool_or(c.is_digital) AS is_digital, count(*) AS txn_count, CAST(sum(t.amount) AS DECIMAL(38,2)) AS total_value
 FROM cur t JOIN ch c ON t.channel_id = c.channel_id
 WHERE t.status = 'SUCCESS' AND t.transaction_date IS NOT NULL
-GROUP BY 1, 2, 3, 4
+GROUP BY 1, 2, 3

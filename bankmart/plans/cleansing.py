@@ -126,7 +126,7 @@ def normalized_email(col):
 
 def normalized_phone(col):
     digits = F.regexp_replace(col, "[^0-9]", "")
-    local = F.when(digits.startswith("62"), F.concat(F.lit("0"), F.substring(digits, 3, 1 << 20))).otherwise(digits)
+    local = F.when(digits.startswith("62"), F.concat(F.lit("0"), digits.substr(F.lit(3), F.length(digits)))).otherwise(digits)
     return F.when(F.length(local) >= 8, local)
 
 

@@ -30,7 +30,9 @@ def fraud_rate_by_channel(feed: DataFrame, flags: DataFrame, service_channels: D
         F.count(F.when(F.col("is_fraud"), 1)).alias("fraud_count"),
         F.sum(F.when(F.col("is_fraud"), F.col("amount"))).alias("fraud_value"),
     )
+    # several channels may share a name
     j = per.join(E.channels(service_channels).select("channel_id", "channel_name"), "channel_id")
+    j = j.groupBy("year", "channel_name").agg(*[F.sum(c).alias(c) for c in ("txn_count", "fraud_count", "fraud_value")])
     return j.select(
         "year", "channel_name", "txn_count", "fraud_count",
         F.coalesce(as_money(F.col("fraud_value")), zero_money()).alias("fraud_value"),
@@ -98,9 +100,8 @@ def rolling_24h_velocity(feed: DataFrame, max_count: int = 15, max_value: Decima
         "customer_id",
         "transaction_at",
         24 * 3600,
-        {"window_count": F.count(F.lit(1)), "window_value": F.sum("amount")},
+        {"window_count": F.lit(1), "window_value": F.coalesce(F.col("amount"), F.lit(0))},
     )
-    out = out.withColumn("window_value", F.coalesce(F.col("window_value"), F.lit(0)))
     out = out.where((F.col("window_count") > max_count) | (F.col("window_value") > F.lit(limit)))
     return out.select("customer_id", "transaction_id", "transaction_at", "window_count", as_money(F.col("window_value")).alias("window_value"))
 

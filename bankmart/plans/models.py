@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.feature import SQLTransformer, StringIndexer, TargetEncoder, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,9 +30,16 @@ def holdout_fold(id_col: Column, folds: int = 5, fold: int = 0) -> Column:
 def _pipeline(categorical: list[str], numeric: list[str], label: str) -> Pipeline:
     # one indexer for all categorical columns: a single pass over the features
     indexer = StringIndexer(inputCols=categorical, outputCols=[f"{c}_ix" for c in categorical], handleInvalid="keep")
-    assembler = VectorAssembler(inputCols=[f"{c}_ix" for c in categorical] + numeric, outputCol="features", handleInvalid="keep")
+    # a number for each category, the smoothed share of positives in it, so that any number of categories fits the trees
+    encoder = TargetEncoder(
+        inputCols=[f"{c}_ix" for c in categorical], outputCols=[f"{c}_rate" for c in categorical],
+        labelCol=label, targetType="binary", smoothing=20.0, handleInvalid="keep",
+    )
+    # the encoder marks its output as categories; a computed column is a plain number to the trees
+    plain = SQLTransformer(statement=f"SELECT *, {', '.join(f'{c}_rate + 0D AS {c}_share' for c in categorical)} FROM __THIS__")
+    assembler = VectorAssembler(inputCols=[f"{c}_share" for c in categorical] + numeric, outputCol="features", handleInvalid="keep")
     gbt = GBTClassifier(labelCol=label, featuresCol="features", maxIter=15, stepSize=0.2, maxDepth=4, seed=7, maxBins=64)
-    return Pipeline(stages=[indexer, assembler, gbt])
+    return Pipeline(stages=[indexer, encoder, plain, assembler, gbt])
 
 
 def train_and_score(

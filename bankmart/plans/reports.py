@@ -65,8 +65,12 @@ def _quarterly_by_channel(feed: DataFrame, service_channels: DataFrame) -> DataF
 
 
 def channel_usage(feed: DataFrame, service_channels: DataFrame) -> DataFrame:
-    """Successful count and value per year, quarter and channel; busiest first in a quarter."""
-    j = _quarterly_by_channel(feed, service_channels)
+    """Successful count and value per year, quarter and channel name; busiest first in a quarter.
+
+    Channels of one name count together, as digital if one of them is.
+    """
+    j = _quarterly_by_channel(feed, service_channels).groupBy("year", "quarter", "channel_name")
+    j = j.agg(F.bool_or("is_digital").alias("is_digital"), F.sum("txn_count").alias("txn_count"), F.sum("total_value").alias("total_value"))
     return j.select("year", "quarter", "channel_name", "is_digital", "txn_count", as_money(F.col("total_value")).alias("total_value")).orderBy(
         "year", "quarter", F.col("txn_count").desc(), "channel_name"
     )

@@ -60,8 +60,8 @@ def build_calendar(spark: SparkSession, start: date, end: date, holidays: DataFr
 
 def load_dim_date(target: DataFrame | None, calendar: DataFrame) -> DataFrame:
     """Add days that are new; a day already present never changes."""
-    out = insert_missing(target, calendar, ["full_date"])
-    return out
+    check_unique_keys(calendar, ["full_date"], "date")
+    return insert_missing(target, calendar, ["full_date"])
 
 
 def _dim(target, rows, key, key_col, at):

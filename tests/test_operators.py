@@ -81,7 +81,7 @@ def test_sessionize_matches_brute_force(spark):
 def test_trailing_window_matches_brute_force(spark):
     rows = events(seed=9)
     df = spark.createDataFrame(rows, "id long, key long, ts timestamp_ntz, v decimal(15,2)")
-    got = trailing_window(df, "key", "ts", 24 * 3600, {"n": F.count(F.lit(1)), "s": F.sum("v")})
+    got = trailing_window(df, "key", "ts", 24 * 3600, {"n": F.lit(1), "s": F.col("v")})
     got = {r.id: (r.n, r.s) for r in got.collect()}
     want = {}
     for i, k, t, _ in rows:
