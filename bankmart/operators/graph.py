@@ -31,7 +31,7 @@ def _small_star(e: DataFrame) -> DataFrame:
     return _normalize(j.select(F.col("u"), F.col("m").alias("v")).unionByName(j.select(F.col("v").alias("u"), F.col("m").alias("v"))))
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """``node, component`` for every node with an edge; component is the smallest node id.
 
     Node ids may be of any orderable type.  Uses ``DataFrame.checkpoint`` and so
@@ -39,15 +39,13 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
     """
     e = _normalize(edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).where(F.col("u").isNotNull() & F.col("v").isNotNull()))
     e = checkpointed(e)
-    for _ in range(max_rounds):
+    while True:
         nxt = checkpointed(_small_star(_large_star(e)))
         # both edge sets are distinct, so equal sizes and one inclusion mean equality
         same = nxt.count() == e.count() and nxt.exceptAll(e).limit(1).count() == 0
         e = nxt
         if same:
             break
-    else:
-        raise RuntimeError("connected components did not converge")
     labels = e.select(F.col("v").alias("node"), F.col("u").alias("component")).unionByName(
         e.select(F.col("u").alias("node"), F.col("u").alias("component"))
     )

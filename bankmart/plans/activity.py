@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from bankmart.sources.store import checkpointed
 from bankmart.functions.calendar import iso_weekday, year_month_text
-from bankmart.functions.money import as_money, exact_ratio, percent, zero_money
+from bankmart.functions.money import as_money, exact_mean, exact_ratio, percent, zero_money
 from bankmart.operators.ordering import rank_global
 from bankmart.operators.sequence import running_total
 from bankmart.plans import entities as E
@@ -214,6 +214,71 @@ def cohort_activity_retention(holders: DataFrame, feed: DataFrame) -> DataFrame:
     )
 
 
+def channel_migration_cohorts(holders: DataFrame, feed: DataFrame, service_channels: DataFrame) -> DataFrame:
+    """Customers per registration month and month from which they stayed mostly digital.
+
+    A month is mostly digital if more than half of the customer's transactions in it
+    are.  The migration month is the first one after the last month that is not.
+    """
+    cust = E.customers(holders).select("customer_id", F.substring("registration_date", 1, 7).alias("cohort_month")).where(
+        F.col("cohort_month").isNotNull()
+    )
+    txn = E.successful(feed, ["customer_id", "channel_id"], dated=True).where(F.col("customer_id").isNotNull())
+    txn = txn.join(E.channels(service_channels).select("channel_id", "is_digital"), "channel_id")
+    month = year_month_text(F.col("transaction_date")).alias("month")
+    mostly_digital = 2 * F.count(F.when(F.col("is_digital"), 1)) > F.count(F.lit(1))
+    months = txn.groupBy("customer_id", month).agg(mostly_digital.alias("digital"))
+    last_other = F.max(F.when(~F.col("digital"), F.col("month"))).over(Window.partitionBy("customer_id"))
+    months = months.withColumn("_last_other", last_other)
+    after = F.col("_last_other").isNull() | (F.col("month") > F.col("_last_other"))
+    moved = months.groupBy("customer_id").agg(
+        F.min(F.when(after, F.col("month"))).alias("migration_month"), F.min("month").alias("_first_month")
+    )
+    switched = F.col("_first_month") < F.col("migration_month")
+    out = cust.join(moved, "customer_id", "left").groupBy("cohort_month", "migration_month").agg(
+        F.count(F.lit(1)).alias("customer_count"), F.count(F.when(switched, 1)).alias("switched_count")
+    )
+    cohort = Window.partitionBy("cohort_month")
+    return out.withColumn("cohort_size", F.sum("customer_count").over(cohort))
+
+
+def product_daily_balances(
+    feed: DataFrame, deposit_accounts: DataFrame, start: date = date(2023, 1, 1), end: date = date(2025, 12, 31)
+) -> DataFrame:
+    """Mean daily balance per month, account type, product and currency.
+
+    A closing balance holds from its day until the account's next transaction day, the
+    account's closing or ``end``.  Each such span is cut at month ends and weighted by its
+    days, so the work grows with transactions and months, not with calendar days.
+    """
+    txn = E.successful(feed, ["account_id", "transaction_at", "balance_after"])
+    txn = txn.where(F.col("transaction_at").isNotNull() & F.col("balance_after").isNotNull() & F.col("account_id").isNotNull())
+    day = F.to_date("transaction_at").alias("day")
+    last = F.max_by("balance_after", F.struct("transaction_at", "transaction_id")).alias("balance")
+    days = txn.groupBy("account_id", day).agg(last)
+    following = F.lead("day").over(Window.partitionBy("account_id").orderBy("day"))
+    spans = days.withColumn("_next", following)
+    spans = spans.join(E.accounts(deposit_accounts).select("account_id", "account_type", "product_name", "currency", "close_date"), "account_id")
+    spans = spans.withColumns({
+        "_from": F.greatest("day", F.lit(start)),
+        "_to": F.least(F.date_sub("_next", 1), "close_date", F.lit(end)),
+    }).where(F.col("_from") <= F.col("_to"))
+    month = F.explode(F.sequence(F.trunc("_from", "month"), F.trunc("_to", "month"), F.expr("interval 1 month")))
+    spans = spans.withColumn("_month", month)
+    held = F.datediff(F.least("_to", F.last_day("_month")), F.greatest("_from", "_month")) + 1
+    group = ["_month", "account_type", "product_name", "currency"]
+    per_account = spans.withColumn("_days", held).groupBy("account_id", *group).agg(
+        F.sum("_days").alias("_days"), F.sum(F.col("balance") * F.col("_days").cast("decimal(5,0)")).alias("_sum")
+    )
+    out = per_account.groupBy(*group).agg(
+        F.count(F.lit(1)).alias("account_count"), F.sum("_days").alias("account_days"), F.sum("_sum").alias("_sum")
+    )
+    return out.select(
+        F.year("_month").alias("year"), F.month("_month").alias("month"), "account_type", "product_name", "currency",
+        "account_count", "account_days", exact_mean(F.col("_sum"), F.col("account_days")).alias("avg_daily_balance"),
+    )
+
+
 def customer_monthly_snapshot(feed: DataFrame) -> DataFrame:
     """Per customer and month: activity, accounts and channels used (a feature table)."""
     d = F.col("transaction_date")
@@ -429,6 +494,18 @@ def cohort_activity_retention_job(spark, source_dir):
     return cohort_activity_retention(s.account_holders, s.txn_feed)
 
 
+def channel_migration_cohorts_job(spark, source_dir):
+    """Run ``channel_migration_cohorts`` on the source tables under ``source_dir``."""
+    s = Sources(spark, source_dir)
+    return channel_migration_cohorts(s.account_holders, s.txn_feed, s.service_channels)
+
+
+def product_daily_balances_job(spark, source_dir):
+    """Run ``product_daily_balances`` on the source tables under ``source_dir``."""
+    s = Sources(spark, source_dir)
+    return product_daily_balances(s.txn_feed, s.deposit_accounts)
+
+
 def customer_monthly_snapshot_job(spark, source_dir):
     """Run ``customer_monthly_snapshot`` on the source tables under ``source_dir``."""
     return customer_monthly_snapshot(Sources(spark, source_dir).txn_feed)

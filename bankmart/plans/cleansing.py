@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from bankmart.functions.bands import age_group, balance_segment, credit_score_segment, int_flag, salary_segment, text_flag
 from bankmart.functions.coerce import strict_date
 from bankmart.functions.money import exact_mean, percent
+from bankmart.operators.graph import connected_components
 from bankmart.operators.versions import first_by_columns
 from bankmart.plans import entities as E
 from bankmart.sources.catalog import Sources
-from bankmart.sources.store import TableStore, source_tag, workspace
+from bankmart.sources.store import TableStore, checkpointed, source_tag, workspace
 
 AS_OF = date(2026, 1, 1)
 
@@ -149,6 +150,32 @@ def duplicate_customer_candidates(holders: DataFrame) -> DataFrame:
     return g.select("customer_id_a", "customer_id_b", match.alias("match_on"))
 
 
+def shared_contact_clusters(holders: DataFrame) -> DataFrame:
+    """Every customer with its cluster of customers connected through shared emails or phones.
+
+    Each customer is linked to the smallest id with the same contact, one link per
+    contact, so a number that many customers share gives no pairs among them.
+    """
+    cust = checkpointed(E.customers(holders).select(
+        "customer_id", normalized_email(F.col("email")).alias("email"), normalized_phone(F.col("phone")).alias("phone")
+    ))
+    kinds = [cust.select("customer_id", F.lit(k).alias("kind"), F.col(k).alias("contact")) for k in ("email", "phone")]
+    contacts = kinds[0].unionByName(kinds[1]).where(F.col("contact").isNotNull())
+    shared = contacts.groupBy("kind", "contact").agg(F.min("customer_id").alias("first"), F.max("customer_id").alias("last"))
+    links = contacts.join(shared.where(F.col("first") < F.col("last")), ["kind", "contact"])
+    found = connected_components(links.select("customer_id", "first"), "customer_id", "first")
+    size = found.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    out = cust.join(found.join(size, "component"), F.col("customer_id") == F.col("node"), "left")
+    return out.select(
+        "customer_id", F.coalesce("component", "customer_id").alias("cluster_id"), F.coalesce("size", F.lit(1).cast("long")).alias("cluster_size")
+    )
+
+
+def shared_contact_clusters_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run ``shared_contact_clusters`` on the source tables under ``source_dir``."""
+    return shared_contact_clusters(Sources(spark, source_dir).account_holders)
+
+
 def product_mix_summary(deposit_accounts: DataFrame) -> DataFrame:
     """Accounts per type, product, status and currency with their mean interest rate."""
     acc = E.accounts(deposit_accounts)

@@ -28,8 +28,12 @@ PENDING = "PENDING"
 def current_transactions(feed: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per transaction_id: the version with the latest landed_at.
 
-    Pass ``columns`` to carry only what the caller needs through the shuffle.
+    Pass ``columns`` to carry only what the caller needs through the shuffle.  Rows
+    without a ``landed_at`` column are current already (the loaded fact, or the result
+    of an earlier call) and are only narrowed to ``columns``.
     """
+    if "landed_at" not in feed.columns:
+        return feed if columns is None else feed.select(*dict.fromkeys(["transaction_id", *columns]))
     return latest_per_key(feed, "transaction_id", "landed_at", columns)
 
 

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bankmart.sources.store import checkpointed
+from bankmart.functions.calendar import epoch_micros
 from bankmart.functions.money import as_money, exact_mean, percent, zero_money
 from bankmart.operators.sequence import trailing_window
 from bankmart.plans import entities as E
@@ -21,6 +22,54 @@ def fraud_label_attach(feed: DataFrame, flags: DataFrame) -> DataFrame:
     return E.attach_fraud_labels(txn, flags).select("transaction_id", "is_fraud", "fraud_type", "max_fraud_score")
 
 
+def fraud_case_context(feed: DataFrame, flags: DataFrame) -> DataFrame:
+    """Each confirmed fraud with what its account had successfully done before it.
+
+    Whole earlier days come from one row per account and day; only days that hold a
+    case are sorted by time, so a very busy account is spread over its days.
+    """
+    txn = E.current_transactions(feed, ["account_id", "channel_id", "transaction_at", "amount", "status"])
+    txn = E.attach_fraud_labels(txn, flags).drop("max_fraud_score").withColumn("_day", F.to_date("transaction_at"))
+    past = E.is_success() & F.col("transaction_at").isNotNull() & F.col("account_id").isNotNull()
+    txn = checkpointed(txn.withColumn("_past", F.coalesce(past, F.lit(False))).where(F.col("_past") | F.col("is_fraud")))
+    counted = lambda c: F.when(F.col("_past"), c)
+    facts = {
+        "count": F.count(counted(F.lit(1))),
+        "frauds": F.count(counted(F.when(F.col("is_fraud"), 1))),
+        "last": F.max(counted(F.col("transaction_at"))),
+        "most": F.max(counted(F.col("amount"))),
+        "sum": F.sum(counted(F.col("amount"))),
+        "amounts": F.count(counted(F.col("amount"))),
+    }
+    add = {"last": F.max, "most": F.max}
+    days = txn.groupBy("account_id", "_day").agg(*[agg.alias(f"_{name}") for name, agg in facts.items()])
+    earlier_days = Window.partitionBy("account_id").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    before = days.select("account_id", "_day", *[add.get(n, F.sum)(f"_{n}").over(earlier_days).alias(f"_before_{n}") for n in facts])
+    case_days = txn.where("is_fraud").select("account_id", "_day").distinct()
+    earlier = Window.partitionBy("account_id", "_day").orderBy("_at").rangeBetween(Window.unboundedPreceding, -1)
+    same_day = txn.where(F.col("_day").isNotNull()).join(case_days, ["account_id", "_day"], "left_semi")
+    same_day = same_day.withColumn("_at", epoch_micros(F.col("transaction_at")))
+    same_day = same_day.select("transaction_id", "is_fraud", *[agg.over(earlier).alias(f"_same_{n}") for n, agg in facts.items()])
+    first_use = txn.where("_past").groupBy("account_id", "channel_id").agg(F.min("transaction_at").alias("_first_use"))
+    cases = txn.where("is_fraud").join(before, ["account_id", "_day"], "left")
+    cases = cases.join(same_day.where("is_fraud").drop("is_fraud"), "transaction_id", "left").join(first_use, ["account_id", "channel_id"], "left")
+    total = lambda n: F.coalesce(F.col(f"_before_{n}"), F.lit(0)) + F.coalesce(F.col(f"_same_{n}"), F.lit(0))
+    latest = lambda n: F.greatest(f"_before_{n}", f"_same_{n}")
+    return cases.select(
+        "transaction_id", "account_id", "transaction_at", "amount", "fraud_type",
+        total("count").alias("prior_count"), total("frauds").alias("prior_fraud_count"),
+        latest("last").alias("previous_at"), latest("most").alias("prior_max_amount"),
+        exact_mean(total("sum"), total("amounts")).alias("prior_avg_amount"),
+        F.coalesce(F.col("_first_use") < F.col("transaction_at"), F.lit(False)).alias("known_channel"),
+    )
+
+
+def fraud_case_context_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run ``fraud_case_context`` on the source tables under ``source_dir``."""
+    s = Sources(spark, source_dir)
+    return fraud_case_context(s.txn_feed, s.fraud_flags)
+
+
 def fraud_rate_by_channel(feed: DataFrame, flags: DataFrame, service_channels: DataFrame) -> DataFrame:
     """Confirmed fraud rate of successful transactions per year and channel."""
     txn = E.successful(feed, ["channel_id", "amount"], dated=True).where(F.col("channel_id").isNotNull())

@@ -131,6 +131,39 @@ def velocity_alerts(
     )
 
 
+CUBE_ATTRIBUTES = ["year", "region", "segment", "channel_name"]
+
+
+def management_cube(feed: DataFrame, holders: DataFrame, branch_offices: DataFrame, service_channels: DataFrame) -> DataFrame:
+    """Successful transactions by year, region, segment and channel name, with every subtotal.
+
+    ``grouped_by`` names the attributes a row is grouped by, so that a missing value
+    and a subtotal stay apart.  Transactions are first added up per customer, branch,
+    channel and year: the sixteen groupings then work on those totals.
+    """
+    txn = E.successful(feed, ["transaction_date", "branch_id", "customer_id", "channel_id", "amount"])
+    per = _per_key(txn, [F.year("transaction_date").alias("year"), "branch_id", "channel_id", "customer_id"])
+    named = (
+        per.join(E.branches(branch_offices).select("branch_id", "region"), "branch_id", "left")
+        .join(E.channels(service_channels).select("channel_id", "channel_name"), "channel_id", "left")
+        .join(E.customers(holders).select("customer_id", "segment"), "customer_id", "left")
+    )
+    out = named.cube(*CUBE_ATTRIBUTES).agg(
+        *[F.grouping(c).alias(f"_all_{c}") for c in CUBE_ATTRIBUTES],
+        F.sum("txn_count").alias("txn_count"),
+        F.countDistinct("customer_id").alias("customer_count"),
+        as_money(F.sum("total_value")).alias("total_value"),
+    )
+    grouped_by = F.concat_ws(",", *[F.when(F.col(f"_all_{c}") == 0, F.lit(c)) for c in CUBE_ATTRIBUTES])
+    return out.select(grouped_by.alias("grouped_by"), *CUBE_ATTRIBUTES, "txn_count", "customer_count", "total_value")
+
+
+def management_cube_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run ``management_cube`` on the source tables under ``source_dir``."""
+    s = Sources(spark, source_dir)
+    return management_cube(s.txn_feed, s.account_holders, s.branch_offices, s.service_channels)
+
+
 def top_customers_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run ``top_customers`` on the source tables under ``source_dir``."""
     s = Sources(spark, source_dir)
