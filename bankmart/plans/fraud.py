@@ -108,7 +108,7 @@ def fraud_rule_backtest(feed: DataFrame, holders: DataFrame, flags: DataFrame) -
     The current versions are computed once and checkpointed; both rules and the
     fraud list start from them instead of deduplicating the feed three times.
     """
-    feed = checkpointed(E.current_transactions(feed, ["customer_id", "transaction_date", "amount", "status", "landed_at"]))
+    feed = checkpointed(E.current_transactions(feed, ["customer_id", "transaction_date", "amount", "status"]).drop("landed_at"))
     fraud = E.current_transactions(feed, ["customer_id", "transaction_date"]).join(
         E.fraud_labels(flags).where(F.col("is_fraud")).select("transaction_id"), "transaction_id"
     )
@@ -197,8 +197,8 @@ def customer_risk_profile(feed: DataFrame, holders: DataFrame, flags: DataFrame)
     customer's transactions, and confirmed fraud labels.  The current versions are
     computed once and checkpointed, and every signal starts from them.
     """
-    cols = ["customer_id", "account_id", "status", "amount", "transaction_date", "transaction_at", "landed_at"]
-    current = checkpointed(E.current_transactions(feed, cols))
+    cols = ["customer_id", "account_id", "status", "amount", "transaction_date", "transaction_at"]
+    current = checkpointed(E.current_transactions(feed, cols).drop("landed_at"))
     cust = E.customers(holders).select("customer_id", "full_name")
     failed = current.where((F.col("status") == E.FAILED) & F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("failed_count")

@@ -1,4 +1,4 @@
-"""Fraud and churn classifiers with Spark ML pipelines.
+"""Fraud and churn classifiers and the branch demand forecast with Spark ML.
 
 Features are built with DataFrame expressions, training and scoring run as
 distributed Spark ML jobs, and the fitted pipeline is saved next to the other
@@ -8,11 +8,14 @@ held-out folds by a stable rule on the id, so reruns score the same rows.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import SQLTransformer, StringIndexer, TargetEncoder, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bankmart.functions.calendar import iso_weekday
@@ -106,6 +109,59 @@ def churn_classifier(churn_records: DataFrame, model_path: str | None = None) ->
     return train_and_score(data, "customer_id", "label", ["geography", "gender"], numeric, holdout_fold(F.col("customer_id")), model_path, "churn_probability")
 
 
+def branch_days(feed: DataFrame, branch_offices: DataFrame, start: date, end: date) -> DataFrame:
+    """Successful transactions of every branch on every day from ``start`` to ``end``, 0 where there are none."""
+    day = F.explode(F.sequence(F.lit(start), F.lit(end))).alias("full_date")
+    counts = E.successful(feed, ["branch_id"], dated=True).groupBy("branch_id", F.col("transaction_date").alias("full_date")).agg(
+        F.count(F.lit(1)).alias("actual_count")
+    )
+    grid = E.branches(branch_offices).select("branch_id", day)
+    return grid.join(counts, ["branch_id", "full_date"], "left").fillna(0, ["actual_count"])
+
+
+def branch_demand_forecast(
+    feed: DataFrame, branch_offices: DataFrame, holidays: DataFrame, model_path: str,
+    start: date = date(2023, 1, 1), quarter: date = date(2025, 10, 1), end: date = date(2025, 12, 31),
+) -> DataFrame:
+    """Forecast the daily transactions of each branch from ``quarter`` (its first day) to ``end``.
+
+    A day is described by the branch's mean daily count in the quarter and in the year
+    before its own quarter, the latter also by weekday and for holidays.  The model learns
+    from the earlier quarters that have a full year before them, each described the same
+    way, so nothing after the last training day reaches a forecast.
+    """
+    days = checkpointed(branch_days(feed, branch_offices, start, end))
+    own = F.trunc("full_date", "quarter")
+    totals = days.groupBy("branch_id", own.alias("_quarter")).agg(F.sum("actual_count").alias("n"), F.count(F.lit(1)).alias("days"))
+    past = Window.partitionBy("branch_id").orderBy("_quarter")
+    year = past.rowsBetween(-4, -1)
+    levels = totals.select(
+        "branch_id", "_quarter",
+        (F.lag("n").over(past) / F.lag("days").over(past)).alias("quarter_level"),
+        (F.sum("n").over(year) / F.sum("days").over(year)).alias("year_level"),
+        F.count("n").over(year).alias("_quarters"),
+    ).where("_quarters = 4").drop("_quarters")
+    off = holidays.select(F.col("holiday_date").alias("full_date"), F.lit(1.0).alias("_holiday")).distinct()
+    rows = days.withColumn("_quarter", own).join(levels, ["branch_id", "_quarter"]).join(off, "full_date", "left")
+    level = F.col("year_level")
+    described = {f"weekday_{k}": F.when(iso_weekday(F.col("full_date")) == k, level).otherwise(0.0) for k in range(2, 8)}
+    described["holiday"] = F.when(F.col("_holiday").isNotNull(), level).otherwise(0.0)
+    names = ["quarter_level", "year_level", *described]
+    rows = VectorAssembler(inputCols=names, outputCol="features").transform(rows.withColumns(described))
+    rows = rows.withColumn("label", F.col("actual_count").cast("double"))
+    fitted = LinearRegression(fitIntercept=False, regParam=0.001).fit(rows.where(F.col("full_date") < F.lit(quarter)))
+    fitted.write().save(model_path)
+    out = LinearRegressionModel.load(model_path).transform(rows.where(F.col("full_date") >= F.lit(quarter)))
+    return out.select("branch_id", "full_date", "actual_count", F.greatest("prediction", F.lit(0.0)).alias("forecast_count"))
+
+
+def branch_demand_forecast_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run ``branch_demand_forecast`` on the source tables under ``source_dir``."""
+    s = Sources(spark, source_dir)
+    path = f"{workspace(spark, 'models')}/branch_demand/v={new_version_id()}"
+    return branch_demand_forecast(s.txn_feed, s.branch_offices, s.public_holidays, path)
+
+
 def fraud_classifier_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run ``fraud_classifier`` on the source tables under ``source_dir``."""
     s = Sources(spark, source_dir)

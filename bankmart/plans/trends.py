@@ -98,8 +98,8 @@ def report_totals_reconciliation(feed: DataFrame, holders: DataFrame, service_ch
 
     from bankmart.plans import reports
 
-    cols = ["customer_id", "channel_id", "transaction_date", "amount", "status", "landed_at"]
-    current = checkpointed(E.current_transactions(feed, cols))
+    cols = ["customer_id", "channel_id", "transaction_date", "amount", "status"]
+    current = checkpointed(E.current_transactions(feed, cols).drop("landed_at"))
     ok = current.where(E.is_success())
 
     def total(df: DataFrame, name: str, count_col: str = "txn_count", value_col: str = "total_value", rows: bool = False) -> DataFrame:

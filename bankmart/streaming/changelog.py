@@ -16,7 +16,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bankmart.sources.store import _jvm_fs, exists, read_text, write_text
+from bankmart.sources.store import exists, list_names, read_text, write_text
 
 
 class ChangeLog:
@@ -39,29 +39,31 @@ class ChangeLog:
         write_text(self.spark, self._marker(batch_id), path)
         return True
 
-    def _committed(self) -> list[tuple[int, str]]:
-        fs, folder = _jvm_fs(self.spark, f"{self.root}/_commits")
-        if not fs.exists(folder):
-            return []
-        names = sorted(s.getPath().getName() for s in fs.listStatus(folder))
-        return [(int(n), read_text(self.spark, f"{self.root}/_commits/{n}")) for n in names if n.isdigit()]
+    def _committed(self, after: int) -> dict[int, str]:
+        """Folders of the batches committed after batch ``after``."""
+        numbers = sorted(int(n) for n in list_names(self.spark, f"{self.root}/_commits") if n.isdigit())
+        return {n: read_text(self.spark, self._marker(n)) for n in numbers if n > after}
 
     def _snapshot(self) -> dict:
         text = read_text(self.spark, f"{self.root}/_snapshot.json")
         return json.loads(text) if text else {"upto": -1, "path": None}
 
-    def paths(self) -> list[str]:
-        """Committed batch folders not yet folded into the snapshot."""
-        upto = self._snapshot()["upto"]
-        return [p for b, p in self._committed() if b > upto]
+    def _state(self) -> tuple[int, list[str]]:
+        """The last batch to be read and the folders that hold everything up to it.
+
+        The snapshot is looked up once and the batches are listed once, so neither a
+        commit nor a compaction in between can double or hide a batch.
+        """
+        snap = self._snapshot()
+        batches = self._committed(snap["upto"])
+        return max(batches, default=snap["upto"]), [p for p in (snap["path"], *batches.values()) if p]
+
+    def _load(self, paths: list[str], schema) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
 
     def read(self, schema) -> DataFrame:
         """The snapshot (if any) plus every committed batch after it."""
-        snap = self._snapshot()["path"]
-        paths = ([snap] if snap else []) + self.paths()
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+        return self._load(self._state()[1], schema)
 
     def compact(self, schema, reduce: Callable[[DataFrame], DataFrame]) -> None:
         """Fold the snapshot and the committed batches into a new snapshot.
@@ -70,10 +72,9 @@ class ChangeLog:
         or a sum per group), so reading after compaction gives the same answer while
         touching one snapshot instead of every batch.  Old folders are left in place.
         """
-        committed = self._committed()
-        if not committed:
+        upto, paths = self._state()
+        if not paths:
             return
-        upto = committed[-1][0]
         path = f"{self.root}/snapshots/{upto:020d}/{uuid.uuid4().hex}"
-        reduce(self.read(schema)).write.mode("errorifexists").parquet(path)
+        reduce(self._load(paths, schema)).write.mode("errorifexists").parquet(path)
         write_text(self.spark, f"{self.root}/_snapshot.json", json.dumps({"upto": upto, "path": path}))

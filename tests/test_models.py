@@ -33,3 +33,25 @@ def test_churn_classifier_ranks_held_out_leavers(spark):
     labels = clean.select("customer_id", F.col("exited").cast("double").alias("y"))
     positives, score = auc(scored, labels, "churn_probability", "customer_id")
     assert positives >= 50 and score >= 0.72
+
+
+def test_branch_forecast_beats_repeating_the_last_week(spark):
+    import os
+    from datetime import date, timedelta
+
+    from bankmart.plans.models import branch_days, branch_demand_forecast_job
+    from bankmart.sources.catalog import Sources
+
+    from conftest import data_root
+
+    source = os.path.join(data_root(), "sf0.1")
+    rows = branch_demand_forecast_job(spark, source).collect()
+    s = Sources(spark, source)
+    week = branch_days(s.txn_feed, s.branch_offices, date(2025, 9, 24), date(2025, 9, 30)).collect()
+    last = {(r["branch_id"], r["full_date"].weekday()): r["actual_count"] for r in week}
+    assert len(rows) == 92 * len({b for b, _ in last})
+    assert min(r["full_date"] for r in rows) - timedelta(days=1) == date(2025, 9, 30)
+    assert all(r["forecast_count"] >= 0 for r in rows)
+    error = sum((r["forecast_count"] - r["actual_count"]) ** 2 for r in rows)
+    repeated = sum((last[r["branch_id"], r["full_date"].weekday()] - r["actual_count"]) ** 2 for r in rows)
+    assert error <= 0.75 * repeated

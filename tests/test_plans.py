@@ -60,3 +60,12 @@ def test_bucketed_feed_needs_no_shuffle_for_current_versions(spark, tiny_dir):
     assert "Exchange" not in p
     flat = plan(E.current_transactions(feed, ["status"]))
     assert "Exchange hashpartitioning(transaction_id" in flat
+
+
+def test_raw_feed_reports_read_only_their_columns(spark, sf_dir):
+    from bankmart.plans import feed
+
+    scan = re.search(r"FileScan parquet \[([^\]]*)\][^\n]*txn_raw_feed", plan(feed.device_sharing_alerts_job(spark, sf_dir)))
+    read = {c.split("#")[0] for c in scan.group(1).split(",") if not c.startswith("_")}
+    assert {"TransactionID", "AccountID", "DeviceID", "TransactionDate"} <= read
+    assert not read & {"Location", "AccountBalance", "CustomerOccupation", "IPAddress"}
