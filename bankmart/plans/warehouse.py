@@ -9,6 +9,7 @@ half-loaded schema, and rerunning on the same input gives the same keys.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 
@@ -121,8 +122,11 @@ def current_for_fact(feed: DataFrame) -> DataFrame:
     return checkpointed(E.current_transactions(feed, FACT_SOURCE_COLUMNS))
 
 
-def fact_rows(current: DataFrame, flags: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
-    """Current transactions (one row per id) with labels attached and natural ids resolved to surrogate keys."""
+def fact_rows(current: DataFrame, flags: DataFrame, dims: dict[str, DataFrame], extra: Sequence[str] = ()) -> DataFrame:
+    """Current transactions (one row per id) with labels attached and natural ids resolved to surrogate keys.
+
+    ``extra`` names further columns of ``current`` to keep.
+    """
     txn = E.attach_fraud_labels(current, flags)
     for dim, nat, key in (
         ("dim_accounts", "account_id", "account_key"),
@@ -134,7 +138,7 @@ def fact_rows(current: DataFrame, flags: DataFrame, dims: dict[str, DataFrame])
     return txn.select(
         "transaction_id", "account_key", "customer_key", "branch_key", "channel_key",
         date_key(F.col("transaction_date")).alias("date_key"),
-        "amount", "balance_after", "transaction_type", "status", "is_fraud", "fraud_type",
+        "amount", "balance_after", "transaction_type", "status", "is_fraud", "fraud_type", *extra,
     )
 
 
@@ -180,23 +184,34 @@ class StarSources:
         return cls(*(s.table(n) for n in ("txn_feed", "account_holders", "deposit_accounts", "branch_offices", "service_channels", "fraud_flags", "public_holidays")))
 
 
-def load_star(spark: SparkSession, src: StarSources, store: TableStore, at: datetime | None = None) -> dict[str, DataFrame]:
+def load_dimensions(
+    spark: SparkSession, src: StarSources, previous: dict[str, DataFrame | None], at: datetime | None = None,
+    start: date = CALENDAR_START, end: date = CALENDAR_END,
+) -> dict[str, DataFrame]:
+    """The calendar from ``start`` to ``end`` and the four other dimensions on top of their ``previous`` rows."""
+    return {
+        "dim_date": load_dim_date(previous.get("dim_date"), build_calendar(spark, start, end, src.public_holidays)),
+        "dim_customers": load_dim_customers(previous.get("dim_customers"), src.account_holders, at),
+        "dim_accounts": load_dim_accounts(previous.get("dim_accounts"), src.deposit_accounts, at),
+        "dim_branches": load_dim_branches(previous.get("dim_branches"), src.branch_offices, at),
+        "dim_channels": load_dim_channels(previous.get("dim_channels"), src.service_channels, at),
+    }
+
+
+def load_star(
+    spark: SparkSession, src: StarSources, store: TableStore, at: datetime | None = None, start: date = CALENDAR_START, end: date = CALENDAR_END
+) -> dict[str, DataFrame]:
     """Load the six star tables on top of the current ones in ``store`` and switch them at once.
 
+    ``start`` and ``end`` bound the calendar; a transaction dated outside it stops the load.
+
     Dimensions are computed and checked first, written to staging folders and read
     back, so the fact resolves keys against exactly what was written.  Nothing
     becomes visible until the final pointer switch.
     """
     at = at or datetime.now()
     prev = {t: store.read(t) for t in STAR_TABLES}
-    calendar = build_calendar(spark, CALENDAR_START, CALENDAR_END, src.public_holidays)
-    dims = {
-        "dim_date": load_dim_date(prev["dim_date"], calendar),
-        "dim_customers": load_dim_customers(prev["dim_customers"], src.account_holders, at),
-        "dim_accounts": load_dim_accounts(prev["dim_accounts"], src.deposit_accounts, at),
-        "dim_branches": load_dim_branches(prev["dim_branches"], src.branch_offices, at),
-        "dim_channels": load_dim_channels(prev["dim_channels"], src.service_channels, at),
-    }
+    dims = load_dimensions(spark, src, prev, at, start, end)
     check_unique_keys(dims["dim_date"], ["full_date"], "dim_date")
     # every check runs before the first folder is written
     current = current_for_fact(src.txn_feed)

@@ -132,8 +132,8 @@ class TableStore:
             paths[name] = path
         return paths
 
-    def publish(self, paths: dict[str, str]) -> None:
-        """Make the staged folders current in one pointer switch."""
+    def publish(self, paths: dict[str, str | None]) -> None:
+        """Make the staged folders current in one pointer switch; None takes a table away."""
         while True:
             n, current = self._latest()
             current = {**current, **paths}
@@ -154,6 +154,10 @@ class TableStore:
     def location(self, name: str) -> str | None:
         return self._pointer().get(name)
 
+    def locations(self, prefix: str) -> dict[str, str]:
+        """The current folders of all tables whose name starts with ``prefix``."""
+        return {name: path for name, path in self._pointer().items() if path and name.startswith(prefix)}
+
     def read(self, name: str) -> DataFrame | None:
         path = self.location(name)
         return self.spark.read.parquet(path) if path else None
