@@ -9,30 +9,15 @@ from pyspark.sql import functions as F
 
 from bankmart.functions.money import as_money
 from bankmart.plans import reports, trends
-from bankmart.plans.warehouse import StarSources, load_star, star_store
+from bankmart.plans.warehouse import StarSources, fact_with_dimensions, load_star, star_store
 from bankmart.sources.csv import export_csv
 from bankmart.sources.store import checkpointed, workspace
 
 
-def star_transactions(star: dict[str, DataFrame]) -> DataFrame:
-    """The fact with the natural ids and dates its keys stand for: current transactions as the reports take them."""
-    txn = star["fact_transactions"]
-    for dim, key, value in (
-        ("dim_date", "date_key", F.col("full_date").alias("transaction_date")),
-        ("dim_customers", "customer_key", "customer_id"),
-        ("dim_accounts", "account_key", "account_id"),
-        ("dim_branches", "branch_key", "branch_id"),
-        ("dim_channels", "channel_key", "channel_id"),
-    ):
-        txn = txn.join(star[dim].select(key, value), key, "left")
-    return txn.select(
-        "transaction_id", "transaction_date", "customer_id", "account_id", "branch_id", "channel_id", "amount", "balance_after", "status"
-    )
-
-
 def standard_reports(star: dict[str, DataFrame]) -> dict[str, tuple[DataFrame, list[str], str, str]]:
     """Each standard report with its key columns, its count and its measure."""
-    txn = checkpointed(star_transactions(star))
+    ids = ["transaction_id", "customer_id", "account_id", "branch_id", "channel_id", "amount", "balance_after", "status"]
+    txn = checkpointed(fact_with_dimensions(star).select(*ids, F.col("full_date").alias("transaction_date")))
     cust, acc, branches, channels = (star[f"dim_{d}"] for d in ("customers", "accounts", "branches", "channels"))
     usual = ("txn_count", "total_value")
     return {

@@ -10,16 +10,19 @@ half-loaded schema, and rerunning on the same input gives the same keys.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from bankmart.functions.calendar import date_key, day_name, iso_week, iso_weekday, month_name
 from bankmart.operators.upsert import LoadCheckError, check_unique_keys, insert_missing, upsert
+from bankmart.operators.versions import conform
 from bankmart.plans import entities as E
-from bankmart.sources.catalog import Sources
+from bankmart.sources.catalog import SCHEMAS, Sources
+from bankmart.sources.csv import check_csv_types, read_csv_strict
 from bankmart.sources.store import TableStore, checkpointed, source_tag, workspace
 
 CALENDAR_START = date(2023, 1, 1)
@@ -170,27 +173,48 @@ def load_fact(
 
 @dataclass
 class StarSources:
+    """The delivered tables, narrowed to their declared columns and types.
+
+    The calendar comes ready-made in ``calendar`` or is built with ``public_holidays``.
+    """
+
     txn_feed: DataFrame
     account_holders: DataFrame
     deposit_accounts: DataFrame
     branch_offices: DataFrame
     service_channels: DataFrame
     fraud_flags: DataFrame
-    public_holidays: DataFrame
+    public_holidays: DataFrame | None = None
+    calendar: DataFrame | None = None
 
     @classmethod
     def read(cls, spark: SparkSession, source_dir: str) -> "StarSources":
         s = Sources(spark, source_dir)
-        return cls(*(s.table(n) for n in ("txn_feed", "account_holders", "deposit_accounts", "branch_offices", "service_channels", "fraud_flags", "public_holidays")))
+        names = [f.name for f in fields(cls) if f.name != "calendar"]
+        return cls(**{n: conform(s.table(n), StructType.fromDDL(SCHEMAS[n])) for n in names})
+
+    @classmethod
+    def read_csv(cls, spark: SparkSession, folder: str) -> "StarSources":
+        """The tables from ``<folder>/<table>.csv`` and the calendar from ``calendar_dimension.csv``.
+
+        A missing file, a wrong header or a value that does not fit its type raises here, before a load can write.
+        """
+        files = {f.name: f.name for f in fields(cls) if f.name not in ("public_holidays", "calendar")} | {"calendar": "calendar_dimension"}
+        schemas = {name: StructType.fromDDL(SCHEMAS[file]) for name, file in files.items()}
+        tables = {name: read_csv_strict(spark, f"{folder}/{file}.csv", schemas[name]) for name, file in files.items()}
+        for name, file in files.items():
+            check_csv_types(spark, f"{folder}/{file}.csv", schemas[name])
+        return cls(**tables)
 
 
 def load_dimensions(
     spark: SparkSession, src: StarSources, previous: dict[str, DataFrame | None], at: datetime | None = None,
     start: date = CALENDAR_START, end: date = CALENDAR_END,
 ) -> dict[str, DataFrame]:
-    """The calendar from ``start`` to ``end`` and the four other dimensions on top of their ``previous`` rows."""
+    """The calendar (from ``start`` to ``end`` if it has to be built) and the four other dimensions on top of their ``previous`` rows."""
+    calendar = src.calendar if src.calendar is not None else build_calendar(spark, start, end, src.public_holidays)
     return {
-        "dim_date": load_dim_date(previous.get("dim_date"), build_calendar(spark, start, end, src.public_holidays)),
+        "dim_date": load_dim_date(previous.get("dim_date"), calendar),
         "dim_customers": load_dim_customers(previous.get("dim_customers"), src.account_holders, at),
         "dim_accounts": load_dim_accounts(previous.get("dim_accounts"), src.deposit_accounts, at),
         "dim_branches": load_dim_branches(previous.get("dim_branches"), src.branch_offices, at),
@@ -224,6 +248,25 @@ def load_star(
     return {t: store.read(t) for t in STAR_TABLES}
 
 
+# Each dimension's key in the fact and the columns that describe a transaction.
+FACT_DIMENSIONS = {
+    "dim_date": ("date_key", ["full_date"]),
+    "dim_customers": ("customer_key", ["customer_id", "full_name", "segment", "city"]),
+    "dim_accounts": ("account_key", ["account_id", "account_type", "product_name"]),
+    "dim_branches": ("branch_key", ["branch_id", "branch_name", "region"]),
+    "dim_channels": ("channel_key", ["channel_id", "channel_name", "is_digital"]),
+}
+
+
+def fact_with_dimensions(star: dict[str, DataFrame]) -> DataFrame:
+    """Every row of the fact with the values of the dimension rows its keys point to (NULL where a key is NULL)."""
+    txn = star["fact_transactions"]
+    for dim, (key, columns) in FACT_DIMENSIONS.items():
+        txn = txn.join(star[dim].select(key, *columns), key, "left")
+    described = [c for _, columns in FACT_DIMENSIONS.values() for c in columns]
+    return txn.select("transaction_id", *described, "transaction_type", "status", "amount", "balance_after", "is_fraud", "fraud_type")
+
+
 def star_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per star table with its row count."""
     parts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(t).alias("table_name"), "row_count") for t, df in tables.items()]
