@@ -1,51 +1,34 @@
 """Streaming jobs over the landing area of the transaction feed.
 
+Every job handles a micro-batch with plain DataFrame operations in
+``foreachBatch`` and keeps what it must remember in change logs:
+
 * ``refresh_fact``: each micro-batch's latest versions go to a change log; the
   fact is the latest version per id over all committed batches, so late rows
   and corrections win by ``landed_at`` whatever batch they arrive in.
-* ``transaction_changes``: a map state keyed by transaction_id remembers the
-  current version and emits a retraction of the old version and the new one
-  whenever a later version lands.  Any additive total (per day, per
-  customer-day) is then the signed sum of the changes, so a correction can
-  lower a day that was already reported.
-* ``clean_feed_stream``: a map state remembers the TransactionIDs already
-  seen, so the first row ever seen per id is kept across batches and restarts.
+* ``stream_daily_totals`` and ``stream_customer_days``: a log of versions knows
+  what counted before.  A batch joins it for its own ids and adds signed
+  changes, so a correction can lower a day that was already reported.
+* ``clean_feed_stream``: an id that the clean log already holds is ignored, so
+  the first row ever seen per id is kept across batches and restarts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from decimal import Decimal
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
-from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from bankmart.functions.calendar import date_key, epoch_micros
-from bankmart.functions.money import as_money, unscaled
+from bankmart.functions.calendar import date_key
+from bankmart.functions.money import as_money
 from bankmart.operators.versions import latest_per_key
 from bankmart.plans import entities as E
 from bankmart.plans import feed as feed_plan
-from bankmart.sources.store import create_text, read_text
+from bankmart.sources.store import checkpointed
 from bankmart.streaming.changelog import ChangeLog
 
-def state_buckets(spark: SparkSession, checkpoint: str) -> int:
-    """The number of hash buckets grouping ids for a stateful stream.
-
-    Chosen on the first run as four times the shuffle partitions (at least 64), so
-    the stateful stage can use every core, and recorded beside the checkpoint:
-    state is keyed by bucket, so a restart must keep the same number.
-    """
-    record = f"{checkpoint.rstrip('/')}.buckets"
-    text = read_text(spark, record)
-    if not text:
-        chosen = max(64, 4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
-        create_text(spark, record, str(chosen))
-        text = read_text(spark, record)
-    return int(text.strip())
-
 
 def landing_stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
     """New Parquet files under ``path`` as a stream, oldest first."""
@@ -110,116 +93,63 @@ def compact_fact(spark: SparkSession, log_root: str) -> None:
     ChangeLog(spark, log_root).compact(FACT_LOG_SCHEMA, _latest_fact)
 
 
-# change feed of transaction versions ---------------------------------------------
-#
-# Rows are grouped by a hash bucket of transaction_id, so one Python call handles
-# every id of a bucket in a micro-batch, while the current version of each id lives
-# in a RocksDB-backed map state keyed by the id.  A batch therefore reads and
-# writes state only for the ids it carries, however large the history grows.
-
-CHANGE_SCHEMA = "transaction_id bigint, sign int, customer_id bigint, day int, ok boolean, cents bigint"
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-_ID_KEY = StructType([StructField("transaction_id", LongType())])
-_VERSION = StructType(
-    [
-        StructField("landed", LongType()),
-        StructField("customer_id", LongType()),
-        StructField("day", IntegerType()),
-        StructField("ok", BooleanType()),
-        StructField("cents", LongType()),
-    ]
-)
+# totals of successful transactions -----------------------------------------------
 
+VERSION_SCHEMA = "transaction_id bigint, landed_at timestamp_ntz, customer_id bigint, full_date date, ok boolean, amount decimal(15,2)"
+DAILY_DELTA_SCHEMA = "full_date date, d_count bigint, d_valued bigint, d_value decimal(38,2)"
+CUSTOMER_DAY_DELTA_SCHEMA = "full_date date, customer_id bigint, d_count bigint, d_valued bigint, d_value decimal(38,2)"
 
-def version_changes_processor() -> StatefulProcessor:
-    """A processor that emits (-1, old) and (+1, new) whenever an id gets a later version.
 
-    Built inside a function so that it ships to the Python workers by value.
-    """
+def _latest_versions(rows: DataFrame) -> DataFrame:
+    return latest_per_key(rows, "transaction_id", "landed_at")
 
-    def value(v, kind):
-        if v is None or (not isinstance(v, (bool, str)) and pd.isna(v)):
-            return None
-        return kind(v)
-
-    class VersionChanges(StatefulProcessor):
-        def init(self, handle: StatefulProcessorHandle) -> None:
-            self.current = handle.getMapState("current", _ID_KEY, _VERSION)
-
-        def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-            batch = pd.concat(list(rows), ignore_index=True)
-            batch = batch.sort_values(["transaction_id", "landed"], kind="stable").drop_duplicates("transaction_id", keep="last")
-            out = []
-            cols = ["transaction_id", "landed", "customer_id", "day", "ok", "cents"]
-            for tid, landed, customer, day, ok, cents in batch[cols].itertuples(index=False, name=None):
-                new = (int(landed), value(customer, int), value(day, int), value(ok, bool), value(cents, int))
-                old = self.current.getValue((int(tid),))
-                if old is not None and new[0] <= old[0]:
-                    continue
-                if old is not None:
-                    out.append((int(tid), -1, *old[1:]))
-                out.append((int(tid), 1, *new[1:]))
-                self.current.updateValue((int(tid),), new)
-            if out:
-                frame = pd.DataFrame.from_records(out, columns=["transaction_id", "sign", "customer_id", "day", "ok", "cents"])
-                yield frame.astype({"customer_id": "Int64", "day": "Int32", "ok": "boolean", "cents": "Int64"})
-
-        def close(self) -> None:
-            pass
-
-    return VersionChanges()
-
-
-def use_rocksdb_state(spark: SparkSession) -> None:
-    """Map state needs the RocksDB state store; choose it unless the session names another."""
-    if not spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) or "HDFSBacked" in spark.conf.get(
-        "spark.sql.streaming.stateStore.providerClass"
-    ):
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
-
-
-def transaction_changes(landing: DataFrame, buckets: int) -> DataFrame:
-    """Retraction/insertion pairs whenever a transaction gets a later version (stateful).
-
-    ``buckets`` fixes how ids are grouped into Python calls; it is part of the
-    checkpointed state (see ``state_buckets``).
-    """
-    use_rocksdb_state(landing.sparkSession)
-    rows = landing.select(
-        "transaction_id",
-        epoch_micros(F.col("landed_at")).alias("landed"),
-        "customer_id",
-        F.datediff(F.col("transaction_date"), F.lit("1970-01-01").cast("date")).alias("day"),
-        E.is_success().alias("ok"),
-        unscaled(F.col("amount")).cast("long").alias("cents"),
-        F.pmod(F.xxhash64("transaction_id"), F.lit(buckets)).alias("state_bucket"),
-    )
-    return rows.groupBy("state_bucket").transformWithStateInPandas(version_changes_processor(), CHANGE_SCHEMA, "append", "None")
 
-
-DAILY_DELTA_SCHEMA = "full_date date, d_count bigint, d_valued bigint, d_value decimal(38,2)"
-CUSTOMER_DAY_DELTA_SCHEMA = "full_date date, customer_id bigint, d_count bigint, d_valued bigint, d_value decimal(38,2)"
+def _sorted_versions(rows: DataFrame) -> DataFrame:
+    """The latest versions in order of their ids, so that a batch reads only the row groups near its own ids."""
+    return _latest_versions(rows).repartitionByRange("transaction_id").sortWithinPartitions("transaction_id")
 
 
-def _signed_success(changes: DataFrame, keys: list[str]) -> DataFrame:
-    ok = changes.where(F.col("ok") & F.col("day").isNotNull())
-    s = F.col("sign")
-    day = F.date_add(F.lit("1970-01-01").cast("date"), F.col("day"))
-    return ok.groupBy(day.alias("full_date"), *keys).agg(
-        F.sum(s).cast("long").alias("d_count"),
-        F.sum(F.when(F.col("cents").isNotNull(), s)).cast("long").alias("d_valued"),
-        as_money(F.sum(F.col("cents") * s).cast("decimal(38,0)") * F.lit(Decimal("0.01"))).alias("d_value"),
+def _signed_changes(known: DataFrame, landed: DataFrame, keys: list[str]) -> DataFrame:
+    """What ``landed`` versions change in the totals per day and ``keys``, given the ``known`` ones of the same ids."""
+    before = _latest_versions(known)
+    after = _latest_versions(before.unionByName(landed))
+    signed = after.withColumn("sign", F.lit(1)).unionByName(before.withColumn("sign", F.lit(-1)))
+    counted = signed.where(F.col("ok") & F.col("full_date").isNotNull())
+    for key in keys:
+        counted = counted.where(F.col(key).isNotNull())
+    return counted.groupBy("full_date", *keys).agg(
+        F.sum("sign").cast("long").alias("d_count"),
+        F.sum(F.when(F.col("amount").isNotNull(), F.col("sign")).otherwise(0)).cast("long").alias("d_valued"),
+        as_money(F.coalesce(F.sum(F.col("amount") * F.col("sign")), F.lit(0))).alias("d_value"),
     )
 
 
-def stream_daily_totals(spark: SparkSession, landing: DataFrame, log_root: str, checkpoint: str) -> None:
-    """Keep signed daily deltas of successful transactions up to date from the landing stream."""
-    log = ChangeLog(spark, log_root)
+def _stream_changes(spark: SparkSession, landing: DataFrame, log_root: str, checkpoint: str, keys: list[str]) -> None:
+    """Log the signed changes of every micro-batch, and then the versions that it brought.
+
+    A batch that is replayed after a crash between the two writes finds its changes
+    logged and only adds the versions.
+    """
+    changes, versions = ChangeLog(spark, log_root), ChangeLog(spark, f"{log_root}/versions")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        log.append(batch_id, _signed_success(batch, []))
+        if versions.committed(batch_id):
+            return
+        rows = batch.withColumns({"full_date": F.col("transaction_date"), "ok": E.is_success()})
+        columns = [f.name for f in StructType.fromDDL(VERSION_SCHEMA)]
+        landed = checkpointed(_latest_versions(rows.select(*columns)))
+        low, high = landed.agg(F.min("transaction_id"), F.max("transaction_id")).first()
+        near = versions.read(VERSION_SCHEMA).where(F.col("transaction_id").between(low, high))
+        known = near.join(landed.select("transaction_id"), "transaction_id", "left_semi")
+        changes.append(batch_id, _signed_changes(known, landed, keys))
+        versions.append(batch_id, landed)
+
+    _run(landing.writeStream.foreachBatch(apply), checkpoint)
 
-    _run(transaction_changes(landing, state_buckets(spark, checkpoint)).writeStream.foreachBatch(apply), checkpoint)
+
+def stream_daily_totals(spark: SparkSession, landing: DataFrame, log_root: str, checkpoint: str) -> None:
+    """Keep signed daily changes of successful transactions up to date from the landing stream."""
+    _stream_changes(spark, landing, log_root, checkpoint, [])
 
 
 def _sum_deltas(keys: list[str]):
@@ -231,12 +161,19 @@ def _sum_deltas(keys: list[str]):
     return reduce
 
 
+def _compact(spark: SparkSession, log_root: str, schema: str, keys: list[str]) -> None:
+    ChangeLog(spark, log_root).compact(schema, _sum_deltas(keys))
+    ChangeLog(spark, f"{log_root}/versions").compact(VERSION_SCHEMA, _sorted_versions)
+
+
 def compact_daily_totals(spark: SparkSession, log_root: str) -> None:
-    ChangeLog(spark, log_root).compact(DAILY_DELTA_SCHEMA, _sum_deltas(["full_date"]))
+    """Fold the logged changes and versions into snapshots."""
+    _compact(spark, log_root, DAILY_DELTA_SCHEMA, ["full_date"])
 
 
 def compact_customer_days(spark: SparkSession, log_root: str) -> None:
-    ChangeLog(spark, log_root).compact(CUSTOMER_DAY_DELTA_SCHEMA, _sum_deltas(["full_date", "customer_id"]))
+    """Fold the logged changes and versions into snapshots."""
+    _compact(spark, log_root, CUSTOMER_DAY_DELTA_SCHEMA, ["full_date", "customer_id"])
 
 
 def read_daily_totals(spark: SparkSession, log_root: str) -> DataFrame:
@@ -248,13 +185,8 @@ def read_daily_totals(spark: SparkSession, log_root: str) -> DataFrame:
 
 
 def stream_customer_days(spark: SparkSession, landing: DataFrame, log_root: str, checkpoint: str) -> None:
-    """Keep signed customer-day deltas of successful transactions up to date."""
-    log = ChangeLog(spark, log_root)
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        log.append(batch_id, _signed_success(batch.where(F.col("customer_id").isNotNull()), ["customer_id"]))
-
-    _run(transaction_changes(landing, state_buckets(spark, checkpoint)).writeStream.foreachBatch(apply), checkpoint)
+    """Keep signed customer-day changes of successful transactions up to date."""
+    _stream_changes(spark, landing, log_root, checkpoint, ["customer_id"])
 
 
 def read_velocity_alerts(
@@ -272,66 +204,27 @@ def read_velocity_alerts(
 
 # feed cleaning ---------------------------------------------------------------
 
-RAW_COLUMNS = list(feed_plan.FEED_RENAMES)
-_RAW_SCHEMA = ", ".join(f"{c} string" for c in RAW_COLUMNS) + ", pos_file string, pos_row bigint"
-
-
-_SEEN_KEY = StructType([StructField("TransactionID", StringType())])
-_SEEN = StructType([StructField("seen", BooleanType())])
-
-
-def first_seen_processor() -> StatefulProcessor:
-    """A processor that passes on the earliest row of each TransactionID not seen in an
-    earlier batch (built inside a function so that it ships to the workers by value)."""
-
-    class FirstSeen(StatefulProcessor):
-        def init(self, handle: StatefulProcessorHandle) -> None:
-            self.seen = handle.getMapState("seen", _SEEN_KEY, _SEEN)
-
-        def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-            batch = pd.concat(list(rows), ignore_index=True).drop(columns=["state_bucket"], errors="ignore")
-            batch = batch.sort_values(["pos_file", "pos_row"], kind="stable").drop_duplicates("TransactionID", keep="first")
-            fresh = []
-            for i, tid in enumerate(batch["TransactionID"].tolist()):
-                if not self.seen.containsKey((tid,)):
-                    self.seen.updateValue((tid,), (True,))
-                    fresh.append(i)
-            if fresh:
-                yield batch.iloc[fresh]
-
-        def close(self) -> None:
-            pass
-
-    return FirstSeen()
+CLEAN_SCHEMA = (
+    "transaction_id string, account_id string, transaction_amount decimal(18,2), transaction_date timestamp_ntz, "
+    "transaction_type string, location string, device_id string, ip_address string, merchant_id string, channel string, "
+    "customer_age smallint, customer_occupation string, transaction_duration int, login_attempts smallint, "
+    "account_balance decimal(18,2), previous_transaction_date timestamp_ntz"
+)
 
 
 def clean_feed_stream(spark: SparkSession, raw_landing: DataFrame, log_root: str, checkpoint: str) -> None:
     """Append the cleaned first row of every new TransactionID to the clean log."""
-    use_rocksdb_state(spark)
-    buckets = state_buckets(spark, checkpoint)
     log = ChangeLog(spark, log_root)
     positioned = raw_landing.select(
-        *RAW_COLUMNS,
-        F.col("_metadata.file_path").alias("pos_file"),
-        F.col("_metadata.row_index").alias("pos_row"),
-        F.pmod(F.xxhash64("TransactionID"), F.lit(buckets)).alias("state_bucket"),
-    )
-    # column names reaching a stateful processor must not start with an underscore
-    firsts = positioned.where(F.col("TransactionID").isNotNull()).groupBy("state_bucket").transformWithStateInPandas(
-        first_seen_processor(), _RAW_SCHEMA, "append", "None"
+        *feed_plan.FEED_RENAMES, F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")
     )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        log.append(batch_id, feed_plan.coerce_feed(batch).drop("pos_file", "pos_row"))
+        log.append(batch_id, feed_plan.clean_feed(batch).join(read_clean_feed(spark, log_root).select("transaction_id"), "transaction_id", "left_anti"))
 
-    _run(firsts.writeStream.foreachBatch(apply), checkpoint)
+    _run(positioned.writeStream.foreachBatch(apply), checkpoint)
 
 
 def read_clean_feed(spark: SparkSession, log_root: str) -> DataFrame:
-    schema = (
-        "transaction_id string, account_id string, transaction_amount decimal(18,2), transaction_date timestamp_ntz, "
-        "transaction_type string, location string, device_id string, ip_address string, merchant_id string, channel string, "
-        "customer_age smallint, customer_occupation string, transaction_duration int, login_attempts smallint, "
-        "account_balance decimal(18,2), previous_transaction_date timestamp_ntz"
-    )
-    return ChangeLog(spark, log_root).read(schema)
+    """The clean rows of all committed batches."""
+    return ChangeLog(spark, log_root).read(CLEAN_SCHEMA)
