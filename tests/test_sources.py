@@ -40,6 +40,14 @@ def test_named_load_keeps_phone_text_and_reads_tokens_as_null(spark):
     assert dict(df.dtypes)["customer_id"] == "bigint"
 
 
+def test_named_load_infers_types_that_lose_nothing(spark):
+    text = "n,price,rate,day,moment,flag,empty\n1,2.5,1e-3,2024-01-02,2024-01-02 03:04:05,true,NA\n2,10.123456789012,2,2024-02-03,2024-02-03 00:00:00,false,\n"
+    df = read_csv_named(spark, write_text(text))
+    assert [t for _, t in df.dtypes] == ["bigint", "decimal(14,12)", "double", "date", "timestamp_ntz", "boolean", "string"]
+    row = df.where("n = 2").first()
+    assert str(row.price) == "10.123456789012" and df.where("n = 1").first().moment.second == 5
+
+
 def test_raw_csv_round_trip_keeps_text_and_order(spark):
     src = spark.createDataFrame([(" 1,234.00 ", "a"), ("", "b"), (None, "c")], "amount string, tag string")
     folder = os.path.join(tempfile.mkdtemp(prefix="csv-"), "out")
