@@ -194,7 +194,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     that repeat an id count as one document with linked texts.
 
     Two documents of similarity 0.8 miss each other in all bands with a
-    probability of 3e-6.  Needs ``spark.checkpoint.dir``.
+    probability of 3e-6.  They are also missed if each bucket that they share has a
+    central member unlike both, which takes many documents with much text in common.
+    Needs ``spark.checkpoint.dir``.
     """
     docs = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull())
     id_type = docs.schema["doc_id"].dataType.simpleString()
