@@ -9,9 +9,11 @@ are then confirmed on the full shingle sets:
 2. In each band bucket, members pair up with the bucket's most central member
    (the one that shares the most buckets), never with each other.
 3. Candidates fall into groups.  A group is compared exactly inside one task;
-   a large group is split into blocks that share its central member, and the
-   documents that its main part has not absorbed are then compared with every
-   block.
+   a large group is split into blocks that share its central member.
+4. Documents that the main part of a split group has not absorbed are compared
+   with the other blocks in which a document shares one of their rarest shingles.
+   Two similar sets always do, while a passage that many documents have in
+   common is not among the rarest.
 """
 
 from __future__ import annotations
@@ -33,6 +35,8 @@ BANDS, ROWS = 32, 5
 BLOCK_DOCUMENTS = 1000
 #: Candidates whose signatures agree less than this are five standard errors below a similarity of 0.8.
 LEAST_AGREEMENT = 0.6
+#: Shingles are ranked by how often any shingle with the same first bits occurs.
+RANK_BITS = 20
 
 _SEEDS = np.random.default_rng(7).integers(1, 1 << 63, BANDS * ROWS // 2, dtype=np.uint64) | np.uint64(1)
 
@@ -116,12 +120,11 @@ def _sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBa
             at += len(sizes)
 
 
-def spanning_links(sets: list[np.ndarray], percent: int, ask: np.ndarray | None = None) -> list[tuple[int, int]]:
+def spanning_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links that connect exactly the sets reachable from each other by a similarity of ``percent`` or more.
 
     One set after another is compared with all others, but sets that already
-    belong to the largest connected part need not be asked.  ``ask`` limits the
-    question to some of the sets.
+    belong to the largest connected part need not be asked.
     """
     n = len(sets)
     size = np.fromiter(map(len, sets), np.int64, n)
@@ -129,9 +132,10 @@ def spanning_links(sets: list[np.ndarray], percent: int, ask: np.ndarray | None
     _, token = np.unique(np.concatenate(sets), return_inverse=True)
     marked = np.zeros(int(token.max()) + 1, bool)
     part, links = np.arange(n), []
-    waiting = np.ones(n, bool) if ask is None else ask.copy()
-    x = int(waiting.argmax())
-    while waiting[x]:
+    waiting = np.ones(n, bool)
+    asked = waiting
+    while asked.any():
+        x = int(asked.argmax())
         waiting[x] = False
         own = token[begin[x] : begin[x] + size[x]]
         marked[own] = True
@@ -141,9 +145,7 @@ def spanning_links(sets: list[np.ndarray], percent: int, ask: np.ndarray | None
             if part[y] != part[x]:
                 links.append((x, int(y)))
                 part[part == part[y]] = part[x]
-        x = int((waiting if ask is not None else waiting & (part != np.bincount(part).argmax())).argmax())
-        if ask is None and part[x] == np.bincount(part).argmax():
-            break
+        asked = waiting & (part != np.bincount(part).argmax())
     return links
 
 
@@ -153,8 +155,7 @@ def _links(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Recor
     def found(rows: pa.Table) -> pa.RecordBatch:
         ids = rows.column("doc_id").combine_chunks()
         sets = [np.frombuffer(x, np.uint64) for x in rows.column("shingles").to_pylist()]
-        asked = rows.column("ask").to_numpy()
-        links = spanning_links(sets, percent, asked if asked.any() else None) if len(sets) > 1 else []
+        links = spanning_links(sets, percent) if len(sets) > 1 else []
         src, dst = (pa.array([x[k] for x in links], pa.int64()) for k in (0, 1))
         return pa.RecordBatch.from_arrays([ids.take(src), ids.take(dst)], ["src", "dst"])
 
@@ -176,14 +177,148 @@ def _links(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Recor
 
 
 def _confirmed(docs: DataFrame, blocks: DataFrame, words: int, percent: int) -> DataFrame:
-    """Exact links ``src, dst`` inside the blocks ``doc_id, group, block, rank, ask``."""
+    """Exact links ``src, dst`` inside the blocks ``doc_id, group, block, rank``."""
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    placed = blocks.join(docs, "doc_id").select("group", "block", "rank", "ask", "doc_id", "text")
-    sets = placed.mapInArrow(partial(_sets, words=words), f"group long, block long, rank long, ask boolean, doc_id {id_type}, shingles binary")
+    placed = blocks.join(docs, "doc_id").select("group", "block", "rank", "doc_id", "text")
+    sets = placed.mapInArrow(partial(_sets, words=words), f"group long, block long, rank long, doc_id {id_type}, shingles binary")
     dealt = sets.repartition("group", "block").sortWithinPartitions("group", "block", F.desc("rank"), "doc_id")
     return dealt.mapInArrow(partial(_links, percent=percent), f"src {id_type}, dst {id_type}")
 
 
+def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many shingles of a partition begin with the same ``RANK_BITS`` bits."""
+    counts = np.zeros(1 << RANK_BITS, np.int64)
+    for batch in batches:
+        values = np.frombuffer(b"".join(batch.column(0).to_pylist()), np.uint64)
+        counts += np.bincount((values >> np.uint64(64 - RANK_BITS)).view(np.int64), minlength=len(counts))
+    used = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["cell", "n"])
+
+
+def _rarest(batches: Iterator[pa.RecordBatch], percent: int, frequency: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The shingles of each set by which it meets every similar set.
+
+    Of two similar sets, the larger one has a shingle among its first
+    ``n - percent / 100 * n + 1`` in a common order that is also among the still
+    fewer ``first`` ones of the smaller set.
+    """
+    for batch in batches:
+        rows, tokens, sizes, first = [], [], [], []
+        for k, value in enumerate(batch.column(1)):
+            values = np.frombuffer(value.as_py(), np.uint64)
+            n = len(values)
+            often = frequency[(values >> np.uint64(64 - RANK_BITS)).view(np.int64)]
+            order = np.lexsort((values, often))[: n + percent * n // -100 + 1]
+            place = np.flatnonzero(often[order] > 1)
+            rows.append(np.full(len(place), k))
+            tokens.append(values[order[place]])
+            sizes.append(np.full(len(place), n))
+            first.append(place <= n + 2 * percent * n // -(100 + percent))
+        if rows:
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch.column(0).take(pa.array(np.concatenate(rows))),
+                    pa.array(np.concatenate(tokens).view(np.int64)),
+                    pa.array(np.concatenate(sizes)),
+                    pa.array(np.concatenate(first)),
+                ],
+                ["doc_id", "token", "n", "first"],
+            )
+
+
+def _similar(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Keep the pairs whose shingle sets are similar."""
+    for batch in batches:
+        kept = []
+        for pair in zip(batch.column(2), batch.column(3)):
+            one, two = (np.frombuffer(x.as_py(), np.uint64) for x in pair)
+            shared = len(np.intersect1d(one, two, assume_unique=True))
+            kept.append(100 * shared >= percent * (len(one) + len(two) - shared))
+        yield batch.select([0, 1]).filter(pa.array(kept, pa.bool_()))
+
+
+def _asked(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Links between each block and the documents that ask it, one for each part; rows come sorted by block, its members first."""
+    key, ids, parts, sets, known = None, [], [], [], None
+    for batch in batches:
+        src, dst = [], []
+        for group, block, ask, part, doc_id, value in zip(*(c.to_pylist() for c in batch.columns)):
+            if (group, block) != key:
+                key, ids, parts, sets, known = (group, block), [], [], [], None
+            own = np.frombuffer(value, np.uint64)
+            if not ask:
+                ids.append(doc_id)
+                parts.append(part)
+                sets.append(own)
+                continue
+            if known is None:
+                size = np.fromiter(map(len, sets), np.int64, len(sets))
+                known, token = np.unique(np.concatenate(sets), return_inverse=True)
+            marked = np.zeros(len(known), bool)
+            marked[np.searchsorted(known, np.intersect1d(known, own, assume_unique=True))] = True
+            shared = np.add.reduceat(marked[token].astype(np.int64), np.cumsum(size) - size)
+            alike = np.flatnonzero(100 * shared >= percent * (size + len(own) - shared))
+            linked = {parts[y]: ids[y] for y in alike if parts[y] != part}
+            src += [doc_id] * len(linked)
+            dst += linked.values()
+        yield pa.RecordBatch.from_arrays([pa.array(x, batch.column(4).type) for x in (src, dst)], ["src", "dst"])
+
+
+def _parts(split: DataFrame, links: DataFrame) -> DataFrame:
+    """``split`` with the linked part of each document and whether it is outside its group's largest part."""
+    parts = split.join(connected_components(links), F.col("doc_id") == F.col("node"), "left")
+    parts = checkpointed(parts.select(*split.columns, F.xxhash64(F.coalesce("component", "doc_id")).alias("part")))
+    largest = parts.groupBy("group", "part").count().groupBy("group").agg(F.max(F.struct("count", "part")).alias("largest"))
+    return checkpointed(parts.join(largest, "group").select(*parts.columns, (F.col("part") != F.col("largest.part")).alias("ask")))
+
+
+def _remaining_links(docs: DataFrame, split: DataFrame, links: DataFrame, words: int, percent: int) -> DataFrame:
+    """``links`` and those that they lack between the blocks of the groups ``doc_id, group, block``."""
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    parts = _parts(split, links)
+    if not parts.where("ask").limit(1).count():
+        return links
+    texts = docs.join(split.select("doc_id"), "doc_id").select("doc_id", "text")
+    sets = checkpointed(texts.mapInArrow(partial(_sets, words=words), f"doc_id {id_type}, shingles binary").where("length(shingles) > 0"))
+    counted = sets.select("shingles").mapInArrow(_frequencies, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    frequency = np.zeros(1 << RANK_BITS, np.int64)
+    frequency[counted.column("cell").to_numpy()] = counted.column("n").to_numpy()
+    tokens = checkpointed(
+        sets.mapInArrow(partial(_rarest, percent=percent, frequency=frequency), f"doc_id {id_type}, token long, n long, first boolean")
+    )
+
+    # most copies join their part here, so that they need not ask for each other below
+    leaders = tokens.where("first").groupBy("token").agg(F.max(F.struct("n", "doc_id")).alias("leader"))
+    asking = tokens.join(parts.where("ask").select("doc_id"), "doc_id").join(leaders, "token")
+    shared = asking.where("doc_id <> leader.doc_id").groupBy("doc_id", F.col("leader.doc_id").alias("leader")).count()
+    pairs = shared.groupBy("doc_id").agg(F.max(F.struct("count", "leader")).alias("best")).select(F.col("doc_id").alias("src"), F.col("best.leader").alias("dst"))
+    found = (
+        pairs.join(sets.select(F.col("doc_id").alias("src"), F.col("shingles").alias("one")), "src")
+        .join(sets.select(F.col("doc_id").alias("dst"), F.col("shingles").alias("two")), "dst")
+        .select("src", "dst", "one", "two")
+        .mapInArrow(partial(_similar, percent=percent), f"src {id_type}, dst {id_type}")
+    )
+    links = checkpointed(links.unionByName(found))
+
+    parts = _parts(split, links)
+    placed = tokens.join(parts, "doc_id")
+    holders = placed.groupBy("group", "token", F.col("block").alias("other")).agg(
+        F.max("first").alias("any_first"), F.min("part").alias("low"), F.max("part").alias("high")
+    )
+    visits = (
+        placed.where("ask")
+        .join(holders, ["group", "token"])
+        .where("block <> other and (first or any_first) and (low <> part or high <> part)")
+        .select("group", F.col("other").alias("block"), "ask", "part", "doc_id")
+        .distinct()
+    )
+    visits = checkpointed(visits)
+    members = parts.join(visits.select("group", "block").distinct(), ["group", "block"]).withColumn("ask", F.lit(False))
+    rows = visits.unionByName(members.select(*visits.columns)).join(sets, "doc_id").select(*visits.columns, "shingles")
+    dealt = rows.repartition("group", "block").sortWithinPartitions("group", "block", "ask")
+    return links.unionByName(dealt.mapInArrow(partial(_asked, percent=percent), f"src {id_type}, dst {id_type}"))
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of ``percent`` / 100 or more.
 
@@ -238,22 +373,15 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     )
     every_block = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
     own_block = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
-    first_pass = (
+    blocks = (
         placed.where("not is_center")
-        .select("doc_id", "group", own_block.alias("block"), "rank", F.lit(False).alias("ask"))
-        .unionByName(placed.where("is_center").select("doc_id", "group", every_block.alias("block"), "rank", F.lit(False).alias("ask")))
+        .select("doc_id", "group", own_block.alias("block"), "rank")
+        .unionByName(placed.where("is_center").select("doc_id", "group", every_block.alias("block"), "rank"))
     )
-    links = checkpointed(_confirmed(docs, first_pass, words, percent))
-    split = placed.where("blocks > 1")
+    links = checkpointed(_confirmed(docs, blocks, words, percent))
+    split = placed.where("blocks > 1").select("doc_id", "group", own_block.alias("block"))
     if split.limit(1).count():
-        parts = split.join(connected_components(links), F.col("doc_id") == F.col("node"), "left")
-        parts = checkpointed(parts.select(*split.columns, F.coalesce("component", "doc_id").alias("part")))
-        largest = parts.groupBy("group", "part").count().groupBy("group").agg(F.max(F.struct("count", "part")).alias("largest"))
-        asked = parts.join(largest, "group").where("part <> largest.part")
-        second_pass = parts.select("doc_id", "group", own_block.alias("block"), "rank", F.lit(False).alias("ask")).unionByName(
-            asked.select("doc_id", "group", every_block.alias("block"), "rank", F.lit(True).alias("ask"))
-        )
-        links = links.unionByName(_confirmed(docs, second_pass, words, percent))
+        links = _remaining_links(docs, split, links, words, percent)
 
     linked = connected_components(links)
     reached = classes.join(linked, F.col("first_id") == F.col("node"), "left")

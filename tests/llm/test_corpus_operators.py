@@ -76,6 +76,23 @@ def test_a_split_group_of_near_copies_stays_together(spark, monkeypatch):
     assert {r.component_id for r in got.collect()} == {0}
 
 
+def test_documents_with_a_shared_passage_stay_in_small_blocks(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_DOCUMENTS", 10)
+    largest, confirmed = [], near_duplicates._confirmed
+
+    def counted(docs, blocks, *rest):
+        largest.append(blocks.groupBy("group", "block").count().agg(F.max("count")).first()[0])
+        return confirmed(docs, blocks, *rest)
+
+    monkeypatch.setattr(near_duplicates, "_confirmed", counted)
+    passage = words(6, 150)
+    rows = [(k, f"{passage} {words(100 + k, 22)}") for k in range(150)]
+    rows += [(1000 + k, f"{rows[k][1]} {words(500 + k, k % 5)}") for k in range(0, 150, 3)]
+    got = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.component_id for r in got.collect()} == {k: k % 1000 for k, _ in rows}
+    assert max(largest) < 40
+
+
 def test_byte_pairs_match_the_public_library_and_decode(docs, tokenizer_dir):
     import tiktoken
 
