@@ -27,6 +27,8 @@ _TOKEN = re.compile(
 )
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _WORD = re.compile(r"[a-z]+")
+#: A name such as has-sidebar says what an element has or lacks, not what it is.
+_FEATURE = re.compile(r"(?<!\S)(?:has|no|with|without)[-_]\S*")
 _SPACE = re.compile(r"\s+")
 #: Elements that do not interrupt a line of text.
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
@@ -51,6 +53,7 @@ def blocks(page: str) -> Iterator[tuple[str, str]]:
 
     A path names the open block elements; a name with one of ``TEMPLATE_WORDS`` shows it.
     """
+    # an inline element has an empty label unless a name makes it a block
     open_: list[tuple[str, str]] = []
     path, parts, at = "", [], 0
 
@@ -62,10 +65,23 @@ def blocks(page: str) -> Iterator[tuple[str, str]]:
             parts.append(page[at : token.start()])
         at = token.end()
         name = (token[3] or "").lower()
-        if not name or name in INLINE and not _NAMES.search(token[4]):
+        if not name:
             continue
-        closes = bool(token[2])
-        if closes and name in INLINE and not any(n == name for n, _ in open_):
+        closes, inline = bool(token[2]), name in INLINE
+        label, depth = name, None
+        if closes:
+            depth = next((k for k in range(len(open_) - 1, -1, -1) if open_[k][0] == name), None)
+            if inline and (depth is None or not open_[depth][1]):
+                if depth is not None:
+                    del open_[depth]
+                continue
+        elif token[4]:
+            names = " ".join(filter(None, (x for m in _NAMES.findall(token[4]) for x in m))).lower()
+            words = set(_WORD.findall(_FEATURE.sub(" ", names))) if names else set()
+            label += "".join("." + w for w in sorted(TEMPLATE_WORDS & words)) + (".main" if "main" in words else "")
+        if inline and not closes and label == name:
+            if name not in VOID:
+                open_.append((name, ""))
             continue
         if parts and (found := text()):
             yield path, found
@@ -73,17 +89,14 @@ def blocks(page: str) -> Iterator[tuple[str, str]]:
         if name in VOID:
             continue
         if closes:
-            depth = next((k for k in range(len(open_) - 1, -1, -1) if open_[k][0] == name), None)
             if depth is not None:
-                del open_[depth:]
+                del open_[depth : depth + 1 if inline else None]
         else:
-            if open_ and (open_[-1][0] in _SIBLINGS.get(name, ()) or open_[-1][0] == "p" and name in _ENDS_PARAGRAPH):
-                open_.pop()
-            words = set(_WORD.findall(" ".join(filter(None, (x for m in _NAMES.findall(token[4]) for x in m))).lower())) if token[4] else ()
-            marks = sorted(TEMPLATE_WORDS.intersection(words)) if words else []
-            label = name + "".join("." + w for w in marks) + (".main" if words and "main" in words else "")
+            last = next((k for k in range(len(open_) - 1, -1, -1) if open_[k][0] not in INLINE), None)
+            if last is not None and (open_[last][0] in _SIBLINGS.get(name, ()) or open_[last][0] == "p" and name in _ENDS_PARAGRAPH):
+                del open_[last:]
             open_.append((name, label))
-        path = "/".join(label for _, label in open_)
+        path = "/".join(label for _, label in open_ if label)
     if at < len(page):
         rest = page[at:]
         parts.append(rest[: rest.rfind("<")] if re.search(r"<[a-zA-Z/!][^>]*\Z", rest) else rest)
@@ -145,7 +158,9 @@ class Wrapper:
         """
         own = [p for p in self.slots if not _is_template(p)]
         for mark in ("article", "main"):
-            inside = [p for p in own if any(x.split(".")[0] == mark or mark == "main" and x.endswith(".main") for x in p.split("/"))]
+            inside = [p for p in own if _start(p, mark) is not None]
+            # names around the only articles describe the page, not them
+            inside = inside or [p for p in self.slots if (k := _start(p, mark)) is not None and not _is_template(p, k)]
             if inside:
                 return inside
         own = [p for p in own if self.texts[p][2] is None or self.texts[p][1] < CONSTANT_PAGES]
@@ -167,10 +182,19 @@ class Wrapper:
         return Wrapper(slots, set(optional), set(repeated), texts)
 
 
-def _is_template(path: str) -> bool:
+def _start(path: str, mark: str) -> int | None:
+    """The place in a path of its first ``article`` or ``main`` element."""
+    return next((k for k, x in enumerate(path.split("/")) if x.split(".")[0] == mark or mark == "main" and x.endswith(".main")), None)
+
+
+def _is_template(path: str, named: int = 0) -> bool:
+    """Whether a path leads through the template; names count from place ``named`` on, and never on the whole page."""
     names = [x.split(".") for x in path.split("/")]
     inside = next((k for k, n in enumerate(names) if n[0] == "article"), len(names))
-    return any(n[0] in TEMPLATE_TAGS or TEMPLATE_WORDS.intersection(n[1:]) or n[0] == "header" and k < inside for k, n in enumerate(names))
+    return any(
+        n[0] in TEMPLATE_TAGS or k >= named and n[0] not in ("html", "body") and TEMPLATE_WORDS.intersection(n[1:]) or n[0] == "header" and k < inside
+        for k, n in enumerate(names)
+    )
 
 
 def _infer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -225,6 +225,18 @@ def test_articles_are_found_with_and_without_article_elements(spark):
     assert got == want
 
 
+def test_names_of_outer_and_inline_elements_keep_the_article(spark):
+    pages = {
+        "a": '<body><article><span class="share">Share</span><p>One <a class="x">two</a>, <span>three</span></p></article></body>',
+        "b": '<body class="has-sidebar sidebar"><article><p>Four</p></article></body>',
+        "c": '<body><div class="sidebar"><article><p>Five</p><div class="comments">me</div></article></div></body>',
+        "d": '<body><div class="no-sidebar"><p>Six</p></div></body>',
+    }
+    rows = [(k, f"http://{k}.example/", v) for k, v in pages.items()]
+    got = {r.page_id: r.text for r in html.extract_text(spark.createDataFrame(rows, "page_id string, url string, html string")).collect()}
+    assert got == {"a": "One two, three", "b": "Four", "c": "Five", "d": "Six"}
+
+
 def test_neighbours_reach_the_recall_and_break_ties_by_id(spark):
     x = np.random.default_rng(2).normal(size=(1500, 16))
     x[700:900] = x[700]
