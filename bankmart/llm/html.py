@@ -3,18 +3,21 @@
 A page is a stream of tags and texts.  The streams of a host are aligned one
 after another into an expression without alternatives: parts that some page lacks
 become optional, parts that follow themselves become repeated groups, and texts
-that differ become slots.  The wrapper then says, for the whole host, which
-slots hold the article and which belong to the template around it.
+that differ become slots.  The wrapper knows how much text each slot has and
+whether it ever changes.  From this follows, for each layout of the host (pages
+with the same slots), which slots hold the article.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html
 import json
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from difflib import SequenceMatcher
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -111,7 +114,7 @@ class Wrapper:
     slots: list[str] = field(default_factory=list)
     optional: set[str] = field(default_factory=set)
     repeated: set[str] = field(default_factory=set)
-    #: Of each slot: characters, pages, and its text as long as that is always the same.
+    #: Of each slot: characters, pages, and a digest of its text as long as that is always the same.
     texts: dict[str, list] = field(default_factory=dict)
 
     @staticmethod
@@ -125,7 +128,7 @@ class Wrapper:
                 seen[0], seen[2] = seen[0] + len(text), None
             else:
                 out.slots.append(path)
-                out.texts[path] = [len(text), 1, text[:200]]
+                out.texts[path] = [len(text), 1, hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=12).hexdigest()]
         return out
 
     def align(self, other: Wrapper) -> None:
@@ -149,29 +152,9 @@ class Wrapper:
             if seen[2] != text:
                 seen[2] = None
 
-    def article(self) -> list[str]:
-        """The slots that hold the article.
-
-        They lie in an ``article`` or ``main`` element if the host has one, or else in
-        the element that directly holds most of the host's text.  What the template marks as
-        something else, or repeats unchanged on many pages beside the article, is left out.
-        """
-        own = [p for p in self.slots if not _is_template(p)]
-        for mark in ("article", "main"):
-            inside = [p for p in own if _start(p, mark) is not None]
-            # names around the only articles describe the page, not them
-            inside = inside or [p for p in self.slots if (k := _start(p, mark)) is not None and not _is_template(p, k)]
-            if inside:
-                return inside
-        own = [p for p in own if self.texts[p][2] is None or self.texts[p][1] < CONSTANT_PAGES]
-        sizes: dict[str, int] = {}
-        for path in own:
-            parent = path.rpartition("/")[0]
-            sizes[parent] = sizes.get(parent, 0) + self.texts[path][0]
-        if not sizes:
-            return own
-        root = max(sizes, key=lambda k: (sizes[k], k))
-        return [p for p in own if p == root or p.startswith(f"{root}/") or not root]
+    def facts(self) -> dict[str, list]:
+        """Of each slot: characters on a page that has it, and whether it repeats unchanged on many pages."""
+        return {p: [n / pages, text is not None and pages >= CONSTANT_PAGES] for p, (n, pages, text) in self.texts.items()}
 
     def dump(self) -> str:
         return json.dumps([self.slots, sorted(self.optional), sorted(self.repeated), self.texts])
@@ -182,6 +165,33 @@ class Wrapper:
         return Wrapper(slots, set(optional), set(repeated), texts)
 
 
+def article(slots: dict[str, list]) -> frozenset[str]:
+    """The slots of a layout that hold the article, from their ``Wrapper.facts``.
+
+    They lie in an ``article`` or ``main`` element if the layout has one, or else in
+    the element that directly holds most of the text.  What the template marks as
+    something else, or repeats unchanged on many pages beside the article, is left out.
+    """
+    own = [p for p in slots if not _is_template(p)]
+    for mark in ("article", "main"):
+        inside = [p for p in own if _start(p, mark) is not None]
+        if not inside:
+            # names around the longest text describe the page, not its article
+            inside = [p for p in slots if (k := _start(p, mark)) is not None and not _is_template(p, k)]
+            inside = inside if sum(slots[p][0] for p in inside) > sum(slots[p][0] for p in own) else []
+        if inside:
+            return frozenset(inside)
+    own = [p for p in own if not slots[p][1]]
+    sizes: dict[str, float] = {}
+    for path in own:
+        parent = path.rpartition("/")[0]
+        sizes[parent] = sizes.get(parent, 0) + slots[path][0]
+    if not sizes:
+        return frozenset()
+    root = max(sizes, key=lambda k: (sizes[k], k))
+    return frozenset(p for p in own if p == root or p.startswith(f"{root}/") or not root)
+
+
 def _start(path: str, mark: str) -> int | None:
     """The place in a path of its first ``article`` or ``main`` element."""
     return next((k for k, x in enumerate(path.split("/")) if x.split(".")[0] == mark or mark == "main" and x.endswith(".main")), None)
@@ -207,12 +217,12 @@ def _infer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Align the wrappers of a host, and keep the slots that hold its article."""
+    """Align the wrappers of a host."""
     wrappers: dict[str, Wrapper] = {}
     for batch in batches:
         for host, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
             wrappers.setdefault(host, Wrapper()).align(Wrapper.load(text))
-    yield _rows(wrappers, lambda w: json.dumps([w.article(), w.dump()]))
+    yield _rows(wrappers, lambda w: json.dumps([w.facts(), w.dump()]))
 
 
 def _rows(wrappers: dict[str, Wrapper], show) -> pa.RecordBatch:
@@ -220,30 +230,38 @@ def _rows(wrappers: dict[str, Wrapper], show) -> pa.RecordBatch:
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    articles: dict[str, frozenset[str]] = {}
+    known = lru_cache(1000)(json.loads)
+
+    @lru_cache(10_000)
+    def of_layout(facts: str, paths: frozenset[str]) -> frozenset[str]:
+        slots = known(facts)
+        return article({p: slots[p] for p in sorted(paths)})
+
     for batch in batches:
         texts = []
-        for page, wrapper in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
-            if wrapper not in articles:
-                articles[wrapper] = frozenset(json.loads(wrapper)) if wrapper else frozenset()
-            texts.append(" ".join(text for path, text in blocks(page or "") if path in articles[wrapper]))
+        for page, facts in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
+            found = list(blocks(page or ""))
+            slots = of_layout(facts, frozenset(p for p, _ in found)) if facts else article(Wrapper.of_page(page or "").facts())
+            texts.append(" ".join(text for path, text in found if path in slots))
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
 
 def _host() -> Column:
-    """The host of a URL; pages without one share the empty host."""
+    """The host of a URL, or an empty text."""
     return F.coalesce(F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1)), F.lit("")).alias("host")
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """``host, article, wrapper`` for every host of ``pages`` (``url, html``): the article's slots and the whole expression, both as JSON.
+    """``host, facts, wrapper`` for every host of ``pages`` (``url, html``): what is known of each slot and the whole expression, both as JSON.
+
+    Pages without a host have no template in common and are left out.
 
     Each task aligns its own pages first, so a host with many pages sends one
     small wrapper for each task.
     """
-    partial_wrappers = pages.select(_host(), "html").mapInArrow(_infer, "host string, wrapper string")
+    partial_wrappers = pages.select(_host(), "html").where("host <> ''").mapInArrow(_infer, "host string, wrapper string")
     combined = partial_wrappers.repartition("host").mapInArrow(_combine, "host string, wrapper string")
-    return combined.select("host", F.get_json_object("wrapper", "$[0]").alias("article"), F.get_json_object("wrapper", "$[1]").alias("wrapper"))
+    return combined.select("host", F.get_json_object("wrapper", "$[0]").alias("facts"), F.get_json_object("wrapper", "$[1]").alias("wrapper"))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -251,12 +269,12 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     Character references are decoded, white space inside a block becomes one space,
     and the blocks are joined by one space.  A NULL or empty page, or one without an
-    article, gives an empty text.
+    article, gives an empty text.  A page without a host is judged by itself.
     """
-    articles = infer_wrappers(pages).select(F.col("host").alias("_host"), "article")
+    wrappers = infer_wrappers(pages).select(F.col("host").alias("_host"), "facts")
     id_type = pages.schema["page_id"].dataType.simpleString()
-    placed = pages.select("page_id", "url", "html", _host()).join(articles, F.col("host") == F.col("_host"), "left")
-    return placed.select("page_id", "url", "html", "article").mapInArrow(_extract, f"page_id {id_type}, url string, text string")
+    placed = pages.select("page_id", "url", "html", _host()).join(wrappers, F.col("host") == F.col("_host"), "left")
+    return placed.select("page_id", "url", "html", "facts").mapInArrow(_extract, f"page_id {id_type}, url string, text string")
 
 
 def extract_text_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -237,6 +237,17 @@ def test_names_of_outer_and_inline_elements_keep_the_article(spark):
     assert got == {"a": "One two, three", "b": "Four", "c": "Five", "d": "Six"}
 
 
+def test_each_layout_of_a_host_keeps_its_article(spark):
+    same = words(1, 60)
+    rows = [(k, "http://a.example/", f"<body><article><p>{words(k, 30)}</p></article></body>", words(k, 30)) for k in range(6)]
+    rows += [(10, "http://a.example/", f"<body><div><p>{words(10, 20)}</p></div></body>", words(10, 20))]
+    rows += [(11, "http://a.example/", f"<body><section><h2>{words(11, 9)}</h2></section></body>", words(11, 9))]
+    rows += [(20 + k, "http://b.example/", f"<body><p>{same} {k}</p></body>", f"{same} {k}") for k in range(6)]
+    rows += [(30, None, "<body><article>One</article></body>", "One"), (31, "/x", "<body><div><p>Two</p></div></body>", "Two")]
+    pages = spark.createDataFrame([r[:3] for r in rows], "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in html.extract_text(pages).collect()} == {r[0]: r[3] for r in rows}
+
+
 def test_neighbours_reach_the_recall_and_break_ties_by_id(spark):
     x = np.random.default_rng(2).normal(size=(1500, 16))
     x[700:900] = x[700]
