@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from bankmart.operators import graph
 from bankmart.operators.graph import connected_components
 from bankmart.operators.ordering import rank_global, row_number_global
 from bankmart.operators.sequence import previous_value, running_total, sessionize, trailing_window
@@ -126,9 +127,15 @@ def test_insert_missing_never_changes_old_rows(spark):
     assert sorted(insert_missing(old, new, ["d"]).collect()) == [(1, False), (2, True)]
 
 
-def test_connected_components_match_union_find(spark):
+@pytest.mark.parametrize("task_edges", [1_000_000, 20])
+def test_connected_components_match_union_find(spark, monkeypatch, task_edges):
+    monkeypatch.setattr(graph, "TASK_EDGES", task_edges)
     rnd = random.Random(1)
     edges = [(f"a{rnd.randint(0, 40):02d}", f"d{rnd.randint(0, 25):02d}") for _ in range(60)] + [("a50", "a51"), ("a51", "a52")]
+    # one very large component: a long chain in random order, and a hub
+    chain = [f"c{k:03d}" for k in range(150)]
+    rnd.shuffle(chain)
+    edges += [*zip(chain, chain[1:]), *[("c070", f"h{k:03d}") for k in range(150)]]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "src string, dst string")).collect()}
     parent = {}
 
@@ -143,6 +150,8 @@ def test_connected_components_match_union_find(spark):
         if ra != rb:
             parent[max(ra, rb)] = min(ra, rb)
     assert got == {n: find(n) for n in parent}
+    odd = spark.createDataFrame([(1, 1), (None, 2), (3, None)], "src long, dst long")
+    assert connected_components(odd).count() == connected_components(odd.limit(0)).count() == 0
 
 
 def test_heavy_hitters_bounds(spark):
