@@ -1,19 +1,19 @@
 """Dimension upserts with stable surrogate keys (SCD type 1) on plain Parquet.
 
-Parquet tables have no MERGE and no identity column.  An upsert is a left-anti
-join (target rows the source does not touch) unioned with the source rows,
-which keep the surrogate key of the target row they replace.  New keys start
-after the largest key in use, so a key is never handed out twice.
+Parquet tables have no MERGE and no identity column.  An upsert joins target and
+source on the natural key; a source row keeps the surrogate key of the target row
+that it replaces.  New keys start after the largest key in use, so a key is never
+handed out twice.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bankmart.operators.ordering import row_number_global
+from bankmart.sources.store import checkpointed
 
 
 class LoadCheckError(ValueError):
@@ -35,14 +35,21 @@ def check_unique_keys(df: DataFrame, keys: Sequence[str], what: str) -> None:
         raise LoadCheckError(f"{what}: repeated key in {keys}")
 
 
-def assign_keys(rows: DataFrame, natural_keys: Sequence[str], key_col: str, start: int = 0) -> DataFrame:
-    """Give each row a new surrogate key ``start + 1, start + 2, ...`` in natural-key order.
+def assign_keys(rows: DataFrame, key_col: str, start: int = 0) -> DataFrame:
+    """Give each row a new surrogate key: ``start + 1, start + 2, ...`` in no particular order.
 
-    ``start`` is the largest key in use.  The numbering equals
-    ``start + row_number() over (order by natural_keys)``.
+    ``start`` is the largest key in use.  The rows are written once where they are; every
+    partition then gets a block of keys as large as its row count, so nothing is sorted.
     """
-    numbered = row_number_global(rows, [F.col(k).asc_nulls_last() for k in natural_keys], "_rn")
-    return numbered.withColumn(key_col, (F.col("_rn") + F.lit(int(start))).cast("long")).drop("_rn")
+    placed = checkpointed(rows.withColumn("_at", F.monotonically_increasing_id()))
+    # the upper bits hold the partition, the lower 33 bits count its rows
+    part, place = F.shiftright("_at", 33), F.col("_at").bitwiseAND((1 << 33) - 1)
+    counts = placed.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    # one row per partition
+    blocks = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    numbered = placed.withColumn("_part", part).join(F.broadcast(blocks), "_part")
+    return numbered.withColumn(key_col, F.lit(int(start)) + F.col("_before") + place + 1).drop("_at", "_part", "_before")
 
 
 def upsert(target: DataFrame | None, source: DataFrame, keys: Sequence[str], key_col: str) -> DataFrame:
@@ -59,22 +66,15 @@ def upsert(target: DataFrame | None, source: DataFrame, keys: Sequence[str], key
     keys = list(keys)
     columns = [key_col, *source.columns]
     if target is None:
-        return assign_keys(source, keys, key_col).select(*columns)
+        return assign_keys(source, key_col).select(*columns)
     values = [c for c in source.columns if c not in keys]
-    old = target.select(*keys, F.col(key_col).alias("_old_key"), *[F.col(c).alias(f"_old_{c}") for c in values], F.lit(True).alias("_in_target"))
-    new = source.withColumn("_in_source", F.lit(True))
-    joined = old.join(new, keys, "full_outer")
-    in_source = F.col("_in_source").isNotNull()
-    in_target = F.col("_in_target").isNotNull()
-    settled = joined.where(in_target).select(
-        F.col("_old_key").alias(key_col),
-        *[F.col(k) for k in keys],
-        *[F.when(in_source, F.col(c)).otherwise(F.col(f"_old_{c}")).alias(c) for c in values],
-    )
-    fresh = joined.where(in_source & ~in_target).select(*source.columns)
-    max_key = target.agg(F.max(key_col)).first()[0] or 0
-    inserted = assign_keys(fresh, keys, key_col, max_key).select(*columns)
-    return settled.select(*columns).unionByName(inserted)
+    old = target.select(*keys, F.col(key_col), F.struct(*[F.col(c) for c in values], F.lit(True).alias("_is")).alias("_old"))
+    new = source.select(*keys, F.struct(*[F.col(c) for c in values], F.lit(True).alias("_is")).alias("_new"))
+    joined = old.join(new, keys, "full_outer").select(*keys, key_col, F.coalesce("_new", "_old").alias("_now"))
+    joined = checkpointed(joined.select(key_col, *[F.col(c) if c in keys else F.col(f"_now.{c}") for c in source.columns]))
+    max_key = joined.agg(F.max(key_col)).first()[0] or 0
+    inserted = assign_keys(joined.where(F.col(key_col).isNull()).drop(key_col), key_col, max_key)
+    return joined.where(F.col(key_col).isNotNull()).unionByName(inserted)
 
 
 def insert_missing(target: DataFrame | None, source: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -2,14 +2,13 @@
 
 Loads are SCD type 1 upserts on natural keys with stable surrogate keys
 (see ``bankmart.operators.upsert``).  ``load_star`` validates every table
-before anything is written, stages all six tables in new folders and then
-switches them in one step, so a failed check or a crash never leaves a
+before anything is written, stages what changes in new folders and then
+switches it in one step, so a failed check or a crash never leaves a
 half-loaded schema, and rerunning on the same input gives the same keys.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass, fields
 from datetime import date, datetime
 
@@ -18,20 +17,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bankmart.functions.calendar import date_key, day_name, iso_week, iso_weekday, month_name
-from bankmart.operators.upsert import LoadCheckError, check_unique_keys, insert_missing, upsert
+from bankmart.operators.upsert import check_unique_keys, insert_missing, upsert
 from bankmart.operators.versions import conform
 from bankmart.plans import entities as E
+from bankmart.plans.monthly_fact import FACT, check_fact_dates, current_for_fact, read_fact, stage_load, stamp
+from bankmart.plans.privacy import ERASED, without_erased
 from bankmart.sources.catalog import SCHEMAS, Sources
 from bankmart.sources.csv import check_csv_types, read_csv_strict
 from bankmart.sources.store import TableStore, checkpointed, source_tag, workspace
 
 CALENDAR_START = date(2023, 1, 1)
 CALENDAR_END = date(2025, 12, 31)
-STAR_TABLES = ("dim_date", "dim_customers", "dim_accounts", "dim_branches", "dim_channels", "fact_transactions")
-
-
-def stamp(at: datetime | None) -> F.Column:
-    return F.lit(at or datetime.now()).cast("timestamp_ntz")
+STAR_TABLES = ("dim_date", "dim_customers", "dim_accounts", "dim_branches", "dim_channels", FACT)
 
 
 def build_calendar(spark: SparkSession, start: date, end: date, holidays: DataFrame | None = None) -> DataFrame:
@@ -68,11 +65,12 @@ def load_dim_date(target: DataFrame | None, calendar: DataFrame) -> DataFrame:
     return insert_missing(target, calendar, ["full_date"])
 
 
-def _dim(target, rows, key, key_col, at):
+def load_dimension(target: DataFrame | None, rows: DataFrame, key: str, key_col: str, at: datetime | None) -> DataFrame:
+    """Upsert ``rows`` into a dimension on its natural ``key``."""
     # materialized once: the key check and the upsert read the same deduplicated rows
     rows = checkpointed(rows)
     check_unique_keys(rows, [key], key_col.replace("_key", ""))
-    return upsert(target, rows, [key], key_col).withColumn("updated_at", stamp(at))
+    return upsert(target.drop("updated_at") if target is not None else None, rows, [key], key_col).withColumn("updated_at", stamp(at))
 
 
 def customer_rows(holders: DataFrame) -> DataFrame:
@@ -91,84 +89,17 @@ def channel_rows(service_channels: DataFrame) -> DataFrame:
     return E.channels(service_channels).select("channel_id", "channel_name", "is_digital")
 
 
-def load_dim_customers(target: DataFrame | None, holders: DataFrame, at: datetime | None = None) -> DataFrame:
-    return _dim(_without_stamp(target), customer_rows(holders), "customer_id", "customer_key", at)
-
-
-def load_dim_accounts(target: DataFrame | None, deposit_accounts: DataFrame, at: datetime | None = None) -> DataFrame:
-    return _dim(_without_stamp(target), account_rows(deposit_accounts), "account_id", "account_key", at)
-
-
-def load_dim_branches(target: DataFrame | None, branch_offices: DataFrame, at: datetime | None = None) -> DataFrame:
-    return _dim(_without_stamp(target), branch_rows(branch_offices), "branch_id", "branch_key", at)
-
-
-def load_dim_channels(target: DataFrame | None, service_channels: DataFrame, at: datetime | None = None) -> DataFrame:
-    return _dim(_without_stamp(target), channel_rows(service_channels), "channel_id", "channel_key", at)
-
-
-def _without_stamp(df: DataFrame | None, column: str = "updated_at") -> DataFrame | None:
-    return df.drop(column) if df is not None else None
-
-
-FACT_SOURCE_COLUMNS = [
-    "account_id", "customer_id", "branch_id", "channel_id", "transaction_date", "amount", "balance_after", "transaction_type", "status",
-]
-
-
-def current_for_fact(feed: DataFrame) -> DataFrame:
-    """The current versions with the columns the fact needs, materialized once.
-
-    Checks and the fact itself read this table, so the feed is deduplicated a
-    single time per load.
-    """
-    return checkpointed(E.current_transactions(feed, FACT_SOURCE_COLUMNS))
-
-
-def fact_rows(current: DataFrame, flags: DataFrame, dims: dict[str, DataFrame], extra: Sequence[str] = ()) -> DataFrame:
-    """Current transactions (one row per id) with labels attached and natural ids resolved to surrogate keys.
-
-    ``extra`` names further columns of ``current`` to keep.
-    """
-    txn = E.attach_fraud_labels(current, flags)
-    for dim, nat, key in (
-        ("dim_accounts", "account_id", "account_key"),
-        ("dim_customers", "customer_id", "customer_key"),
-        ("dim_branches", "branch_id", "branch_key"),
-        ("dim_channels", "channel_id", "channel_key"),
-    ):
-        txn = txn.join(dims[dim].select(nat, key), nat, "left")
-    return txn.select(
-        "transaction_id", "account_key", "customer_key", "branch_key", "channel_key",
-        date_key(F.col("transaction_date")).alias("date_key"),
-        "amount", "balance_after", "transaction_type", "status", "is_fraud", "fraud_type", *extra,
-    )
-
-
-def orphan_dates(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
-    """Fact rows whose non-NULL date_key is missing from the calendar."""
-    return fact.where(F.col("date_key").isNotNull()).join(dim_date.select("date_key"), "date_key", "left_anti")
-
-
-def check_fact_dates(current: DataFrame, dim_date: DataFrame) -> None:
-    dated = current.select(date_key(F.col("transaction_date")).alias("date_key"))
-    if orphan_dates(dated, dim_date).limit(1).count():
-        raise LoadCheckError("fact_transactions: transaction date outside the calendar")
-
+# Each dimension's source table, the rows taken from it, and its natural and surrogate keys.
+DIMENSIONS = {
+    "dim_customers": ("account_holders", customer_rows, "customer_id", "customer_key"),
+    "dim_accounts": ("deposit_accounts", account_rows, "account_id", "account_key"),
+    "dim_branches": ("branch_offices", branch_rows, "branch_id", "branch_key"),
+    "dim_channels": ("service_channels", channel_rows, "channel_id", "channel_key"),
+}
 
-def load_fact(
-    target: DataFrame | None, feed: DataFrame, flags: DataFrame, dims: dict[str, DataFrame], at: datetime | None = None,
-    current: DataFrame | None = None,
-) -> DataFrame:
-    """Upsert the current transactions into the fact on transaction_id (the date check runs first).
 
-    Ids are unique by construction: the current versions hold one row per id,
-    and labels and dimensions are joined at one row per key.
-    """
-    current = current if current is not None else current_for_fact(feed)
-    check_fact_dates(current, dims["dim_date"])
-    rows = fact_rows(current, flags, dims)
-    return upsert(_without_stamp(target, "created_at"), rows, ["transaction_id"], "transaction_key").withColumn("created_at", stamp(at))
+def load_dim_customers(target: DataFrame | None, holders: DataFrame, at: datetime | None = None) -> DataFrame:
+    return load_dimension(target, customer_rows(holders), "customer_id", "customer_key", at)
 
 
 @dataclass
@@ -207,19 +138,27 @@ class StarSources:
         return cls(**tables)
 
 
-def load_dimensions(
-    spark: SparkSession, src: StarSources, previous: dict[str, DataFrame | None], at: datetime | None = None,
-    start: date = CALENDAR_START, end: date = CALENDAR_END,
-) -> dict[str, DataFrame]:
-    """The calendar (from ``start`` to ``end`` if it has to be built) and the four other dimensions on top of their ``previous`` rows."""
-    calendar = src.calendar if src.calendar is not None else build_calendar(spark, start, end, src.public_holidays)
-    return {
-        "dim_date": load_dim_date(previous.get("dim_date"), calendar),
-        "dim_customers": load_dim_customers(previous.get("dim_customers"), src.account_holders, at),
-        "dim_accounts": load_dim_accounts(previous.get("dim_accounts"), src.deposit_accounts, at),
-        "dim_branches": load_dim_branches(previous.get("dim_branches"), src.branch_offices, at),
-        "dim_channels": load_dim_channels(previous.get("dim_channels"), src.service_channels, at),
-    }
+    def days(self, spark: SparkSession, start: date, end: date) -> DataFrame:
+        """The calendar, from ``start`` to ``end`` if it has to be built."""
+        return self.calendar if self.calendar is not None else build_calendar(spark, start, end, self.public_holidays)
+
+
+def load_dimensions(spark: SparkSession, src: StarSources, at: datetime | None = None) -> dict[str, DataFrame]:
+    """The calendar and the four other dimensions of a new star."""
+    dims = {name: load_dimension(None, rows(getattr(src, source)), key, key_col, at) for name, (source, rows, key, key_col) in DIMENSIONS.items()}
+    return {"dim_date": load_dim_date(None, src.days(spark, CALENDAR_START, CALENDAR_END)), **dims}
+
+
+def table_digest(rows: DataFrame) -> str:
+    """Equal for tables with the same rows in any order: their number and a sum of row hashes, NULLs included."""
+    parts = [x for c in rows.columns for x in (F.col(c).isNull(), F.col(c))]
+    found = rows.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*parts)), F.sum(F.xxhash64(F.lit(1), *parts).cast("decimal(38,0)"))).first()
+    return ":".join(map(str, found))
+
+
+def read_star(store: TableStore) -> dict[str, DataFrame]:
+    """The six tables of a loaded star."""
+    return {t: read_fact(store) if t == FACT else store.read(t) for t in STAR_TABLES}
 
 
 def load_star(
@@ -229,23 +168,31 @@ def load_star(
 
     ``start`` and ``end`` bound the calendar; a transaction dated outside it stops the load.
 
-    Dimensions are computed and checked first, written to staging folders and read
-    back, so the fact resolves keys against exactly what was written.  Nothing
-    becomes visible until the final pointer switch.
+    Every check runs before the first folder is written.  Dimensions are written and read
+    back, so the fact resolves keys against exactly what was written.  A dimension whose
+    source rows are those of the load before stays as it is, and of the fact only months
+    with a change are rewritten.  Erased customers stay erased (``bankmart.plans.privacy``).
+    Nothing becomes visible until the final pointer switch.
     """
     at = at or datetime.now()
-    prev = {t: store.read(t) for t in STAR_TABLES}
-    dims = load_dimensions(spark, src, prev, at, start, end)
-    check_unique_keys(dims["dim_date"], ["full_date"], "dim_date")
-    # every check runs before the first folder is written
+    dims, changed, marks = {}, {}, {}
+    tables = {name: (rows(getattr(src, source)), key, key_col) for name, (source, rows, key, key_col) in DIMENSIONS.items()}
+    customers, *keys = tables["dim_customers"]
+    tables["dim_customers"] = (without_erased(customers, store.read(ERASED)), *keys)
+    for name, (rows, key, key_col) in {"dim_date": (src.days(spark, start, end), "full_date", None), **tables}.items():
+        rows = checkpointed(rows)
+        digest, dims[name] = table_digest(rows), store.read(name)
+        if dims[name] is None or store.mark(name) != digest:
+            marks[name] = digest
+            changed[name] = load_dimension(dims[name], rows, key, key_col, at) if key_col else load_dim_date(dims[name], rows)
+            dims[name] = changed[name]
     current = current_for_fact(src.txn_feed)
     check_fact_dates(current, dims["dim_date"])
-    staged = store.stage(dims)
-    written = {t: spark.read.parquet(p) for t, p in staged.items()}
-    fact = load_fact(prev["fact_transactions"], src.txn_feed, src.fraud_flags, written, at, current=current)
-    staged.update(store.stage({"fact_transactions": fact}, partition_by=None))
-    store.publish(staged)
-    return {t: store.read(t) for t in STAR_TABLES}
+    paths = store.stage(changed)
+    dims |= {name: spark.read.parquet(path) for name, path in paths.items()}
+    load = stage_load(store, src.txn_feed, src.fraud_flags, dims, at, current)
+    store.publish({**paths, **load.paths}, {**marks, **load.marks})
+    return read_star(store)
 
 
 # Each dimension's key in the fact and the columns that describe a transaction.
@@ -292,25 +239,25 @@ def calendar_dimension_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return build_calendar(spark, CALENDAR_START, CALENDAR_END, Sources(spark, source_dir).public_holidays)
 
 
-def _dim_job(loader, source: str, name: str):
-    """Run ``_dim`` on the source tables under ``source_dir``."""
+def _dim_job(name: str):
+    source, rows, key, key_col = DIMENSIONS[name]
+
     def job(spark: SparkSession, source_dir: str) -> DataFrame:
         store = TableStore(spark, workspace(spark, f"dims/{source_tag(source_dir)}"))
-        out = loader(store.read(name), Sources(spark, source_dir).table(source))
-        store.write({name: out})
+        store.write({name: load_dimension(store.read(name), rows(Sources(spark, source_dir).table(source)), key, key_col, None)})
         return store.read(name)
 
-    job.__name__ = f"{name}_job"
+    job.__name__ = f"load_{name}_job"
     job.__doc__ = f"Upsert {source} into {name} on top of the current {name} and return it."
     return job
 
 
-load_dim_customers_job = _dim_job(load_dim_customers, "account_holders", "dim_customers")
-load_dim_accounts_job = _dim_job(load_dim_accounts, "deposit_accounts", "dim_accounts")
-load_dim_branches_job = _dim_job(load_dim_branches, "branch_offices", "dim_branches")
-load_dim_channels_job = _dim_job(load_dim_channels, "service_channels", "dim_channels")
+load_dim_customers_job = _dim_job("dim_customers")
+load_dim_accounts_job = _dim_job("dim_accounts")
+load_dim_branches_job = _dim_job("dim_branches")
+load_dim_channels_job = _dim_job("dim_channels")
 
 
 def load_fact_transactions_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load dimensions and the fact for the sources and return the fact."""
-    return load_star(spark, StarSources.read(spark, source_dir), star_store(spark, source_dir))["fact_transactions"]
+    return load_star(spark, StarSources.read(spark, source_dir), star_store(spark, source_dir))[FACT]

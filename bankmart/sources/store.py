@@ -95,12 +95,16 @@ class TableStore:
     """Named tables under ``root``; ``publish`` switches a set of them at once.
 
     Each publish creates the next numbered pointer file (``_pointers/<n>.json``,
-    never overwritten); readers follow the highest number.  Creating a file that
-    must not exist is atomic on every Hadoop file system, so a crash leaves
-    either the old set of tables or the new one visible, never neither.
+    never overwritten); readers follow the highest number.  The file is renamed into
+    place when it is whole, so a crash leaves either the old set of tables or the new
+    one visible.  Only one load at a time may publish: of two, one could be lost.
+
+    A publish can also set *marks*, short texts such as the last batch applied.  They
+    change together with the tables, never without them.
     """
 
     POINTERS = "_pointers"
+    MARK = "_mark:"
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -132,11 +136,11 @@ class TableStore:
             paths[name] = path
         return paths
 
-    def publish(self, paths: dict[str, str | None]) -> None:
-        """Make the staged folders current in one pointer switch; None takes a table away."""
+    def publish(self, paths: dict[str, str | None], marks: dict[str, str] | None = None) -> None:
+        """Make the staged folders current and set the marks in one pointer switch; None takes a table away."""
         while True:
             n, current = self._latest()
-            current = {**current, **paths}
+            current = {**current, **paths, **{f"{self.MARK}{name}": text for name, text in (marks or {}).items()}}
             if create_text(self.spark, f"{self.root}/{self.POINTERS}/{n + 1:012d}.json", json.dumps(current, sort_keys=True)):
                 return
 
@@ -151,12 +155,20 @@ class TableStore:
         if missing:
             self.write(missing)
 
+    def mark(self, name: str) -> str | None:
+        return self._pointer().get(f"{self.MARK}{name}")
+
     def location(self, name: str) -> str | None:
         return self._pointer().get(name)
 
     def locations(self, prefix: str) -> dict[str, str]:
         """The current folders of all tables whose name starts with ``prefix``."""
-        return {name: path for name, path in self._pointer().items() if path and name.startswith(prefix)}
+        return {name: path for name, path in self._pointer().items() if path and name.startswith(prefix) and not name.startswith(self.MARK)}
+
+    def superseded(self, name: str) -> list[str]:
+        """Folders of earlier versions of a table, which no new reader uses."""
+        folders = [f"{self.root}/{name}/{v}" for v in list_names(self.spark, f"{self.root}/{name}") if v.startswith("v=")]
+        return [f for f in folders if f != self.location(name)]
 
     def read(self, name: str) -> DataFrame | None:
         path = self.location(name)

@@ -1,11 +1,10 @@
 """Streaming jobs over the landing area of the transaction feed.
 
 Every job handles a micro-batch with plain DataFrame operations in
-``foreachBatch`` and keeps what it must remember in change logs:
+``foreachBatch``; all but the first keep what they must remember in change logs:
 
-* ``refresh_fact``: each micro-batch's latest versions go to a change log; the
-  fact is the latest version per id over all committed batches, so late rows
-  and corrections win by ``landed_at`` whatever batch they arrive in.
+* ``refresh_fact``: each micro-batch is one more load of the warehouse's fact, so
+  late rows and corrections win by ``landed_at`` whatever batch they arrive in.
 * ``stream_daily_totals`` and ``stream_customer_days``: a log of versions knows
   what counted before.  A batch joins it for its own ids and adds signed
   changes, so a correction can lower a day that was already reported.
@@ -21,12 +20,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from bankmart.functions.calendar import date_key
 from bankmart.functions.money import as_money
 from bankmart.operators.versions import latest_per_key
 from bankmart.plans import entities as E
 from bankmart.plans import feed as feed_plan
-from bankmart.sources.store import checkpointed
+from bankmart.plans.monthly_fact import apply_load
+from bankmart.plans.warehouse import DIMENSIONS
+from bankmart.sources.store import TableStore, checkpointed, source_tag
 from bankmart.streaming.changelog import ChangeLog
 
 
@@ -50,49 +50,23 @@ def _run(query_builder, checkpoint: str, trigger_once: bool = True):
 
 # fact refresh -----------------------------------------------------------------
 
-FACT_COLUMNS = ["transaction_id", "date_key", "amount", "balance_after", "transaction_type", "status", "is_fraud", "fraud_type", "landed_at"]
+def refresh_fact(spark: SparkSession, landing: DataFrame, flags: DataFrame, store: TableStore, checkpoint: str) -> None:
+    """Upsert newly landed rows into the fact of the star in ``store`` until the landing area is drained.
 
-
-def _fact_changes(batch: DataFrame, flags: DataFrame) -> DataFrame:
-    cols = ["transaction_date", "amount", "balance_after", "transaction_type", "status"]
-    latest = latest_per_key(batch, "transaction_id", "landed_at", cols)
-    labelled = E.attach_fraud_labels(latest, flags)
-    return labelled.select(
-        "transaction_id", date_key(F.col("transaction_date")).alias("date_key"), "amount", "balance_after", "transaction_type",
-        "status", "is_fraud", "fraud_type", "landed_at",
-    )
-
-
-def refresh_fact(spark: SparkSession, landing: DataFrame, flags: DataFrame, log_root: str, checkpoint: str) -> None:
-    """Apply newly landed rows to the fact change log until the landing area is drained."""
-    log = ChangeLog(spark, log_root)
+    ``flags`` is the table of fraud labels as it grows; labels that are new with a batch reach
+    their transactions with it.  Each batch is published together with its number, so one that is
+    replayed after a crash changes nothing.
+    """
+    name = f"stream {source_tag(checkpoint)}"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        log.append(batch_id, _fact_changes(batch, flags))
+        if batch_id > int(store.mark(name) or -1):
+            dims = {t: store.read(t) for t in ("dim_date", *DIMENSIONS)}
+            apply_load(store, batch, flags, dims, marks={name: str(batch_id)})
 
     _run(landing.writeStream.foreachBatch(apply), checkpoint)
 
 
-FACT_LOG_SCHEMA = (
-    "transaction_id bigint, date_key int, amount decimal(15,2), balance_after decimal(15,2), transaction_type string, "
-    "status string, is_fraud boolean, fraud_type string, landed_at timestamp_ntz"
-)
-
-
-def _latest_fact(changes: DataFrame) -> DataFrame:
-    return latest_per_key(changes, "transaction_id", "landed_at").select(*FACT_COLUMNS)
-
-
-def read_fact(spark: SparkSession, log_root: str) -> DataFrame:
-    """The fact as of the last committed batch: the latest version per transaction_id."""
-    return _latest_fact(ChangeLog(spark, log_root).read(FACT_LOG_SCHEMA)).select(*FACT_COLUMNS[:-1])
-
-
-def compact_fact(spark: SparkSession, log_root: str) -> None:
-    """Fold the fact's change log into one snapshot so reads stop growing with the batches."""
-    ChangeLog(spark, log_root).compact(FACT_LOG_SCHEMA, _latest_fact)
-
-
 # totals of successful transactions -----------------------------------------------
 
 VERSION_SCHEMA = "transaction_id bigint, landed_at timestamp_ntz, customer_id bigint, full_date date, ok boolean, amount decimal(15,2)"

@@ -22,7 +22,7 @@ def rows(df):
 def test_loads_in_parts_equal_one_load(spark, sf_dir):
     src = warehouse.StarSources.read(spark, sf_dir)
     store = TableStore(spark, f"{workspace(spark, 'monthly')}/{new_version_id()}")
-    store.write(warehouse.load_dimensions(spark, src, {}))
+    store.write(warehouse.load_dimensions(spark, src))
     dims = {t: store.read(t) for t in warehouse.STAR_TABLES if t.startswith("dim_")}
     cut, flag_cut = F.lit(datetime(2025, 6, 1)), F.lit(datetime(2024, 6, 1))
     late = src.txn_feed.where(F.col("landed_at") >= cut)
@@ -31,7 +31,7 @@ def test_loads_in_parts_equal_one_load(spark, sf_dir):
     rest = src.fraud_flags.where((F.col("flagged_at") >= flag_cut) | F.col("flagged_at").isNull())
     monthly_fact.apply_load(store, late, rest, dims)
     fact = monthly_fact.read_fact(store)
-    assert rows(fact) == rows(warehouse.load_fact(None, src.txn_feed, src.fraud_flags, dims))
+    assert rows(fact) == rows(monthly_fact.fact_rows(monthly_fact.current_for_fact(src.txn_feed), src.fraud_flags, dims))
     keys = dict(tuple(r) for r in fact.select("transaction_id", "transaction_key").collect())
     assert len(set(keys.values())) == len(keys) == fact.count()
     assert all(keys[i] == k for i, k in before)

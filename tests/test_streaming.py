@@ -6,6 +6,8 @@ import tempfile
 from datetime import date, datetime
 from decimal import Decimal
 
+from bankmart.plans import monthly_fact, warehouse
+from bankmart.sources.store import TableStore
 from bankmart.streaming import incremental as inc
 
 FEED = (
@@ -43,19 +45,42 @@ def test_daily_totals_revise_days_and_survive_restarts(spark):
     assert sorted(tuple(r) for r in inc.read_daily_totals(spark, f"{root}/log").collect()) == want
 
 
-def test_fact_refresh_keeps_latest_version(spark):
+def test_the_stream_loads_the_fact_of_the_warehouse(spark, tiny_dir):
+    """Rows that arrive late or again, labels that come after their transaction, a restart and a replayed batch."""
     root = tempfile.mkdtemp(prefix="stream-")
-    flags = spark.createDataFrame([(1, "TRX0000000001", True, "SKIMMING", Decimal("0.9"), datetime(2024, 2, 1))],
-                                  "transaction_id long, transaction_code string, is_fraud boolean, fraud_type string, fraud_score decimal(5,4), flagged_at timestamp_ntz")
-    schema = spark.createDataFrame([], FEED).schema
-    batches = [[row(1, date(2024, 1, 1), "10.00", "PENDING", datetime(2024, 1, 1))],
-               [row(1, date(2024, 1, 1), "12.00", "SUCCESS", datetime(2024, 1, 2)), row(2, None, "3.00", "SUCCESS", datetime(2024, 1, 2))]]
-    for i, b in enumerate(batches):
-        spark.createDataFrame(b, FEED).write.parquet(f"{root}/landing/{i}")
-        inc.refresh_fact(spark, inc.landing_stream(spark, f"{root}/landing/*", schema), flags, f"{root}/log", f"{root}/checkpoint")
-    got = {r.transaction_id: r for r in inc.read_fact(spark, f"{root}/log").collect()}
-    assert got[1].amount == Decimal("12.00") and got[1].status == "SUCCESS" and got[1].is_fraud and got[1].fraud_type == "SKIMMING"
-    assert got[2].date_key is None and got[2].is_fraud is False
+    src = warehouse.StarSources.read(spark, tiny_dir)
+    store = TableStore(spark, f"{root}/star")
+    early = src.txn_feed.where("landed_at < '2025-01-01'")
+    src.txn_feed, feed = early, src.txn_feed
+    flags, late_flags = src.fraud_flags, src.fraud_flags.where("transaction_id % 2 = 0")
+    src.fraud_flags = late_flags
+    first = warehouse.load_star(spark, src, store)["fact_transactions"]
+    keys = {r.transaction_id: r.transaction_key for r in first.collect()}
+
+    rest = feed.where("landed_at >= '2025-01-01'").orderBy("landed_at")
+    for part, rows in enumerate((rest.where("landed_at < '2025-07-01'"), rest.where("landed_at >= '2025-07-01'"))):
+        rows.coalesce(1).write.parquet(f"{root}/landing/{part}")
+        inc.refresh_fact(spark, inc.landing_stream(spark, f"{root}/landing/*", feed.schema, 1), flags if part else late_flags, store, f"{root}/checkpoint")
+    fact = monthly_fact.read_fact(store)
+    dims = {t: store.read(t) for t in warehouse.STAR_TABLES if t.startswith("dim_")}
+    want = monthly_fact.fact_rows(monthly_fact.current_for_fact(feed), flags, dims)
+    compared = want.columns
+    assert sorted(map(repr, fact.select(*compared).collect())) == sorted(map(repr, want.collect()))
+    now = {r.transaction_id: r.transaction_key for r in fact.collect()}
+    assert keys.items() <= now.items() and len(set(now.values())) == len(now)
+
+    # a full load of everything finds nothing left to write
+    folders = store.locations("")
+    src.txn_feed, src.fraud_flags = feed, flags
+    warehouse.load_star(spark, src, store)
+    assert store.locations("") == folders
+
+    # the last batch is delivered again, as after a crash before its progress was recorded
+    os.remove(f"{root}/checkpoint/commits/1")
+    os.remove(f"{root}/checkpoint/commits/.1.crc")
+    pointers = os.listdir(f"{root}/star/_pointers")
+    inc.refresh_fact(spark, inc.landing_stream(spark, f"{root}/landing/*", feed.schema, 1), flags, store, f"{root}/checkpoint")
+    assert os.path.exists(f"{root}/checkpoint/commits/1") and os.listdir(f"{root}/star/_pointers") == pointers
 
 
 def test_feed_cleaning_keeps_first_row_ever_seen(spark):
