@@ -21,7 +21,6 @@ from bankmart.operators.upsert import check_unique_keys, insert_missing, upsert
 from bankmart.operators.versions import conform
 from bankmart.plans import entities as E
 from bankmart.plans.monthly_fact import FACT, check_fact_dates, current_for_fact, read_fact, stage_load, stamp
-from bankmart.plans.privacy import ERASED, without_erased
 from bankmart.sources.catalog import SCHEMAS, Sources
 from bankmart.sources.csv import check_csv_types, read_csv_strict
 from bankmart.sources.store import TableStore, checkpointed, source_tag, workspace
@@ -178,7 +177,7 @@ def load_star(
     dims, changed, marks = {}, {}, {}
     tables = {name: (rows(getattr(src, source)), key, key_col) for name, (source, rows, key, key_col) in DIMENSIONS.items()}
     customers, *keys = tables["dim_customers"]
-    tables["dim_customers"] = (without_erased(customers, store.read(ERASED)), *keys)
+    tables["dim_customers"] = (E.without_erased(customers, store.read(E.ERASED)), *keys)
     for name, (rows, key, key_col) in {"dim_date": (src.days(spark, start, end), "full_date", None), **tables}.items():
         rows = checkpointed(rows)
         digest, dims[name] = table_digest(rows), store.read(name)
