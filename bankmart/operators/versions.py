@@ -11,15 +11,22 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampNTZType, TimestampType
+
+FIXED_WIDTH = (BooleanType, DateType, NumericType, TimestampNTZType, TimestampType)
 
 
 def latest_per_key(df: DataFrame, key: str, order: str, columns: Sequence[str] | None = None) -> DataFrame:
     """The row with the largest ``order`` value per ``key``.
 
     Rows that are equal in ``key`` and ``order`` must be copies.  Only ``columns``
-    (default: all) are carried through the shuffle, so callers prune early.
+    (default: all) are carried through the shuffle, so callers prune early.  Text has
+    no fixed width and makes Spark sort all rows; without it, rows are only hashed.
     """
     carried = [c for c in (columns if columns is not None else df.columns) if c not in (key, order)]
+    if carried and all(isinstance(df.schema[c].dataType, FIXED_WIDTH) for c in [key, order, *carried]):
+        latest = df.groupBy(key).agg(F.max(order).alias(order), *[F.max_by(c, order).alias(c) for c in carried])
+        return latest.select(key, order, *carried)
     picked = df.groupBy(key).agg(F.max(F.struct(F.col(order), *[F.col(c) for c in carried])).alias("_v"))
     return picked.select(key, *[F.col(f"_v.{c}").alias(c) for c in [order, *carried]])
 

@@ -49,8 +49,10 @@ def is_success(status: Column | str = "status") -> Column:
 
 def successful(feed: DataFrame, columns: Sequence[str], dated: bool = False) -> DataFrame:
     """Current transactions whose status is exactly SUCCESS (optionally with a date)."""
-    cols = list(dict.fromkeys([*columns, "status"] + (["transaction_date"] if dated else [])))
-    cur = current_transactions(feed, cols).where(is_success())
+    wanted = list(dict.fromkeys([*columns, *(["transaction_date"] if dated else [])]))
+    # a flag in place of the text keeps the rows of most reports at a fixed width
+    carried = ["_success", *[c for c in wanted if c != "status"]]
+    cur = current_transactions(feed.withColumn("_success", is_success()), carried).where("_success").drop("_success").withColumn("status", F.lit(SUCCESS))
     if dated:
         cur = cur.where(F.col("transaction_date").isNotNull())
     return cur

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from bankmart.functions.calendar import date_key
 from bankmart.functions.money import as_money
+from bankmart.operators.skew import heavy_keys, lookup
 from bankmart.operators.upsert import LoadCheckError, assign_keys
 from bankmart.plans import entities as E
 from bankmart.sources.store import TableStore, checkpointed, list_names, new_version_id
@@ -56,16 +57,17 @@ def check_fact_dates(current: DataFrame, dim_date: DataFrame) -> None:
 def fact_rows(current: DataFrame, flags: DataFrame, dims: dict[str, DataFrame], extra: Sequence[str] = ()) -> DataFrame:
     """Current transactions (one row per id) with labels attached and natural ids resolved to surrogate keys.
 
-    ``extra`` names further columns of ``current`` to keep.
+    ``extra`` names further columns of ``current`` to keep.  ``current`` is read several times.
     """
     txn = E.attach_fraud_labels(current, flags)
+    heavy = heavy_keys(current, ["account_id", "customer_id"])
     for dim, nat, key in (
         ("dim_accounts", "account_id", "account_key"),
         ("dim_customers", "customer_id", "customer_key"),
         ("dim_branches", "branch_id", "branch_key"),
         ("dim_channels", "channel_id", "channel_key"),
     ):
-        txn = txn.join(dims[dim].select(nat, key), nat, "left")
+        txn = lookup(txn, dims[dim].select(nat, key), nat, heavy.get(nat, []))
     return txn.select(
         "transaction_id", "account_key", "customer_key", "branch_key", "channel_key",
         date_key(F.col("transaction_date")).alias("date_key"),

@@ -9,6 +9,8 @@ broadcast by adaptive execution when their measured size allows.
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -139,7 +141,7 @@ def management_cube(feed: DataFrame, holders: DataFrame, branch_offices: DataFra
 
     ``grouped_by`` names the attributes a row is grouped by, so that a missing value
     and a subtotal stay apart.  Transactions are first added up per customer, branch,
-    channel and year: the sixteen groupings then work on those totals.
+    channel and year, then per block of customers: the sixteen groupings work on those.
     """
     txn = E.successful(feed, ["transaction_date", "branch_id", "customer_id", "channel_id", "amount"])
     per = _per_key(txn, [F.year("transaction_date").alias("year"), "branch_id", "channel_id", "customer_id"])
@@ -148,11 +150,17 @@ def management_cube(feed: DataFrame, holders: DataFrame, branch_offices: DataFra
         .join(E.channels(service_channels).select("channel_id", "channel_name"), "channel_id", "left")
         .join(E.customers(holders).select("customer_id", "segment"), "customer_id", "left")
     )
-    out = named.cube(*CUBE_ATTRIBUTES).agg(
+    # customers as bits, a block of ids per row: subtotals merge the bits instead of repeating every customer
+    block = F.bitmap_bucket_number("customer_id").alias("_block")
+    bits = F.bitmap_construct_agg(F.bitmap_bit_position("customer_id")).alias("_bits")
+    blocks = named.groupBy(*CUBE_ATTRIBUTES, block).agg(F.sum("txn_count").alias("txn_count"), F.sum("total_value").alias("total_value"), bits)
+    sets = [[*kept, "_block"] for n in range(len(CUBE_ATTRIBUTES) + 1) for kept in combinations(CUBE_ATTRIBUTES, n)]
+    merged = blocks.groupingSets([[F.col(c) for c in one] for one in sets], *CUBE_ATTRIBUTES, "_block").agg(
         *[F.grouping(c).alias(f"_all_{c}") for c in CUBE_ATTRIBUTES],
-        F.sum("txn_count").alias("txn_count"),
-        F.countDistinct("customer_id").alias("customer_count"),
-        as_money(F.sum("total_value")).alias("total_value"),
+        F.sum("txn_count").alias("txn_count"), F.bitmap_count(F.bitmap_or_agg("_bits")).alias("customers"), F.sum("total_value").alias("total_value"),
+    )
+    out = merged.groupBy(*CUBE_ATTRIBUTES, *[f"_all_{c}" for c in CUBE_ATTRIBUTES]).agg(
+        F.sum("txn_count").alias("txn_count"), F.sum("customers").alias("customer_count"), as_money(F.sum("total_value")).alias("total_value")
     )
     grouped_by = F.concat_ws(",", *[F.when(F.col(f"_all_{c}") == 0, F.lit(c)) for c in CUBE_ATTRIBUTES])
     return out.select(grouped_by.alias("grouped_by"), *CUBE_ATTRIBUTES, "txn_count", "customer_count", "total_value")

@@ -87,6 +87,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(target))
 
 
+def move_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder to a path that must not exist yet."""
+    fs, path = _jvm_fs(spark, target)
+    if fs.exists(path):
+        raise OSError(f"{target} exists")
+    fs.mkdirs(path.getParent())
+    if not fs.rename(_jvm_fs(spark, source)[1], path):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def new_version_id() -> str:
     return datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
 

@@ -6,7 +6,7 @@ import tempfile
 import pytest
 from pyspark.sql.types import DateType, IntegerType, StringType, StructField, StructType
 
-from bankmart.sources.csv import read_csv_named, read_csv_raw, read_csv_strict, write_csv
+from bankmart.sources.csv import export_csv, read_csv_named, read_csv_raw, read_csv_strict, write_csv
 from bankmart.sources.store import TableStore
 
 
@@ -67,3 +67,14 @@ def test_store_switches_tables_together_and_keeps_old_versions(spark):
     store.publish(second)
     assert store.read("t").count() == 5 and store.read("u").count() == 1
     assert os.path.exists(first["t"].replace("file:", ""))
+
+
+def test_a_new_export_takes_the_place_of_the_old_one(spark):
+    folder = tempfile.mkdtemp(prefix="export-")
+    for rows in ([(1, "a"), (2, None)], [(k, "b") for k in range(30)]):
+        report = spark.createDataFrame(rows, "id long, name string").repartition(4).orderBy("id")
+        assert export_csv(spark, report, folder, "monthly") == f"{folder}/monthly"
+        files = [f for f in os.listdir(f"{folder}/monthly") if f.endswith(".csv")]
+        lines = open(f"{folder}/monthly/{files[0]}").read().splitlines()
+        assert len(files) == 1 and lines == ["id,name", *[f"{k},{name or ''}" for k, name in rows]]
+    assert len(os.listdir(f"{folder}/_earlier")) == 1 and os.listdir(f"{folder}/_new") == []
