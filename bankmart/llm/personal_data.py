@@ -143,7 +143,7 @@ def find_personal_data(docs: DataFrame, spans_column: str = "spans") -> DataFram
     escaped = F.concat(F.lit(r"\Q"), F.replace("word", F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))
     listed = lambda which: F.array_join(F.array_sort(F.collect_set(F.when(which, escaped))), "|")
     words = held.join(telling, ["rank", "value"]).groupBy("doc_id").agg(listed(F.col("removed")).alias("remove"), listed(~F.col("removed")).alias("general"))
-    more = found.join(words, "doc_id", "left")
+    more = found.join(words.withColumnRenamed("doc_id", "_held_by"), F.col("doc_id").eqNullSafe(F.col("_held_by")), "left")
     ranked = lambda s, rank: F.struct(s["start"].alias("start"), rank.alias("rank"), s["end"].alias("end"))
     parts = [F.transform("entities", lambda s: ranked(s, s["rank"]))]
     none = F.array().cast("array<struct<start:bigint,rank:int,end:bigint>>")
