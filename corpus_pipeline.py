@@ -3,12 +3,17 @@
 Toxic documents go first, then those that the quality rules reject, then all but
 one of each group of near duplicates.  Personal data in the rest is masked, and
 the texts are packed into training sequences.
+
+Every row is a document of its own: ids may be missing or repeated.  A NULL or empty
+text fails the quality rules.  Columns beside those that a stage needs are kept, and
+an empty table gives an empty result.
 """
 
 from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,25 +25,44 @@ from bankmart.llm.quality import quality_rules
 from bankmart.llm.toxicity import detect_toxicity
 
 
-def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose id is in ``kept``."""
-    return docs.join(kept.select("doc_id").distinct(), "doc_id", "left_semi").select(*docs.columns)
+def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` with a number for each row as ``doc_id``: its file and its place in it."""
+    rows = docs.withColumns({"_file": F.col("_metadata.file_path"), "_place": F.col("_metadata.row_index")})
+    names = [r[0] for r in rows.select("_file").distinct().orderBy("_file").collect()]
+    files = spark.createDataFrame(list(enumerate(names)), "_number long, _file string")
+    return rows.join(F.broadcast(files), "_file").withColumn("doc_id", F.shiftleft("_number", 40) + F.col("_place")).drop("_file", "_place", "_number")
+
+
+def _only(docs: DataFrame, numbered: DataFrame, kept: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose numbers are in ``kept``."""
+    own = numbered.withColumnRenamed("doc_id", "_row").withColumn("doc_id", F.col("_own_id"))
+    return own.join(kept.select(F.col("doc_id").alias("_row")), "_row", "left_semi").select(*docs.columns)
+
+
+def _keep(spark: SparkSession, docs: DataFrame, judge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows that ``judge`` keeps.
+
+    It sees every row under a number of its own, so rows without an id and rows that
+    repeat one are judged by themselves.
+    """
+    numbered = _numbered(spark, docs.withColumn("_own_id", F.col("doc_id")))
+    return _only(docs, numbered, judge(numbered.drop("_own_id")))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that a machine trained on ``labels`` does not find toxic."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    return _only(docs, detect_toxicity(docs, docs, labels).where("predicted = 0"))
+    return _keep(spark, docs, lambda rows: detect_toxicity(rows, docs, labels).where("predicted = 0"))
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that pass the quality rules."""
-    return _only(docs, quality_rules(docs).where("kept"))
+    return _keep(spark, docs, lambda rows: quality_rules(rows).where("kept"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    return _only(docs, near_duplicates(docs).where("kept"))
+    """Keep one document of each group of near duplicates, and one row of exact repeats."""
+    return _keep(spark, docs, lambda rows: near_duplicates(rows).where("kept"))
 
 
 def mask_personal(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
