@@ -23,11 +23,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+#: What may stand in a tag.  A "<" outside quotes begins a new one, so a tag that is never closed is not read to the end of the page.
+_INSIDE = r"""(?:"[^"]*"|'[^']*'|[^'"<>])*"""
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|textarea|title|template|noscript|svg|iframe|select)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][\w:-]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|<[!?][^>]*>",
+    rf"<!--.*?(?:-->|\Z)|<(script|style|textarea|title|template|noscript|svg|iframe|select)\b{_INSIDE}>.*?(?:</\1\s*>|\Z)"
+    rf"|<(/?)([a-zA-Z][\w:-]*)({_INSIDE})>|<[!?][^<>]*>",
     re.S | re.I,
 )
+_TAG_START = re.compile("<[a-zA-Z/!]")
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _WORD = re.compile(r"[a-z]+")
 #: A name such as has-sidebar says what an element has or lacks, not what it is.
@@ -49,6 +52,8 @@ _SIBLINGS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "
 _ENDS_PARAGRAPH = frozenset("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split())
 #: A text on this many pages of a host, always the same, belongs to the template.
 CONSTANT_PAGES = 5
+#: That holds if the texts that do change make up this share of a page; otherwise its pages are copies.
+CHANGING_SHARE = 0.2
 
 
 def blocks(page: str) -> Iterator[tuple[str, str]]:
@@ -102,7 +107,7 @@ def blocks(page: str) -> Iterator[tuple[str, str]]:
         path = "/".join(label for _, label in open_ if label)
     if at < len(page):
         rest = page[at:]
-        parts.append(rest[: rest.rfind("<")] if re.search(r"<[a-zA-Z/!][^>]*\Z", rest) else rest)
+        parts.append(rest[: rest.rfind("<")] if _TAG_START.search(rest, rest.rfind(">") + 1) else rest)
     if parts and (found := text()):
         yield path, found
 
@@ -181,7 +186,10 @@ def article(slots: dict[str, list]) -> frozenset[str]:
             inside = inside if sum(slots[p][0] for p in inside) > sum(slots[p][0] for p in own) else []
         if inside:
             return frozenset(inside)
-    own = [p for p in own if not slots[p][1]]
+    changing = [p for p in own if not slots[p][1]]
+    # where pages are copies of each other, their article repeats as well
+    if sum(slots[p][0] for p in changing) >= CHANGING_SHARE * sum(slots[p][0] for p in own):
+        own = changing
     sizes: dict[str, float] = {}
     for path in own:
         parent = path.rpartition("/")[0]

@@ -10,6 +10,7 @@ import hashlib
 import math
 import os
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -248,6 +249,23 @@ def test_each_layout_of_a_host_keeps_its_article(spark):
     assert {r.page_id: r.text for r in html.extract_text(pages).collect()} == {r[0]: r[3] for r in rows}
 
 
+def test_copies_of_a_page_keep_their_text(spark):
+    text = words(3, 50)
+    menu = "<ul><li>Home</li></ul>"
+    rows = [(k, "http://a.example/", f"<body>{menu}<div><p>{text}</p></div></body>") for k in range(6)]
+    rows += [(10 + k, "http://b.example/", f"<body><b>{k}</b><div><p>{text}</p></div></body>") for k in range(6)]
+    rows += [(20 + k, "http://c.example/", f"<body>{menu}<div><p>{words(k, 50)}</p></div></body>") for k in range(6)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in html.extract_text(pages).collect()} == {k: words(k - 20, 50) if k >= 20 else text for k, _, _ in rows}
+
+
+def test_tags_that_are_never_closed_take_linear_time():
+    for broken in ("<b ", "</ ", '<b "', "<script ", "<!", "<b '\"", "<"):
+        start = time.process_time()
+        found = list(html.blocks(f"<p>One</p>{broken * (1_000_000 // len(broken))}"))
+        assert found[0] == ("p", "One") and time.process_time() - start < 2, broken
+
+
 def test_neighbours_reach_the_recall_and_break_ties_by_id(spark):
     x = np.random.default_rng(2).normal(size=(1500, 16))
     x[700:900] = x[700]
