@@ -21,8 +21,10 @@ from bankmart.sources.store import checkpointed
 #: Curves, key ranges on each of them, and the dimensions and bits of a key.
 CURVES, RANGES = 24, 60
 DIMENSIONS, BITS = 8, 7
-#: Rows of a range that one task compares at a time; longer ranges are split.
+#: Rows of a range that one task holds at a time; longer ranges are split.
 RANGE_ROWS = 20_000
+#: Queries that are compared with them at once.
+QUERY_ROWS = 256
 #: Candidates of a query that are ranked by exact distance, for each neighbour asked for.
 SHORTLIST = 4
 
@@ -93,8 +95,8 @@ def _on_curves(batches: Iterator[pa.RecordBatch], center: np.ndarray, spread: np
 
 
 def _nearest(batches: Iterator[pa.RecordBatch], keep: int) -> Iterator[pa.RecordBatch]:
-    """The ``keep`` nearest candidates of each query in each range; rows come sorted by range, its queries first."""
-    group, queries = None, None
+    """The ``keep`` nearest candidates of each query in each part of a range; rows come sorted by part, its candidates first."""
+    group, held, known = None, [], None
 
     def vectors(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         x = np.frombuffer(b"".join(rows.column("vector").to_pylist()), np.int16).reshape(rows.num_rows, -1)
@@ -102,29 +104,41 @@ def _nearest(batches: Iterator[pa.RecordBatch], keep: int) -> Iterator[pa.Record
 
     for batch in batches:
         keys = np.stack([batch.column(k).to_numpy() for k in range(3)], axis=1)
-        cuts = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1), len(keys)]
+        asks = batch.column("asks").to_numpy(zero_copy_only=False)
+        cuts = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1) | (asks[1:] != asks[:-1])) + 1), len(keys)]
         for a, b in zip(cuts, cuts[1:]):
             if a == b:
                 continue
             if tuple(keys[a]) != group:
-                group, queries = tuple(keys[a]), []
-            rows = batch.slice(a, b - a)
-            asks = rows.column("asks").to_numpy(zero_copy_only=False)
-            if asks.any():
-                queries.append(vectors(rows.filter(pa.array(asks))))
-            if asks.all() or not queries:
+                group, held, known = tuple(keys[a]), [], None
+            if not asks[a]:
+                held.append(vectors(batch.slice(a, b - a)))
                 continue
-            ids, x = vectors(rows.filter(pa.array(~asks)))
-            for query_ids, q in queries:
-                distance = (q**2).sum(axis=1)[:, None] + (x**2).sum(axis=1) - 2 * q @ x.T
+            if not held:
+                continue
+            known = known or tuple(map(np.concatenate, zip(*held)))
+            ids, x = known
+            lengths = (x**2).sum(axis=1)
+            for at in range(a, b, QUERY_ROWS):
+                query_ids, q = vectors(batch.slice(at, min(QUERY_ROWS, b - at)))
+                distance = (q**2).sum(axis=1)[:, None] + lengths - 2 * q @ x.T
                 distance[query_ids[:, None] == ids] = np.inf
-                best = np.argsort(distance, axis=1, kind="stable")[:, :keep]
+                best = np.argpartition(distance, min(keep, len(ids)) - 1, axis=1)[:, :keep]
                 value = np.take_along_axis(distance, best, 1)
                 fine = np.isfinite(value)
                 columns = [np.broadcast_to(query_ids[:, None], best.shape)[fine], ids[best][fine], value[fine]]
                 yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["query_id", "vec_id", "near"])
 
 
+def range_parts(cuts: list[int], rows: int) -> list[int]:
+    """In how many parts each range between ``cuts``, quantiles of ``rows`` keys, is compared.
+
+    A key that many vectors share is several quantiles at once; all its vectors lie in the range after the last of them.
+    """
+    share = rows / (len(cuts) + 1)
+    return [-(-int(share * (1 + (cuts.count(cuts[k - 1]) - 1 if k else 0))) // RANGE_ROWS) or 1 for k in range(len(cuts) + 1)]
+
+
 def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, curves: int = CURVES, ranges: int = RANGES) -> DataFrame:
     """The ``k`` nearest rows of each row where ``is_query`` holds: ``query_id, rank, vec_id, score``.
 
@@ -133,7 +147,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, curves
     Vectors that are NULL, zero, hold a NULL or non-finite component or have another length than
     most take no part.  Of equal vectors only the ``k`` + 1 smallest ids can be among the
     nearest, so only they are candidates.  Every curve compares a query with three of
-    ``ranges`` parts of the table: vectors without any structure need many curves.
+    ``ranges`` parts of the table: vectors without any structure need many curves.  Small tables
+    have fewer parts, and the smallest are compared as a whole.
     Needs ``spark.checkpoint.dir``.
     """
     value = F.transform("embedding", lambda x: x.cast("double"))
@@ -156,17 +171,22 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, curves
     spread = np.sqrt(np.maximum(np.sum([m.square for m in moments], axis=0) / n - center**2, 0))
 
     keyed = partial(_on_curves, center=center, spread=spread, curves=curves)
-    shares = [i / ranges for i in range(1, ranges)]
-    keys = rows.where("not asks").mapInArrow(partial(keyed, bounds=None), "curve int, key long")
-    cuts = keys.groupBy("curve").agg(F.percentile_approx("key", shares, 10_000).alias("cuts")).orderBy("curve").collect()
-    placed = rows.mapInArrow(partial(keyed, bounds=np.array([c.cuts for c in cuts])), "curve int, part long, vec_id long, asks boolean, vector binary, scale double")
-
-    splits = -(-n // (ranges * RANGE_ROWS))
-    every_split = F.explode(F.sequence(F.lit(0), F.lit(splits - 1)))
+    # a range has several times the neighbours asked for, so a small table has few ranges or a single one
+    ranges = max(1, min(ranges, n // (4 * (k + 1))))
+    cuts = [[] for _ in range(curves)]
+    if ranges > 1:
+        shares = [i / ranges for i in range(1, ranges)]
+        keys = rows.where("not asks").mapInArrow(partial(keyed, bounds=None), "curve int, key long")
+        cuts = [c.cuts for c in keys.groupBy("curve").agg(F.percentile_approx("key", shares, 10_000).alias("cuts")).orderBy("curve").collect()]
+    placed = rows.mapInArrow(partial(keyed, bounds=np.array(cuts)), "curve int, part long, vec_id long, asks boolean, vector binary, scale double")
+
+    parts = [(curve, part, splits) for curve, own in enumerate(cuts) for part, splits in enumerate(range_parts(own, n))]
+    parts = F.broadcast(vectors.sparkSession.createDataFrame(parts, "curve int, part long, splits int"))
     columns = ["asks", "vec_id", "vector", "scale"]
-    candidates = placed.where("not asks").select("curve", "part", F.pmod(F.hash("vec_id"), F.lit(splits)).alias("split"), *columns)
-    queries = placed.where("asks").withColumn("part", F.explode(F.sequence(F.col("part") - 1, F.col("part") + 1))).select("curve", "part", every_split.alias("split"), *columns)
-    dealt = candidates.unionByName(queries).repartition("curve", "part", "split").sortWithinPartitions("curve", "part", "split", F.desc("asks"))
+    candidates = placed.where("not asks").join(parts, ["curve", "part"]).select("curve", "part", F.pmod(F.hash("vec_id"), "splits").alias("split"), *columns)
+    around = placed.where("asks").withColumn("part", F.explode(F.sequence(F.col("part") - 1, F.col("part") + 1))).join(parts, ["curve", "part"])
+    queries = around.select("curve", "part", F.explode(F.sequence(F.lit(0), F.col("splits") - 1)).alias("split"), *columns)
+    dealt = candidates.unionByName(queries).repartition("curve", "part", "split").sortWithinPartitions("curve", "part", "split", "asks")
     found = dealt.mapInArrow(partial(_nearest, keep=k + 5), "query_id long, vec_id long, near double")
 
     merged = found.groupBy("query_id", "vec_id").agg(F.min("near").alias("near"))

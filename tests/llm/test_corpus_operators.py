@@ -285,6 +285,24 @@ def test_neighbours_reach_the_recall_and_break_ties_by_id(spark):
     assert neighbours.nearest_neighbours(vectors.where("false"), F.lit(True)).count() == 0
 
 
+@pytest.mark.parametrize("n", [1, 8, 60])
+def test_small_tables_return_every_neighbour_due(spark, n):
+    x = np.random.default_rng(n).normal(size=(n, 6))
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    got = {(r.query_id, r["rank"]): r.vec_id for r in neighbours.nearest_neighbours(vectors, F.col("vec_id") % 7 == 0).collect()}
+    want = {}
+    for q in range(0, n, 7):
+        near = [i for i in np.argsort(((x - x[q]) ** 2).sum(axis=1)) if i != q][:10]
+        want |= {(q, rank): i for rank, i in enumerate(near, 1)}
+    assert got == want
+
+
+def test_a_key_of_many_vectors_is_compared_in_parts():
+    cuts = [5, 9, 9, 9, 9, 12]
+    assert neighbours.range_parts(cuts, 7 * neighbours.RANGE_ROWS) == [1, 1, 4, 4, 4, 4, 1]
+    assert neighbours.range_parts([], 8) == [1]
+
+
 def test_digests_are_of_the_decoded_text(docs, tokenizer_dir):
     rows = bpe.encode_digests(docs, os.path.join(tokenizer_dir, "byte_bpe_multi_50k.tiktoken")).collect()
     assert {r.doc_id: r.decoded_sha256 for r in rows} == {i: hashlib.sha256((t or "").encode()).hexdigest() for i, t in enumerate(TEXTS)}
