@@ -5,7 +5,10 @@ those is not enough if a word next to them hardly occurs anywhere else: who know
 the word can guess the entity.  Co-occurrence in the whole corpus measures this.
 The disclosure of a word about an entity is their pointwise mutual information as a
 share of the entity's own information, 1 for a word that never occurs without it.
-Words above one limit are generalised, above a higher one removed.
+Words above one limit are generalised, above a higher one removed.  Most values are used
+once or twice, so the groups that they belong to are protected as well: a mail domain, a
+network, a card issuer, an area code.  A name that always stands beside addresses of one
+firm gives the firm away, however often each address is used.
 """
 
 from __future__ import annotations
@@ -95,13 +98,33 @@ def _entities(text: Column) -> Column:
     return F.array_sort(F.concat(*map(of_kind, PATTERNS)))
 
 
+def _group(rank: Column, value: Column) -> Column:
+    """The group of an entity: its mail domain, network, card issuer or area. No entity's own value ends in ``*``."""
+    digits = _digits(value)
+    groups = {
+        "email": F.substring_index(lowered(value), "@", -1),
+        "ip": F.substring_index(value, ".", 3),
+        "card": F.substring(digits, 1, 6),
+        "phone": F.substring(digits, 1, 6),
+    }
+    return F.concat(F.get(F.array(*[groups[k] for k in PATTERNS]), rank), F.lit("*"))
+
+
+def _words(part: Column) -> Column:
+    return F.filter(F.split(lowered(part), f"{SPACE}+"), lambda w: F.length(w) > 0)
+
+
+def _context() -> Column:
+    """The words on either side of entity ``e`` in ``text``."""
+    before = _words(F.substring(F.col("text"), F.greatest(F.col("e.start") - 199, F.lit(1)).cast("int"), F.least(F.col("e.start"), F.lit(200)).cast("int")))
+    after = _words(F.substring(F.col("text"), (F.col("e.end") + 1).cast("int"), F.lit(200)))
+    return F.concat(F.slice(F.reverse(before), 1, NEAR), F.slice(after, 1, NEAR))
+
+
 def _telling_words(found: DataFrame, docs: DataFrame) -> DataFrame:
-    """``rank, value, word, removed``: the words that give an entity away."""
-    words = lambda part: F.filter(F.split(lowered(part), f"{SPACE}+"), lambda w: F.length(w) > 0)
-    before = words(F.substring(F.col("text"), F.greatest(F.col("e.start") - 199, F.lit(1)).cast("int"), F.least(F.col("e.start"), F.lit(200)).cast("int")))
-    after = words(F.substring(F.col("text"), (F.col("e.end") + 1).cast("int"), F.lit(200)))
-    near = F.concat(F.slice(F.reverse(before), 1, NEAR), F.slice(after, 1, NEAR))
-    windows = found.select("text", F.explode("entities").alias("e")).select("e.rank", "e.value", near.alias("near"))
+    """``rank, value, word, removed``: the words that give an entity or its group away."""
+    windows = found.select("text", F.explode("entities").alias("e")).select("e.rank", "e.value", _context().alias("near"))
+    windows = windows.select("rank", F.explode(F.array("value", _group(F.col("rank"), F.col("value")))).alias("value"), "near")
     windows = checkpointed(windows.groupBy("rank", "value", "near").agg(F.count(F.lit(1)).alias("copies")))
     shared = windows.select("rank", "value", "near", "copies", F.explode(F.array_distinct("near")).alias("word"))
     # words that meet an entity in independent contexts have ever new words around them; in edited copies those repeat
@@ -115,7 +138,7 @@ def _telling_words(found: DataFrame, docs: DataFrame) -> DataFrame:
     together = shared.groupBy("rank", "value", "word").agg(F.count(F.lit(1)).alias("contexts"), F.sum("copies").alias("together"))
     candidates = checkpointed(together.where(F.col("contexts") >= LEAST_CONTEXTS).join(support.select("rank", "value", "word"), ["rank", "value", "word"]))
     # rarer words cannot be candidates
-    counts = docs.select(F.explode(words(F.col("text"))).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    counts = docs.select(F.explode(_words(F.col("text"))).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
     counts = checkpointed(counts.where(F.col("n") >= LEAST_CONTEXTS))
     total = docs.agg(F.sum(F.regexp_count("text", F.lit(f"{NOT_SPACE}+")))).first()[0] or 1
     entities = windows.groupBy("rank", "value").agg(F.sum("copies").alias("entity_n"))
@@ -132,17 +155,21 @@ def find_personal_data(docs: DataFrame, spans_column: str = "spans") -> DataFram
     ``docs`` needs ``doc_id`` and ``text``; all its rows and columns are returned, but
     for an earlier one of the same name as ``spans_column``.
     A NULL or empty text has no spans.  Telling words are marked in the documents
-    that hold the entity they give away.  Needs ``spark.checkpoint.dir``.
+    that hold the entity they give away; those of a group, where they stand beside one of its entities.  Needs ``spark.checkpoint.dir``.
     """
     text = F.coalesce("text", F.lit(""))
     found = checkpointed(
         docs.select("doc_id", "text").where(text.rlike("[0-9@]")).withColumn("entities", _entities(text)).where(F.size("entities") > 0).distinct()
     )
-    telling = _telling_words(found, docs)
-    held = found.select("doc_id", F.explode("entities").alias("e")).select("doc_id", "e.rank", "e.value")
+    telling = checkpointed(_telling_words(found, docs))
+    each = found.select("doc_id", "text", F.explode("entities").alias("e"))
+    by_value = each.select("doc_id", "e.rank", "e.value").join(telling, ["rank", "value"])
+    # a group can have many telling words, so a document looks only for those beside its own entities
+    beside = each.select("doc_id", "e.rank", _group(F.col("e.rank"), F.col("e.value")).alias("value"), F.explode(F.array_distinct(_context())).alias("word"))
+    held = by_value.unionByName(beside.join(telling, ["rank", "value", "word"]))
     escaped = F.concat(F.lit(r"\Q"), F.replace("word", F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))
     listed = lambda which: F.array_join(F.array_sort(F.collect_set(F.when(which, escaped))), "|")
-    words = held.join(telling, ["rank", "value"]).groupBy("doc_id").agg(listed(F.col("removed")).alias("remove"), listed(~F.col("removed")).alias("general"))
+    words = held.groupBy("doc_id").agg(listed(F.col("removed")).alias("remove"), listed(~F.col("removed")).alias("general"))
     more = found.join(words.withColumnRenamed("doc_id", "_held_by"), F.col("doc_id").eqNullSafe(F.col("_held_by")), "left")
     ranked = lambda s, rank: F.struct(s["start"].alias("start"), rank.alias("rank"), s["end"].alias("end"))
     parts = [F.transform("entities", lambda s: ranked(s, s["rank"]))]
