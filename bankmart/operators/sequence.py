@@ -35,6 +35,23 @@ def running_total(
     return joined.withColumn(out, total.cast(out_type)).drop("_bucket", "_offset")
 
 
+def running_best(
+    df: DataFrame, key: str, order: Sequence[str], value: str, bucket: Column, out: str, largest: bool = True
+) -> DataFrame:
+    """Running maximum of ``value`` per ``key`` in ``order``, or the minimum if not ``largest``; NULLs are passed over.
+
+    ``bucket`` must not decrease along ``order``, as in ``running_total``.
+    """
+    pick, of = (F.max, F.greatest) if largest else (F.min, F.least)
+    b = df.withColumn("_bucket", bucket)
+    before = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    best = b.groupBy(key, "_bucket").agg(pick(value).alias("_best"))
+    carried = best.select(key, "_bucket", pick("_best").over(before).alias("_carried"))
+    inside = Window.partitionBy(key, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    joined = b.join(carried, [key, "_bucket"])
+    return joined.withColumn(out, of(F.col("_carried"), pick(value).over(inside))).drop("_bucket", "_carried")
+
+
 def sessionize(df: DataFrame, key: str, ts: str, gap_seconds: int, bucket: Column, out: str = "session_start") -> DataFrame:
     """Label each row with the start of its session.
 
