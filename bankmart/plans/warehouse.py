@@ -22,7 +22,7 @@ from bankmart.operators.versions import conform
 from bankmart.plans import entities as E
 from bankmart.plans.monthly_fact import FACT, check_fact_dates, current_for_fact, read_fact, stage_load, stamp
 from bankmart.sources.catalog import SCHEMAS, Sources
-from bankmart.sources.csv import check_csv_types, read_csv_strict
+from bankmart.sources.csv import take_in_csv
 from bankmart.sources.store import TableStore, checkpointed, source_tag, workspace
 
 CALENDAR_START = date(2023, 1, 1)
@@ -130,12 +130,7 @@ class StarSources:
         A missing file, a wrong header or a value that does not fit its type raises here, before a load can write.
         """
         files = {f.name: f.name for f in fields(cls) if f.name not in ("public_holidays", "calendar")} | {"calendar": "calendar_dimension"}
-        schemas = {name: StructType.fromDDL(SCHEMAS[file]) for name, file in files.items()}
-        tables = {name: read_csv_strict(spark, f"{folder}/{file}.csv", schemas[name]) for name, file in files.items()}
-        for name, file in files.items():
-            check_csv_types(spark, f"{folder}/{file}.csv", schemas[name])
-        return cls(**tables)
-
+        return cls(**{name: take_in_csv(spark, f"{folder}/{file}.csv", StructType.fromDDL(SCHEMAS[file])) for name, file in files.items()})
 
     def days(self, spark: SparkSession, start: date, end: date) -> DataFrame:
         """The calendar, from ``start`` to ``end`` if it has to be built."""
