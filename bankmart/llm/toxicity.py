@@ -6,6 +6,10 @@ out.  The kernel counts common subsequences of three characters; each gap lowers
 their weight.  Nystroem landmarks turn the kernel into a linear machine whose
 weights fold back onto the subsequences, so that a text is scored by looking up
 the subsequences of its words.  A document is as toxic as its most toxic string.
+
+Some insults are made of ordinary words.  A second machine of the same kind reads
+every two neighbouring words as one string.  It learns from the toxic documents
+in which the first one finds nothing.
 """
 
 from __future__ import annotations
@@ -78,15 +82,23 @@ def _matrix(strings: list[bytes]) -> np.ndarray:
 
 @dataclass
 class Machine:
-    """Weights of all subsequences, and the line from a document's highest value to its probability."""
+    """Weights of all subsequences, in words and in pairs of words, and the line from a document's highest values to its probability.
+
+    There are no weights for what the labelled documents say nothing about.
+    """
 
-    weights: np.ndarray
-    slope: float
-    offset: float
+    words: np.ndarray | None = None
+    pairs: np.ndarray | None = None
+    line: tuple[float, float, float] = (0.0, 0.0, -4.0)
 
-    def values(self, text: np.ndarray) -> np.ndarray:
-        codes, weights = subsequences(text)
-        return (self.weights[codes] * weights).sum(axis=1)
+    def probability(self, word: np.ndarray, pair: np.ndarray) -> np.ndarray:
+        a, b, c = self.line
+        return 1 / (1 + np.exp(-np.clip(a * word + b * pair + c, -50, 50)))
+
+
+def _values(weights: np.ndarray, text: np.ndarray) -> np.ndarray:
+    codes, by_code = subsequences(text)
+    return (weights[codes] * by_code).sum(axis=1)
 
 
 def _separate(x: np.ndarray, y: np.ndarray, importance: np.ndarray, penalty: float = 1.0) -> np.ndarray:
@@ -141,8 +153,7 @@ def fit_strings(toxic: list[bytes], clean: list[bytes], landmarks: int = LANDMAR
         w = _separate(x, label, importance)
         weights = np.zeros(64**3, np.float32)
         weights[own] = by_column[1:] @ (root @ w[:-1])
-        machine = Machine(weights, 1.0, 0.0)
-        scores = np.concatenate([machine.values(part) for part in np.array_split(good, -(-len(good) // 4096))])
+        scores = np.concatenate([_values(weights, part) for part in np.array_split(good, -(-len(good) // 4096))])
         worst = np.argsort(-scores)[:1000]
         hard = worst[: landmarks // 2]
         chosen = np.union1d(chosen, worst)
@@ -171,6 +182,43 @@ def strings_of(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
     return begin, np.minimum(end[source], begin + WINDOW), doc[source], before[source].astype(np.uint64)
 
 
+@dataclass
+class Pairs:
+    """All neighbouring words of a block: the document and the hash of each pair, and the hash of the word before it."""
+
+    block: Block
+
+    def __post_init__(self) -> None:
+        self.start, self.end, first = self.block.words()
+        doc = np.repeat(np.arange(self.block.rows), np.diff(first))
+        h = span_hashes(self.block.data, self.start, self.end, fold=True)
+        self.left = np.flatnonzero(doc[1:] == doc[:-1])
+        self.doc = doc[self.left]
+        self.hashes = h[self.left] * np.uint64(31) + h[self.left + 1]
+        inside = (self.left > 0) & (doc[self.left - 1] == self.doc)
+        self.before = np.where(inside, h[self.left - 1], np.uint64(0))
+
+    def text(self, at: np.ndarray) -> np.ndarray:
+        """A row for each of the pairs ``at``: the end of the first word and the beginning of the second, in lower case and without a gap."""
+        left, half = self.left[at], WINDOW // 2
+        place = self.end[left][:, None] + np.arange(-half, 0)
+        tail = np.where(place >= self.start[left][:, None], self.block.data[np.maximum(place, 0)], 0)
+        length = self.end[left + 1] - self.start[left + 1]
+        head = padded(self.block.data, self.start[left + 1], np.minimum(length, half), half)
+        out = np.concatenate((tail, head), axis=1).astype(np.uint8)
+        return np.where((out >= 65) & (out <= 90), out + 32, out).astype(np.uint8)
+
+
+def _pair_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Distinct pairs of neighbouring words with the word before them."""
+    for batch in batches:
+        for block in text_blocks(batch.column(0)):
+            pairs = Pairs(block)
+            _, at = np.unique(pairs.hashes * np.uint64(31) + pairs.before, return_index=True)
+            rows = pa.Array.from_buffers(pa.binary(WINDOW), len(at), [None, pa.py_buffer(pairs.text(at).tobytes())])
+            yield pa.RecordBatch.from_arrays([rows.cast(pa.binary()), pa.array(pairs.before[at].view(np.int64))], ["string", "before"])
+
+
 def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Distinct strings with the word before them, of labelled texts."""
     for batch in batches:
@@ -185,36 +233,85 @@ def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _highest(batches: Iterator[pa.RecordBatch], machine: Broadcast, run: str) -> Iterator[pa.RecordBatch]:
-    """Each text's highest value over its strings, and the probability that it gives."""
-    model, cache = machine.value, worker_state(run, lambda: WordCache(1, 1 << 21))
+    """Each text's highest values over its words and over its pairs of words, and the probability that they give."""
+    model = machine.value
+    cached_words, cached_pairs = worker_state(run, lambda: (WordCache(1, 1 << 21), WordCache(1, 1 << 21 if model.pairs is not None else 1)))
 
-    def values(block: Block, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    def word_values(block: Block, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         out = np.zeros((len(start), 1), np.float32)
         for width, group in by_width(end - start, (4, 6, 8, 10, 12, 16, WINDOW)):
             for at in np.array_split(group, -(-len(group) * width // 50_000)):
-                out[at, 0] = model.values(padded(block.data, start[at], end[at] - start[at], width))
+                out[at, 0] = _values(model.words, padded(block.data, start[at], end[at] - start[at], width))
         return out
 
+    def pair_values(pairs: Pairs, wanted: np.ndarray) -> np.ndarray:
+        parts = np.array_split(wanted, -(-len(wanted) // 2000))
+        return np.concatenate([_values(model.pairs, pairs.text(at)) for at in parts])[:, None]
+
     for batch in batches:
         for block in text_blocks(batch.column(1)):
-            start, end, doc, _ = strings_of(block)
-            h = span_hashes(block.data, start, end, fold=True)
-            found = cache.rows(h, lambda at: values(block, start[at], end[at]))[:, 0]
-            highest = np.full(block.rows, -2.0)
-            np.maximum.at(highest, doc, found)
-            score = 1 / (1 + np.exp(-np.clip(model.slope * highest + model.offset, -50, 50)))
+            word, pair = np.full(block.rows, -2.0), np.full(block.rows, -2.0)
+            if model.words is not None:
+                start, end, doc, _ = strings_of(block)
+                h = span_hashes(block.data, start, end, fold=True)
+                np.maximum.at(word, doc, cached_words.rows(h, lambda at: word_values(block, start[at], end[at]))[:, 0])
+            if model.pairs is not None:
+                pairs = Pairs(block)
+                np.maximum.at(pair, pairs.doc, cached_pairs.rows(pairs.hashes, lambda at: pair_values(pairs, at))[:, 0])
             ids = batch.column(0).slice(block.first, block.rows)
-            yield pa.RecordBatch.from_arrays([ids, pa.array(highest), pa.array(score)], ["doc_id", "value", "score"])
+            columns = [ids, pa.array(word), pa.array(pair), pa.array(model.probability(word, pair))]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "word", "pair", "score"])
 
 
 def score_texts(docs: DataFrame, machine: Machine) -> DataFrame:
+    """``doc_id, word, pair, score``: the highest values of each text and its probability."""
     id_type = docs.schema["doc_id"].dataType.simpleString()
     sent = docs.sparkSession.sparkContext.broadcast(machine)
     return docs.select("doc_id", "text").mapInArrow(
-        partial(_highest, machine=sent, run=uuid.uuid4().hex), f"doc_id {id_type}, value double, score double"
+        partial(_highest, machine=sent, run=uuid.uuid4().hex), f"doc_id {id_type}, word double, pair double, score double"
     )
 
 
+def _fit_line(word: np.ndarray, pair: np.ndarray, toxic: np.ndarray) -> tuple[float, float, float]:
+    """Logistic regression of the labels on the highest values."""
+    line = np.zeros(3)
+    x = np.stack((word, pair, np.ones(len(word))), axis=1)
+    x[:, :2] *= x[:, :2].std(axis=0) > 0
+    for _ in range(50):
+        p = 1 / (1 + np.exp(-np.clip(x @ line, -50, 50)))
+        line += np.linalg.solve((x * (p * (1 - p) + 1e-6)[:, None]).T @ x + 1e-2 * np.eye(3), x.T @ (toxic - p) - 1e-2 * line)
+    return tuple(map(float, line))
+
+
+def _least_contexts(types: int, share: float) -> float:
+    """So many contexts in a row, all toxic, are no accident in any of ``types`` strings if ``share`` of all contexts is toxic."""
+    return max(3.0, math.log(types / CHANCE) / -math.log(share))
+
+
+def _toxic_pairs(missed: DataFrame, clean: DataFrame, share: float) -> tuple[list[bytes], list[bytes]]:
+    """Pairs of words that mark the texts ``missed``, and pairs from the texts ``clean``, half of them with a word of the former.
+
+    A pair marks a text under the same conditions as a word.
+    """
+    contexts = "string binary, before long"
+    toxic = checkpointed(missed.select("text").mapInArrow(_pair_contexts, contexts).distinct().groupBy("string").agg(F.count(F.lit(1)).alias("toxic")))
+    types = toxic.count()
+    if not types:
+        return [], []
+    often = toxic.where(F.col("toxic") >= _least_contexts(types, share))
+    ordinary = clean.select("text").mapInArrow(_pair_contexts, contexts)
+    seen = ordinary.join(often.select("string"), "string").distinct().groupBy("string").agg(F.count(F.lit(1)).alias("clean"))
+    marks = often.join(seen, "string", "left").where("toxic >= 50 * coalesce(clean, 0)")
+    bad = [bytes(r.string) for r in marks.orderBy(F.desc("toxic"), "string").limit(SAMPLE_STRINGS // 20).collect()]
+    if not bad:
+        return [], []
+    half = WINDOW // 2
+    near = F.substring("string", 1, half).isin([b[:half] for b in bad]) | F.substring("string", half + 1, half).isin([b[half:] for b in bad])
+    strings = ordinary.select("string").distinct()
+    drawn = [strings.where(kind).orderBy(F.xxhash64("string")).limit(SAMPLE_STRINGS // 2) for kind in (near, ~near)]
+    return bad, [bytes(r.string) for part in drawn for r in part.collect() if bytes(r.string) not in set(bad)]
+
+
 def train(docs: DataFrame, labels: DataFrame, documents: int = SAMPLE_DOCUMENTS) -> Machine:
     """Fit the machine on at most ``documents`` labelled rows, drawn by a hash of their id.
 
@@ -224,29 +321,35 @@ def train(docs: DataFrame, labels: DataFrame, documents: int = SAMPLE_DOCUMENTS)
     """
     known = labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull())
     chosen = known.select("doc_id", (F.col("toxic") == 1).alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(documents)
-    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    sample = checkpointed(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
     seen = sample.select("text", "toxic").mapInArrow(_contexts, "string binary, before long, toxic boolean").distinct()
     strings = checkpointed(seen.groupBy("string").agg(F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("clean")))
     types, toxic, clean = strings.agg(F.count(F.lit(1)), F.sum("toxic"), F.sum("clean")).first()
     if not toxic or not clean:
-        return Machine(np.zeros(64**3, np.float32), 1.0, -4.0)
-    # so many toxic contexts in a row are no accident in any of the strings
-    least = math.log(types / CHANCE) / math.log((toxic + clean) / toxic)
-    marking = (F.col("toxic") >= max(3.0, least)) & (F.col("toxic") >= 50 * F.col("clean")) & (F.length("string") >= 3)
+        return Machine()
+    share = toxic / (toxic + clean)
+    marking = (F.col("toxic") >= _least_contexts(types, share)) & (F.col("toxic") >= 50 * F.col("clean")) & (F.length("string") >= 3)
     drawn = strings.withColumn("marks", marking).where("marks or clean > 0").where("length(string) >= 2")
     bad = [bytes(r.string) for r in drawn.where("marks").orderBy(F.desc("toxic"), "string").limit(SAMPLE_STRINGS // 20).collect()]
     good = [bytes(r.string) for r in drawn.where("not marks").orderBy(F.xxhash64("string")).limit(SAMPLE_STRINGS).collect()]
-    if not bad or not good:
-        return Machine(np.zeros(64**3, np.float32), 1.0, -4.0)
-    weights = fit_strings(bad, good)
-    scored = score_texts(sample, Machine(weights, 1.0, 0.0)).join(chosen, "doc_id").select("value", "toxic").toPandas()
-    value, toxic = scored["value"].to_numpy(), scored["toxic"].to_numpy().astype(float)
-    line = np.zeros(2)
-    x = np.stack((value, np.ones(len(value))), axis=1)
-    for _ in range(50):
-        p = 1 / (1 + np.exp(-np.clip(x @ line, -50, 50)))
-        line += np.linalg.solve((x * (p * (1 - p) + 1e-6)[:, None]).T @ x + 1e-2 * np.eye(2), x.T @ (toxic - p) - 1e-2 * line)
-    return Machine(weights, float(line[0]), float(line[1]))
+    machine, missed = Machine(), sample.where("toxic")
+    if bad and good:
+        machine, scored = _calibrated(sample, Machine(fit_strings(bad, good)))
+        a, _, c = machine.line
+        missed = sample.join(F.broadcast(scored.where(F.col("toxic") & (a * F.col("word") + c < 0)).select("doc_id").distinct()), "doc_id")
+    bad, good = _toxic_pairs(missed, sample.where("not toxic"), share)
+    if bad and good:
+        machine, _ = _calibrated(sample, Machine(machine.words, fit_strings(bad, good)))
+    return machine
+
+
+def _calibrated(sample: DataFrame, machine: Machine) -> tuple[Machine, DataFrame]:
+    """The machine with its line fitted to ``sample``, and the values of ``sample``."""
+    labels = sample.select("doc_id", "toxic").distinct()
+    scored = checkpointed(score_texts(sample, machine).join(F.broadcast(labels), "doc_id"))
+    rows = scored.select("word", "pair", "toxic").toPandas()
+    line = _fit_line(rows["word"].to_numpy(), rows["pair"].to_numpy(), rows["toxic"].to_numpy().astype(float))
+    return Machine(machine.words, machine.pairs, line), scored
 
 
 def detect_toxicity(docs: DataFrame, training: DataFrame, labels: DataFrame) -> DataFrame:

@@ -216,6 +216,19 @@ def test_toxicity_tolerates_inserted_characters(spark):
     assert got == {i: int(i < 120 and i % 2 == 1 or i in (900, 901)) for i, _ in rows}
 
 
+def test_toxicity_learns_insults_made_of_ordinary_words(spark):
+    # made-up texts: both words also stand in clean texts, but never side by side
+    def text(k: int, middle: str) -> str:
+        return f"{words(k, 8)} {middle} {words(k + 500, 8)}"
+
+    rows = [(k, text(k, "swallow gravel") if k % 2 else text(k, f"swallow {words(k + 900, 2)} gravel")) for k in range(160)]
+    rows += [(1000, text(1000, "Swallow gravel")), (1001, text(1001, "swalow gravel")), (1002, text(1002, "gravel swallow")), (1003, "swallow"), (1004, ""), (1005, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = docs.where("doc_id < 160").select("doc_id", (F.col("doc_id") % 2).cast("int").alias("toxic"))
+    got = {r.doc_id: r.predicted for r in toxicity.detect_toxicity(docs, docs, labels).collect()}
+    assert got == {i: int(i < 160 and i % 2 == 1 or i in (1000, 1001)) for i, _ in rows}
+
+
 def test_articles_are_found_with_and_without_article_elements(spark):
     page = lambda body: f'<html><head><title>T</title><script>if (a < b) "</p>"</script></head><body><nav><a href="/">Home</a></nav>{body}<footer>&copy; x</footer></body></html>'
     rows = [(k, "http://a.example/", page(f'<div class="ad">Buy</div><article><h1>Head {k}</h1><p>One&amp;<b>two</b> \n three<p>Four<div class="comments"><p>me too</p></div></article>')) for k in range(3)]
