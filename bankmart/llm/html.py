@@ -3,9 +3,11 @@
 A page is a stream of tags and texts.  The streams of a host are aligned one
 after another into an expression without alternatives: parts that some page lacks
 become optional, parts that follow themselves become repeated groups, and texts
-that differ become slots.  The wrapper knows how much text each slot has and
-whether it ever changes.  From this follows, for each layout of the host (pages
-with the same slots), which slots hold the article.
+that differ become slots.  Texts that stay the same on every page are constants of
+the template.  From this follows, for each layout of the host (pages with the same
+slots), which slots hold the article: where the pages name it, those inside an
+``article`` or ``main`` element, and elsewhere the element with the most text,
+where groups that come and go count more than what every page has once.
 """
 
 from __future__ import annotations
@@ -56,6 +58,10 @@ CONSTANT_PAGES = 5
 CHANGING_SHARE = 0.2
 
 
+def _digest(path: str, text: str) -> str:
+    return hashlib.blake2b(f"{path} {text}".encode("utf-8", "replace"), digest_size=9).hexdigest()
+
+
 def blocks(page: str) -> Iterator[tuple[str, str]]:
     """The path and the text of every block of a page, in page order.
 
@@ -119,25 +125,36 @@ class Wrapper:
     slots: list[str] = field(default_factory=list)
     optional: set[str] = field(default_factory=set)
     repeated: set[str] = field(default_factory=set)
-    #: Of each slot: characters, pages, and a digest of its text as long as that is always the same.
+    #: Of each slot: characters, pages, and as long as they are always the same: a digest of its text, and how often it follows itself.
     texts: dict[str, list] = field(default_factory=dict)
+    #: Digests of the texts that all pages have in the same slot, and the number of pages.
+    constants: list[str] = field(default_factory=list)
+    pages: int = 0
 
     @staticmethod
     def of_page(page: str) -> Wrapper:
         out = Wrapper()
         for path, text in blocks(page):
+            digest = _digest(path, text)
+            out.constants.append(digest)
             if path in out.texts:
                 # what comes between two uses of a slot repeats with it
                 out.repeated.update(out.slots[out.slots.index(path) :])
                 seen = out.texts[path]
-                seen[0], seen[2] = seen[0] + len(text), None
+                seen[0], seen[2], seen[3] = seen[0] + len(text), None, seen[3] + 1
             else:
                 out.slots.append(path)
-                out.texts[path] = [len(text), 1, hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=12).hexdigest()]
+                out.texts[path] = [len(text), 1, digest, 1]
+        out.constants = list(dict.fromkeys(out.constants))
+        out.pages = int(bool(out.slots))
         return out
 
     def align(self, other: Wrapper) -> None:
         """Generalise this wrapper so that it also matches what ``other`` matches."""
+        if other.pages:
+            theirs = set(other.constants)
+            self.constants = [c for c in self.constants if c in theirs] if self.pages else list(other.constants)
+            self.pages += other.pages
         if self.slots != other.slots:
             if not self.slots:
                 self.slots = list(other.slots)
@@ -151,30 +168,43 @@ class Wrapper:
                 self.slots = list(dict.fromkeys(merged))
         self.optional |= other.optional
         self.repeated |= other.repeated
-        for path, (length, pages, text) in other.texts.items():
-            seen = self.texts.setdefault(path, [0, 0, text])
+        for path, (length, pages, text, times) in other.texts.items():
+            seen = self.texts.setdefault(path, [0, 0, text, times])
             seen[0], seen[1] = seen[0] + length, seen[1] + pages
             if seen[2] != text:
                 seen[2] = None
+            if seen[3] != times:
+                seen[3] = None
 
     def facts(self) -> dict[str, list]:
-        """Of each slot: characters on a page that has it, and whether it repeats unchanged on many pages."""
-        return {p: [n / pages, text is not None and pages >= CONSTANT_PAGES] for p, (n, pages, text) in self.texts.items()}
+        """Of each slot: characters on a page that has it, whether it repeats unchanged on many pages, and whether it comes and goes.
+
+        It does if some pages lack it, or if it belongs to a group that pages repeat more or less often.
+        """
+        return {
+            p: [n / pages, text is not None and pages >= CONSTANT_PAGES, p in self.optional or p in self.repeated and times is None]
+            for p, (n, pages, text, times) in self.texts.items()
+        }
+
+    def template(self) -> list[str]:
+        """Digests of the texts that belong to the template because many pages have them, and none lacks them."""
+        return self.constants if self.pages >= CONSTANT_PAGES else []
 
     def dump(self) -> str:
-        return json.dumps([self.slots, sorted(self.optional), sorted(self.repeated), self.texts])
+        return json.dumps([self.slots, sorted(self.optional), sorted(self.repeated), self.texts, self.constants, self.pages])
 
     @staticmethod
     def load(text: str) -> Wrapper:
-        slots, optional, repeated, texts = json.loads(text)
-        return Wrapper(slots, set(optional), set(repeated), texts)
+        slots, optional, repeated, *rest = json.loads(text)
+        return Wrapper(slots, set(optional), set(repeated), *rest)
 
 
 def article(slots: dict[str, list]) -> frozenset[str]:
     """The slots of a layout that hold the article, from their ``Wrapper.facts``.
 
     They lie in an ``article`` or ``main`` element if the layout has one, or else in
-    the element that directly holds most of the text.  What the template marks as
+    the element that directly holds most of the text; what comes and goes counts twice,
+    because an article varies in its parts and a template does not.  What the template marks as
     something else, or repeats unchanged on many pages beside the article, is left out.
     """
     own = [p for p in slots if not _is_template(p)]
@@ -193,13 +223,19 @@ def article(slots: dict[str, list]) -> frozenset[str]:
     sizes: dict[str, float] = {}
     for path in own:
         parent = path.rpartition("/")[0]
-        sizes[parent] = sizes.get(parent, 0) + slots[path][0]
+        sizes[parent] = sizes.get(parent, 0) + slots[path][0] * (2 if slots[path][2] else 1)
     if not sizes:
         return frozenset()
     root = max(sizes, key=lambda k: (sizes[k], k))
     return frozenset(p for p in own if p == root or p.startswith(f"{root}/") or not root)
 
 
+def _without_template(found: list[tuple[str, str]], template: frozenset[str]) -> list[tuple[str, str]]:
+    """The blocks of an article without those that the template puts between them, unless hardly anything else is left."""
+    own = [(path, text) for path, text in found if _digest(path, text) not in template]
+    return own if sum(len(t) for _, t in own) >= CHANGING_SHARE * sum(len(t) for _, t in found) else found
+
+
 def _start(path: str, mark: str) -> int | None:
     """The place in a path of its first ``article`` or ``main`` element."""
     return next((k for k, x in enumerate(path.split("/")) if x.split(".")[0] == mark or mark == "main" and x.endswith(".main")), None)
@@ -230,7 +266,7 @@ def _combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for host, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
             wrappers.setdefault(host, Wrapper()).align(Wrapper.load(text))
-    yield _rows(wrappers, lambda w: json.dumps([w.facts(), w.dump()]))
+    yield _rows(wrappers, lambda w: json.dumps([[w.facts(), w.template()], w.dump()]))
 
 
 def _rows(wrappers: dict[str, Wrapper], show) -> pa.RecordBatch:
@@ -238,19 +274,28 @@ def _rows(wrappers: dict[str, Wrapper], show) -> pa.RecordBatch:
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    known = lru_cache(1000)(json.loads)
+    @lru_cache(1000)
+    def known(facts: str) -> tuple[dict[str, list], frozenset[str]]:
+        slots, template = json.loads(facts)
+        return slots, frozenset(template)
 
     @lru_cache(10_000)
-    def of_layout(facts: str, paths: frozenset[str]) -> frozenset[str]:
-        slots = known(facts)
-        return article({p: slots[p] for p in sorted(paths)})
+    def of_layout(facts: str, paths: frozenset[str]) -> tuple[frozenset[str], frozenset[str]]:
+        """The slots of the article, and the template's texts where no element marks the article."""
+        slots, template = known(facts)
+        marked = any(_start(p, mark) is not None for p in paths for mark in ("article", "main"))
+        return article({p: slots[p] for p in sorted(paths)}), frozenset() if marked else template
 
     for batch in batches:
         texts = []
         for page, facts in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
             found = list(blocks(page or ""))
-            slots = of_layout(facts, frozenset(p for p, _ in found)) if facts else article(Wrapper.of_page(page or "").facts())
-            texts.append(" ".join(text for path, text in found if path in slots))
+            if facts:
+                slots, template = of_layout(facts, frozenset(p for p, _ in found))
+            else:
+                slots, template = article(Wrapper.of_page(page or "").facts()), frozenset()
+            inside = [(path, text) for path, text in found if path in slots]
+            texts.append(" ".join(text for _, text in (_without_template(inside, template) if template else inside)))
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
 
@@ -260,7 +305,7 @@ def _host() -> Column:
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """``host, facts, wrapper`` for every host of ``pages`` (``url, html``): what is known of each slot and the whole expression, both as JSON.
+    """``host, facts, wrapper`` for every host of ``pages`` (``url, html``): what is known of its slots and constants, and the whole expression, both as JSON.
 
     Pages without a host have no template in common and are left out.
 

@@ -272,6 +272,24 @@ def test_copies_of_a_page_keep_their_text(spark):
     assert {r.page_id: r.text for r in html.extract_text(pages).collect()} == {k: words(k - 20, 50) if k >= 20 else text for k, _, _ in rows}
 
 
+def test_aligned_pages_tell_the_article_from_the_template(spark):
+    """Made-up pages without ``article``: only the comparison of a host's pages shows what belongs to the template."""
+    notice, offer = words(1, 12), words(2, 12)
+
+    def paragraphs(k: int) -> list[str]:
+        return [words(100 * k + 50 + i, 12) for i in range(2 + k % 3)]
+
+    def page(k: int) -> str:
+        # the teasers are longer than a short article, but there are always four
+        teasers = "".join(f"<li>{words(9000 + 10 * k + i, 11)}</li>" for i in range(4))
+        body = [notice, *paragraphs(k), offer]
+        return f"<body><ul>{teasers}</ul><div>{''.join(f'<p>{p}</p>' for p in body)}</div></body>"
+
+    rows = [(k, "http://a.example/", page(k)) for k in range(9)] + [(20, "http://b.example/", f"<body><div><p>{notice}</p><p>{offer}</p></div></body>")]
+    got = {r.page_id: r.text for r in html.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {k: " ".join(paragraphs(k)) for k in range(9)} | {20: f"{notice} {offer}"}
+
+
 def test_tags_that_are_never_closed_take_linear_time():
     for broken in ("<b ", "</ ", '<b "', "<script ", "<!", "<b '\"", "<"):
         start = time.process_time()
