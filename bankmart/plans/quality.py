@@ -8,9 +8,11 @@ such as a status code collapse early instead of being shuffled row by row.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import BooleanType, DataType, DateType, DecimalType, IntegralType, StringType, TimestampNTZType, TimestampType
 
 from bankmart.functions.codes import account_no, customer_code, transaction_code
 from bankmart.functions.coerce import strict_date
@@ -140,35 +142,51 @@ def business_code_check(sources: Sources) -> DataFrame:
     return out
 
 
-def _cells(df: DataFrame, table: str) -> DataFrame:
-    string_cols = {f.name for f in df.schema.fields if isinstance(f.dataType, StringType)}
-    cell = F.explode(
-        F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"), F.lit(c in string_cols).alias("is_text")) for c in df.columns])
-    )
-    return df.select(cell.alias("cell")).select(F.lit(table).alias("table_name"), "cell.*")
+def _value_type(kind: DataType) -> str:
+    """The type in which the profile tells values apart: a short one of fixed width where that loses nothing, else text."""
+    if isinstance(kind, (IntegralType, BooleanType)):
+        return "bigint"
+    if isinstance(kind, DecimalType) and kind.precision <= 18:
+        return f"decimal(18,{kind.scale})"
+    if isinstance(kind, (DateType, TimestampType, TimestampNTZType)):
+        return kind.simpleString()
+    return "string"
+
+
+def _cells(df: DataFrame, columns: list[tuple[int, str]], value_type: str) -> DataFrame:
+    """A row for each cell of the numbered ``columns``: ``number, value``."""
+    cell = F.explode(F.array(*[F.struct(F.lit(n).alias("number"), F.col(c).cast(value_type).alias("value")) for n, c in columns]))
+    return df.select(cell.alias("cell")).select("cell.*")
 
 
 def profile(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows, NULLs, distinct non-NULL values and blank strings for every column of every table.
 
-    All cells of all tables go through one aggregation on (table, column, value);
-    the column list itself comes from the schemas, so an empty table still shows.
+    Columns of one type, from all tables, go through one aggregation on (column, value), so
+    that numbers and dates are shuffled in a few bytes; each column is read once.  The
+    column list itself comes from the schemas, so an empty table still shows.
     """
-    cells = None
-    for name, df in tables.items():
-        c = _cells(df, name)
-        cells = c if cells is None else cells.unionByName(c)
-    per_value = cells.groupBy("table_name", "column_name", "value", "is_text").agg(F.count(F.lit(1)).alias("n"))
-    blank = F.col("is_text") & F.col("value").rlike(r"^\s*$")
-    per_col = per_value.groupBy("table_name", "column_name").agg(
-        F.sum("n").alias("row_count"),
-        F.sum(F.when(F.col("value").isNull(), F.col("n"))).alias("null_count"),
-        F.count("value").alias("distinct_count"),
-        F.sum(F.when(blank, F.col("n"))).alias("empty_count"),
-    )
+    fields = [(t, f) for t, df in tables.items() for f in df.schema.fields]
+    by_type: dict[str, dict[str, list[tuple[int, str]]]] = {}
+    for n, (t, f) in enumerate(fields):
+        by_type.setdefault(_value_type(f.dataType), {}).setdefault(t, []).append((n, f.name))
+    parts = []
+    for value_type, columns in by_type.items():
+        cells = reduce(DataFrame.unionByName, [_cells(tables[t], c, value_type) for t, c in columns.items()])
+        per_value = cells.groupBy("number", "value").agg(F.count(F.lit(1)).alias("n"))
+        blank = F.col("value").rlike(r"^\s*$") if value_type == "string" else F.lit(False)
+        parts.append(per_value.groupBy("number").agg(
+            F.sum("n").alias("row_count"),
+            F.sum(F.when(F.col("value").isNull(), F.col("n"))).alias("null_count"),
+            F.count("value").alias("distinct_count"),
+            F.sum(F.when(blank, F.col("n"))).alias("empty_count"),
+        ))
     spark = next(iter(tables.values())).sparkSession
-    names = spark.createDataFrame([(t, c) for t, df in tables.items() for c in df.columns], "table_name string, column_name string")
-    j = names.join(per_col, ["table_name", "column_name"], "left")
+    names = spark.createDataFrame(
+        [(n, t, f.name, isinstance(f.dataType, StringType)) for n, (t, f) in enumerate(fields)],
+        "number int, table_name string, column_name string, is_text boolean",
+    )
+    j = names.join(reduce(DataFrame.unionByName, parts), "number", "left").withColumn("empty_count", F.when(F.col("is_text"), F.col("empty_count")))
     return j.select(
         "table_name",
         "column_name",
