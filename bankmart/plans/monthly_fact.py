@@ -67,7 +67,7 @@ def fact_rows(current: DataFrame, flags: DataFrame, dims: dict[str, DataFrame],
         ("dim_branches", "branch_id", "branch_key"),
         ("dim_channels", "channel_id", "channel_key"),
     ):
-        txn = lookup(txn, dims[dim].select(nat, key), nat, heavy.get(nat, []))
+        txn = lookup(txn, dims[dim].select(nat, key), nat, heavy.get(nat))
     return txn.select(
         "transaction_id", "account_key", "customer_key", "branch_key", "channel_key",
         date_key(F.col("transaction_date")).alias("date_key"),

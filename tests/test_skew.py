@@ -26,3 +26,11 @@ def test_lookup_spreads_heavy_keys(spark):
     assert got == {i: (plain(i), plain(i) * 10 if plain(i) is not None and plain(i) < 4000 else None) for i in range(n)}
     assert max(per_task) <= 2 * sorted(per_task)[len(per_task) // 2]
     assert heavy_keys(rows.limit(0), ["k"]) == {"k": []}
+
+
+def test_lookup_sends_no_growing_dimension_to_the_driver(spark, tmp_path):
+    spark.range(4000).select(F.col("id").alias("k"), (F.col("id") * 10).alias("value")).write.parquet(f"{tmp_path}/dimension")
+    rows, dimension = spark.range(9000).select(F.col("id").alias("k")), spark.read.parquet(f"{tmp_path}/dimension")
+    found = lookup(rows, dimension, "k", [])
+    assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()
+    assert {r.k: r.value for r in found.collect()} == {k: k * 10 if k < 4000 else None for k in range(9000)}
