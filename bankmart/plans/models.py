@@ -25,6 +25,10 @@ from bankmart.sources.catalog import Sources
 from bankmart.sources.store import checkpointed, new_version_id, workspace
 
 
+#: Every pass of a training reads a partition as a whole in one task, so its rows are bounded.
+PARTITION_ROWS = 250_000
+
+
 def holdout_fold(id_col: Column, folds: int = 5, fold: int = 0) -> Column:
     """True for the rows of the held-out fold (``id mod folds == fold``)."""
     return F.pmod(id_col, F.lit(folds)) == fold
@@ -45,6 +49,14 @@ def _pipeline(categorical: list[str], numeric: list[str], label: str) -> Pipelin
     return Pipeline(stages=[indexer, encoder, plain, assembler, gbt])
 
 
+def stored_evenly(rows: DataFrame, most: int = PARTITION_ROWS) -> DataFrame:
+    """``rows`` materialized; they are dealt anew if a partition holds more than ``most`` of them."""
+    stored = checkpointed(rows)
+    sizes = stored.groupBy(F.spark_partition_id().alias("_part")).agg(F.count(F.lit(1)).alias("n"))
+    total, largest = sizes.agg(F.sum("n"), F.max("n")).first()
+    return checkpointed(stored.repartition(-(-total // most) + 1)) if largest and largest > most else stored
+
+
 def train_and_score(
     rows: DataFrame, id_col: str, label: str, categorical: list[str], numeric: list[str], holdout: Column, model_path: str | None, out: str
 ) -> DataFrame:
@@ -53,7 +65,7 @@ def train_and_score(
     for c in categorical:
         data = data.withColumn(c, F.coalesce(F.col(c).cast("string"), F.lit("<null>")))
     # materialize the features once: each indexer, the trees and the scoring read them again
-    data = checkpointed(data.withColumn("_holdout", holdout))
+    data = stored_evenly(data.withColumn("_holdout", holdout))
     model = _pipeline(categorical, numeric, label).fit(data.where(~F.col("_holdout")))
     if model_path:
         model.write().save(model_path)

@@ -55,3 +55,11 @@ def test_branch_forecast_beats_repeating_the_last_week(spark):
     error = sum((r["forecast_count"] - r["actual_count"]) ** 2 for r in rows)
     repeated = sum((last[r["branch_id"], r["full_date"].weekday()] - r["actual_count"]) ** 2 for r in rows)
     assert error <= 0.75 * repeated
+
+
+def test_training_rows_are_stored_in_partitions_of_bounded_size(spark):
+    rows = spark.range(0, 50_000, 1, 2).withColumn("x", F.col("id") % 7)
+    stored = models.stored_evenly(rows, most=10_000)
+    sizes = [r["n"] for r in stored.groupBy(F.spark_partition_id()).agg(F.count(F.lit(1)).alias("n")).collect()]
+    assert max(sizes) <= 10_000 and stored.agg(F.sum("id"), F.count("x")).first() == (50_000 * 49_999 // 2, 50_000)
+    assert models.stored_evenly(rows.limit(0)).count() == 0
