@@ -316,7 +316,7 @@ def _remaining_links(docs: DataFrame, split: DataFrame, links: DataFrame, words:
     members = parts.join(visits.select("group", "block").distinct(), ["group", "block"]).withColumn("ask", F.lit(False))
     rows = visits.unionByName(members.select(*visits.columns)).join(sets, "doc_id").select(*visits.columns, "shingles")
     dealt = rows.repartition("group", "block").sortWithinPartitions("group", "block", "ask")
-    return links.unionByName(dealt.mapInArrow(partial(_asked, percent=percent), f"src {id_type}, dst {id_type}"))
+    return checkpointed(links.unionByName(dealt.mapInArrow(partial(_asked, percent=percent), f"src {id_type}, dst {id_type}")))
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -360,7 +360,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         .mapInArrow(_agreeing, f"src {id_type}, dst {id_type}")
     )
 
-    grouped = connected_components(candidates).withColumnRenamed("node", "doc_id").join(central, "doc_id")
+    # stored first: a task that compares sketches and finds components at once keeps twice as many Python workers
+    grouped = connected_components(checkpointed(candidates)).withColumnRenamed("node", "doc_id").join(central, "doc_id")
     sizes = grouped.groupBy("component").agg(F.count(F.lit(1)).alias("size"), F.max(F.struct("rank", "doc_id")).alias("center"))
     placed = checkpointed(
         grouped.join(sizes, "component").select(

@@ -15,6 +15,7 @@ import os
 import uuid
 from collections.abc import Callable
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,7 +30,8 @@ def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """``docs`` with a number for each row as ``doc_id``: its file and its place in it."""
     rows = docs.withColumns({"_file": F.col("_metadata.file_path"), "_place": F.col("_metadata.row_index")})
     names = [r[0] for r in rows.select("_file").distinct().orderBy("_file").collect()]
-    files = spark.createDataFrame(list(enumerate(names)), "_number long, _file string")
+    # an Arrow table needs no Python worker on the executors
+    files = spark.createDataFrame(pa.table({"_number": pa.array(range(len(names)), pa.int64()), "_file": pa.array(names, pa.string())}))
     return rows.join(F.broadcast(files), "_file").withColumn("doc_id", F.shiftleft("_number", 40) + F.col("_place")).drop("_file", "_place", "_number")
 
 

@@ -12,6 +12,7 @@ import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[2]))
 import corpus_pipeline
+from bankmart.llm import near_duplicates
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -60,3 +61,26 @@ def test_an_empty_table_gives_an_empty_result(spark, folder):
     docs.write.parquet(path)
     for _, result in stages(spark, folder[0], spark.read.parquet(path)):
         assert result.count() == 0
+
+
+def test_numbering_rows_starts_no_python_worker(spark, folder):
+    numbered = corpus_pipeline._numbered(spark, spark.read.parquet(f"{folder[0]}/documents.parquet"))
+    assert "ExistingRDD" not in numbered._jdf.queryExecution().executedPlan().toString()
+    assert numbered.select("doc_id").distinct().count() == numbered.count() == 370
+
+
+def test_components_are_found_without_a_second_python_step_in_the_task(spark, monkeypatch):
+    """Copies with one changed word in a group that is split, so that every kind of link is looked for."""
+    rng = np.random.default_rng(3)
+    common = [f"w{k}" for k in range(60)]
+    rows = [(k, " ".join([*common, *(f"{k % 4}x{j}" for j in range(8)), f"own{rng.integers(1 << 40)}"])) for k in range(60)]
+    plans, components = [], near_duplicates.connected_components
+
+    def seen(edges):
+        plans.append(edges._jdf.queryExecution().executedPlan().toString())
+        return components(edges)
+
+    monkeypatch.setattr(near_duplicates, "connected_components", seen)
+    monkeypatch.setattr(near_duplicates, "BLOCK_DOCUMENTS", 10)
+    near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).count()
+    assert len(plans) >= 3 and not any("MapInArrow" in p for p in plans)
